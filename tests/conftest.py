@@ -1,13 +1,15 @@
 import math
 import os
 import tempfile
+import time
 from datetime import datetime, timezone
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import Row, SparkSession
 
-os.environ.setdefault("TZ", "UTC")
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 TABLES = ["shoppers", "purchases", "grid_points", "boxes", "matrix_a", "matrix_b",
           "reading_docs", "people", "people_new", "categories"]
