@@ -15,6 +15,20 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     The check reads at most ``max_rows + 1`` rows. A larger side is returned
     unhinted so the planner (and adaptive execution) picks a shuffled join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if is_bounded(df, max_rows) else df
+
+
+def is_bounded(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def shuffled(df: DataFrame) -> DataFrame:
+    """Keep a generated (exploded) side out of a static broadcast.
+
+    The planner estimates an explode's output as the size of its input,
+    so a side that fans out to many rows per input row can look small
+    enough to broadcast while being far larger. A sort-merge hint keeps
+    the join shuffled, which spills and scales with the cluster.
+    """
+    return df.hint("merge")

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkloom.functions.bands import age_band
+from sparkloom.operators.joins import DEFAULT_BROADCAST_ROWS, is_bounded
 
 MONEY = "decimal(12,2)"
 MONEY_SUM = "decimal(22,2)"
@@ -117,17 +118,27 @@ def country_stats(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
                  F.max("max_total").cast(MONEY).alias("max_total")))
 
 
-def country_stats_approx(shoppers: DataFrame, purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
+def country_stats_approx(shoppers: DataFrame, purchases: DataFrame, rsd: float = 0.01,
+                         broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Country report whose distinct-customer count is a HyperLogLog++ estimate.
 
-    The purchases are joined to shoppers without first grouping by
-    customer, so no shuffle on ``cust_id`` is needed when the shoppers
-    side is broadcast; the estimate travels as a fixed-size sketch per
-    country. ``rsd`` is the target relative standard deviation.
+    When the shoppers lookup is proven small it is broadcast: purchases
+    are joined map-side and folded into one fixed-size sketch per country
+    and task, so the only shuffle carries those sketches. A larger lookup
+    falls back to folding purchases per customer before a shuffled join.
+    ``rsd`` is the target relative standard deviation.
     """
+    dim = shoppers.select("cust_id", "country_code")
     buys = purchases.where(F.col("cust_id").isNotNull()).select("cust_id", "total")
-    return (buys.join(shoppers.select("cust_id", "country_code"), "cust_id")
-            .groupBy("country_code")
+    if is_bounded(dim, broadcast_rows):
+        joined = buys.join(F.broadcast(dim), "cust_id")
+    else:
+        per_cust = buys.groupBy("cust_id").agg(F.min("total").alias("lo"),
+                                               F.max("total").alias("hi"))
+        joined = (per_cust.join(dim, "cust_id")
+                  .select("cust_id", "country_code",
+                          F.explode(F.array("lo", "hi")).alias("total")))
+    return (joined.groupBy("country_code")
             .agg(F.approx_count_distinct("cust_id", rsd).cast("bigint").alias("num_customers_est"),
                  F.min("total").cast(MONEY).alias("min_total"),
                  F.max("total").cast(MONEY).alias("max_total")))

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from sparkloom.functions.grid import (cell_id, grid_col, grid_row, in_grid_neighbours,
                                       offsets, tile)
+from sparkloom.operators.joins import shuffled
 
 LATTICE_LIMIT = 4096
 COARSE_CELL = 64
@@ -81,7 +82,7 @@ def _match_boxes(interiors: DataFrame, targets: DataFrame, lattice_limit: int,
     large = interiors.where(_area() > lattice_limit)
     keyed = targets.withColumn("px", F.col("x").cast("bigint")) \
         .withColumn("py", F.col("y").cast("bigint"))
-    exact = _lattice(small).join(keyed, ["px", "py"]).drop("px", "py")
+    exact = shuffled(_lattice(small)).join(keyed, ["px", "py"]).drop("px", "py")
     cells = (large
              .withColumn("cx", F.explode(F.sequence(tile(F.col("x_lo"), coarse_cell),
                                                     tile(F.col("x_hi"), coarse_cell))))
@@ -89,7 +90,7 @@ def _match_boxes(interiors: DataFrame, targets: DataFrame, lattice_limit: int,
                                                     tile(F.col("y_hi"), coarse_cell)))))
     by_cell = keyed.withColumn("cx", tile(F.col("x"), coarse_cell)) \
         .withColumn("cy", tile(F.col("y"), coarse_cell))
-    coarse = (cells.join(by_cell, ["cx", "cy"])
+    coarse = (shuffled(cells).join(by_cell, ["cx", "cy"])
               .where(F.col("px").between(F.col("x_lo"), F.col("x_hi"))
                      & F.col("py").between(F.col("y_lo"), F.col("y_hi")))
               .drop("cx", "cy", "px", "py", "x_lo", "x_hi", "y_lo", "y_hi"))
@@ -157,7 +158,7 @@ def _neighbour_candidates(left: DataFrame, right: DataFrame, r: float) -> DataFr
              .withColumn("ty", F.col("ty") + F.col("o.dc"))
              .drop("o"))
     build = right.withColumn("tx", tile(F.col("x"), side)).withColumn("ty", tile(F.col("y"), side))
-    return probe.join(build, ["tx", "ty"]).drop("tx", "ty")
+    return shuffled(probe).join(build, ["tx", "ty"]).drop("tx", "ty")
 
 
 def _closer_than(r: float) -> Column:

@@ -92,3 +92,13 @@ def test_unkeyed_matches_pairwise(spark):
                 expect[b.cust_id] = m
     got = {r.cust_id: r.multiplicity for r in R.customer_count_ratio_unkeyed(purchases).collect()}
     assert got == expect
+
+
+def test_country_stats_approx_both_paths(spark):
+    base = data_dir("odd")
+    from sparkloom.sources.tables import read_table
+    shoppers, purchases = read_table(spark, base, "shoppers"), read_table(spark, base, "purchases")
+    a = sorted(R.country_stats_approx(shoppers, purchases).collect(), key=lambda r: str(r[0]))
+    b = sorted(R.country_stats_approx(shoppers, purchases, broadcast_rows=1).collect(),
+               key=lambda r: str(r[0]))
+    assert [(r[0], r[2], r[3]) for r in a] == [(r[0], r[2], r[3]) for r in b]
