@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkloom.functions.ids import id_key, id_text
+from sparkloom.operators.relational import map_reduce
 
 ID_COLS = ["seq", "id_num", "id_oid"]
 
@@ -136,3 +137,33 @@ def shared_contribs(docs: DataFrame, first: str | None = None) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("num_people"),
                  F.sort_array(F.collect_list("seq")).alias("people")))
 
+
+
+def doc_find(docs: DataFrame, equals: dict[str, object], fields: list[str] | None = None) -> DataFrame:
+    """Documents whose dotted paths equal the given values (ANDed), optionally projected."""
+    cond = F.lit(True)
+    for path, value in equals.items():
+        cond = cond & (F.col(path) == value)
+    out = docs.where(cond)
+    return out if fields is None else out.select(*[F.col(f).alias(f.replace(".", "_"))
+                                                   for f in fields])
+
+
+def doc_first_match(docs: DataFrame, pred: Column, order: str = "seq", k: int = 1) -> DataFrame:
+    """The first ``k`` documents in ``order`` satisfying ``pred``."""
+    return docs.where(pred).orderBy(order).limit(k)
+
+
+def doc_distinct(docs: DataFrame, array: str, field: str) -> DataFrame:
+    """Distinct non-null values of ``field`` across all elements of ``array``."""
+    return (docs.select(F.explode(array).alias("e")).select(F.col(f"e.{field}").alias(field))
+            .where(F.col(field).isNotNull()).distinct())
+
+
+def award_counts_by_map_reduce(docs: DataFrame) -> DataFrame:
+    """Award counts written as emit/reduce: one (award, 1) pair per element."""
+    def emit(_: DataFrame) -> Column:
+        return F.transform("awards", lambda a: F.struct(a["award"].alias("key"),
+                                                         F.lit(1).cast("bigint").alias("value")))
+    out = map_reduce(docs, emit, F.sum)
+    return out.select(F.col("key").alias("award"), F.col("value").alias("n"))
