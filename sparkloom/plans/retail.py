@@ -80,6 +80,10 @@ CUSTOMER_COUNTS_FILTERED_SQL = f"""
 SELECT cust_id, count(*) AS num_trans FROM {_TX}
 WHERE cust_id IS NOT NULL AND total > 200 GROUP BY cust_id"""
 
+CUSTOMER_COUNTS_BELOW_SQL = f"""
+SELECT cust_id, count(*) AS num_trans FROM {_TX}
+WHERE cust_id IS NOT NULL AND total < 600 GROUP BY cust_id"""
+
 _COUNTS = f"""counts AS (
   SELECT cust_id, count(*) FILTER (WHERE total > 200) AS above_count,
          count(*) FILTER (WHERE total < 600) AS below_count
@@ -166,6 +170,12 @@ def customer_counts_filtered(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.customer_counts(purchases, above=200, below=None)
 
 
+def customer_counts_below(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer, transactions with total below 600 (no lower bound)."""
+    (purchases,) = _tables(spark, base_dir, "purchases")
+    return R.customer_counts(purchases, above=None, below=600)
+
+
 def customer_count_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers with more than three large purchases per small one."""
     (purchases,) = _tables(spark, base_dir, "purchases")

@@ -18,6 +18,7 @@ CASES = [
     ("country_count_outside", P.country_count_outside, P.COUNTRY_COUNT_OUTSIDE_SQL),
     ("item_count_stats", P.item_count_stats, P.ITEM_COUNT_STATS_SQL),
     ("customer_counts_filtered", P.customer_counts_filtered, P.CUSTOMER_COUNTS_FILTERED_SQL),
+    ("customer_counts_below", P.customer_counts_below, P.CUSTOMER_COUNTS_BELOW_SQL),
     ("customer_count_ratio", P.customer_count_ratio, P.CUSTOMER_COUNT_RATIO_SQL),
     ("customer_count_ratio_unkeyed", P.customer_count_ratio_unkeyed,
      P.CUSTOMER_COUNT_RATIO_UNKEYED_SQL),
