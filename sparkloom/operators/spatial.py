@@ -17,8 +17,9 @@ here is turned into an equi-join first:
   compared in 64-bit integers.
 * Outliers. Points are first folded to distinct coordinates with a
   weight, so candidates per coordinate are bounded by the lattice points
-  in nine tiles however dense the plane gets (cell-based outlier search
-  after Knorr and Ng).
+  in nine tiles however dense the plane gets, and tiles that are certain
+  to hold no outlier are pruned before the join (cell-based outlier
+  search after Knorr and Ng).
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from sparkloom.functions.grid import (cell_id, grid_col, grid_row, in_grid_neighbours,
                                       offsets, tile)
-from sparkloom.operators.joins import shuffled
+from sparkloom.operators.joins import DEFAULT_BROADCAST_ROWS, is_bounded, shuffled
 
 LATTICE_LIMIT = 4096
 COARSE_CELL = 64
@@ -75,14 +76,23 @@ def _lattice(boxes: DataFrame) -> DataFrame:
             .select("rect_id", "px", "py"))
 
 
+def _probe_join(exploded: DataFrame, other: DataFrame, keys: list[str],
+                broadcast_rows: int) -> DataFrame:
+    """Join an exploded side to ``other``: broadcast ``other`` when proven small,
+    else a shuffled sort-merge join (never a broadcast of the exploded side)."""
+    if is_bounded(other, broadcast_rows):
+        return exploded.join(F.broadcast(other), keys)
+    return shuffled(exploded).join(other, keys)
+
+
 def _match_boxes(interiors: DataFrame, targets: DataFrame, lattice_limit: int,
-                 coarse_cell: int) -> DataFrame:
+                 coarse_cell: int, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Join box interiors with targets keyed by (x, y); returns rect_id plus target columns."""
     small = interiors.where(_area() <= lattice_limit)
     large = interiors.where(_area() > lattice_limit)
     keyed = targets.withColumn("px", F.col("x").cast("bigint")) \
         .withColumn("py", F.col("y").cast("bigint"))
-    exact = shuffled(_lattice(small)).join(keyed, ["px", "py"]).drop("px", "py")
+    exact = _probe_join(_lattice(small), keyed, ["px", "py"], broadcast_rows).drop("px", "py")
     cells = (large
              .withColumn("cx", F.explode(F.sequence(tile(F.col("x_lo"), coarse_cell),
                                                     tile(F.col("x_hi"), coarse_cell))))
@@ -122,8 +132,7 @@ def box_hit_counts(points: DataFrame, boxes: DataFrame, lattice_limit: int = LAT
     Points are folded to (x, y, weight) first, so repeated coordinates and
     dense spots cost one row each.
     """
-    weights = (_valid_points(points).groupBy("x", "y")
-               .agg(F.count(F.lit(1)).alias("weight")))
+    weights = _weights(points)
     hits = (_match_boxes(_box_interior(boxes), weights, lattice_limit, coarse_cell)
             .groupBy("rect_id").agg(F.sum("weight").alias("num_points")))
     return (boxes.select("rect_id").join(hits, "rect_id", "left")
@@ -148,7 +157,8 @@ def _radius_tile(r: float) -> int:
     return max(1, int(-(-r // 1)))
 
 
-def _neighbour_candidates(left: DataFrame, right: DataFrame, r: float) -> DataFrame:
+def _neighbour_candidates(left: DataFrame, right: DataFrame, r: float,
+                          broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Pairs (left, right) whose tiles of side ceil(r) touch; left columns prefixed ``a_``."""
     side = _radius_tile(r)
     probe = (left.withColumn("tx", tile(F.col("a_x"), side))
@@ -158,7 +168,7 @@ def _neighbour_candidates(left: DataFrame, right: DataFrame, r: float) -> DataFr
              .withColumn("ty", F.col("ty") + F.col("o.dc"))
              .drop("o"))
     build = right.withColumn("tx", tile(F.col("x"), side)).withColumn("ty", tile(F.col("y"), side))
-    return shuffled(probe).join(build, ["tx", "ty"]).drop("tx", "ty")
+    return _probe_join(probe, build, ["tx", "ty"], broadcast_rows).drop("tx", "ty")
 
 
 def _closer_than(r: float) -> Column:
@@ -176,19 +186,53 @@ def within_radius_pairs(points: DataFrame, r: float = 5) -> DataFrame:
             .select(F.col("a_id").alias("point_id"), F.col("point_id").alias("other_id")))
 
 
-def neighbour_counts(points: DataFrame, r: float) -> DataFrame:
-    """Per distinct coordinate: points (itself included) within distance < r."""
-    weights = (_valid_points(points).groupBy("x", "y")
-               .agg(F.count(F.lit(1)).alias("weight")))
-    left = weights.select(F.col("x").alias("a_x"), F.col("y").alias("a_y"))
+def _weights(points: DataFrame) -> DataFrame:
+    """Distinct coordinates with the number of points at each."""
+    return _valid_points(points).groupBy("x", "y").agg(F.count(F.lit(1)).alias("weight"))
+
+
+def neighbour_counts(points: DataFrame, r: float, probes: DataFrame | None = None) -> DataFrame:
+    """Per distinct coordinate: points (itself included) within distance < r.
+
+    ``probes`` restricts the coordinates counted for (columns x, y); every
+    point still counts as a neighbour.
+    """
+    weights = _weights(points)
+    probes = weights if probes is None else probes
+    left = probes.select(F.col("x").alias("a_x"), F.col("y").alias("a_y"))
     return (_neighbour_candidates(left, weights, r).where(_closer_than(r))
             .groupBy("a_x", "a_y").agg(F.sum("weight").alias("neighbours"))
             .select(F.col("a_x").alias("x"), F.col("a_y").alias("y"), "neighbours"))
 
 
+def _dense_tile_side(r: float) -> int:
+    """Largest tile side s whose points are all closer than r to each other.
+
+    Integer points in one tile differ by at most s - 1 per axis.
+    """
+    s = 1
+    while 2 * s * s < r * r:  # a side of s + 1 spans s per axis
+        s += 1
+    return s
+
+
 def distance_outliers(points: DataFrame, r: float = 5, k: int = 3) -> DataFrame:
-    """Points with fewer than ``k`` points (itself included) at distance below ``r``."""
-    sparse = neighbour_counts(points, r).where(F.col("neighbours") < k)
+    """Points with fewer than ``k`` points (itself included) at distance below ``r``.
+
+    Cell pruning (Knorr and Ng): all points in a tile of side
+    ``_dense_tile_side(r)`` are within r of each other, so a tile holding
+    at least ``k`` points contains no outlier and is never probed. Dense
+    regions, which would otherwise dominate the radius join, drop out
+    after one aggregation.
+    """
+    side = _dense_tile_side(r)
+    weights = _weights(points)
+    tiles = [tile(F.col("x"), side).alias("sx"), tile(F.col("y"), side).alias("sy")]
+    sparse_tiles = (weights.groupBy(*tiles).agg(F.sum("weight").alias("tile_points"))
+                    .where(F.col("tile_points") < k).select("sx", "sy"))
+    probes = (weights.select("x", "y", *tiles).join(sparse_tiles, ["sx", "sy"], "left_semi")
+              .select("x", "y"))
+    sparse = neighbour_counts(points, r, probes).where(F.col("neighbours") < k)
     return (_valid_points(points).join(sparse, ["x", "y"])
             .select("point_id", "x", "y", F.col("neighbours").cast("bigint")))
 

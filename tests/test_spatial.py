@@ -60,3 +60,21 @@ def test_density_small_grid(spark):
     assert alone == {1: float("inf"), 2: 0.0, 4: 0.0, 5: 0.0}
     pairs = S.top_cell_neighbours(S.relative_density(pts, 20, 60), k=2, extent=60, cell=20)
     assert pairs.count() == 11
+
+
+def test_outliers_match_brute_force_with_dense_spots(spark):
+    import random
+    rng = random.Random(5)
+    # invented points: a dense clump, repeated coordinates, scattered points, negatives
+    rows = [(rng.randint(0, 6), rng.randint(0, 6)) for _ in range(60)]
+    rows += [(rng.randint(-40, 80), rng.randint(-40, 80)) for _ in range(120)]
+    rows += [(100, 100)] * 2 + [(103, 104)]
+    pts = _pts(spark, rows)
+    for r, k in [(5, 3), (2, 2), (7.5, 4), (1, 2)]:
+        want = set()
+        for i, (ax, ay) in enumerate(rows):
+            n = sum(1 for bx, by in rows if (ax - bx) ** 2 + (ay - by) ** 2 < r * r)
+            if n < k:
+                want.add((i + 1, n))
+        got = {(row.point_id, row.neighbours) for row in S.distance_outliers(pts, r, k).collect()}
+        assert got == want, (r, k)
