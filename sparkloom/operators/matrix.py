@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkloom.operators.joins import broadcast_if_bounded
+from sparkloom.operators.joins import is_bounded
 
 # Entries of the right-hand matrix we are willing to copy to every executor.
 RIGHT_BROADCAST_ROWS = 5_000_000
@@ -15,13 +15,20 @@ def matrix_multiply(a: DataFrame, b: DataFrame, broadcast_rows: int = RIGHT_BROA
     """C = A x B: join on A's column = B's row, multiply, sum per (i, j).
 
     Absent entries are zero, so only shared inner indexes contribute.
-    When B is proven small it is broadcast and A is never shuffled for
-    the join; the per-(i, j) sum is partially aggregated before its
-    shuffle. Products are exact 64-bit integers.
+    Products are exact 64-bit integers.
+
+    When B is proven small it is broadcast and A is hash-partitioned on
+    its row index first: every product of a row then lands in the task
+    that owns the row, so the sum per (i, j) needs no further shuffle and
+    the expanded products never cross the network. A row of A holds at
+    most one entry per inner index, which is bounded by B's size, so the
+    row partitioning cannot be skewed beyond that. Otherwise both sides
+    are shuffled on the inner index and the sum is partially aggregated.
     """
     left = a.select(F.col("i"), F.col("j").alias("k"), F.col("v").alias("av"))
     right = b.select(F.col("i").alias("k"), F.col("j"), F.col("v").alias("bv"))
-    right = broadcast_if_bounded(right, broadcast_rows)
-    return (left.join(right, "k")
-            .groupBy("i", "j")
-            .agg(F.sum(F.col("av") * F.col("bv")).cast("bigint").alias("v")))
+    if is_bounded(right, broadcast_rows):
+        joined = left.repartition("i").join(F.broadcast(right), "k")
+    else:
+        joined = left.join(right, "k")
+    return joined.groupBy("i", "j").agg(F.sum(F.col("av") * F.col("bv")).cast("bigint").alias("v"))

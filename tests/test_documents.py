@@ -90,3 +90,22 @@ def test_session_runs(spark):
     out = P.people_update_session(spark, base)
     assert "death" not in out.columns and "comments" in out.columns
     assert out.count() == out.select("seq").distinct().count()
+
+
+def test_merge_is_idempotent(spark):
+    d = _docs(spark)
+    once = U.merge_contribs(d, 1, 4)
+    twice = U.merge_contribs(once, 1, 4)
+    assert sorted((r.seq, r.contribs) for r in once.select("seq", "contribs").collect()) == \
+        sorted((r.seq, r.contribs) for r in twice.select("seq", "contribs").collect())
+
+
+def test_stored_collections_round_trip(spark, tmp_path):
+    base = data_dir("odd")
+    stored = P.load_people(spark, base, str(tmp_path / "people"), str(tmp_path / "rejected"))
+    rejected = spark.read.parquet(str(tmp_path / "rejected"))
+    assert stored.count() + rejected.count() == spark.read.parquet(f"{base}/people.parquet").count()
+    assert stored.schema == P.people_load(spark, base).schema
+    first = P.store_award_counts(spark, base, str(tmp_path / "awards")).count()
+    again = P.store_award_counts(spark, base, str(tmp_path / "awards")).count()
+    assert first == again == P.award_counts(spark, base).count()

@@ -78,3 +78,18 @@ def test_outliers_match_brute_force_with_dense_spots(spark):
                 want.add((i + 1, n))
         got = {(row.point_id, row.neighbours) for row in S.distance_outliers(pts, r, k).collect()}
         assert got == want, (r, k)
+
+
+def test_grid_own_sums_to_kept_points(spark):
+    from pyspark.sql import functions as F
+    from sparkloom.sources.tables import read_table
+    pts = read_table(spark, data_dir("odd"), "grid_points")
+    kept = pts.where(F.col("x").between(0, 10000) & F.col("y").between(0, 10000)).count()
+    assert S.grid_counts(pts).agg(F.sum("own")).first()[0] == kept
+
+
+def test_hit_counts_sum_to_pairs(spark):
+    from pyspark.sql import functions as F
+    base = data_dir("odd")
+    pairs = P.points_in_boxes(spark, base).count()
+    assert P.box_hit_counts(spark, base).agg(F.sum("num_points")).first()[0] == pairs
