@@ -33,6 +33,11 @@ WHERE dx IS NOT NULL AND dy IS NOT NULL AND (
   OR (x + dx > 2000 AND x + dx <= 7000 AND y > 2000 AND y <= 7000)
   OR (x + dx > 2000 AND x + dx <= 7000 AND y + dy > 2000 AND y + dy <= 7000))"""
 
+POINTS_IN_BOXES_CORNER_SQL = f"""
+WITH b AS ({BOXES_IN_WINDOW_CORNER_SQL})
+SELECT b.rect_id, p.point_id, p.x, p.y FROM b JOIN grid_points p ON {_INSIDE}
+WHERE p.x BETWEEN 2000 AND 7000 AND p.y BETWEEN 2000 AND 7000"""
+
 BOX_HIT_COUNTS_SQL = f"""
 SELECT b.rect_id, count(p.point_id) AS num_points
 FROM boxes b LEFT JOIN grid_points p ON {_INSIDE} GROUP BY b.rect_id"""
@@ -115,6 +120,13 @@ def boxes_in_window_corner(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.boxes_in_window_corner(_boxes(spark, base_dir), WINDOW)
 
 
+def points_in_boxes_corner(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The literal windowed join: only boxes with a corner in the half-open window
+    take part, paired with the points of the closed window strictly inside them."""
+    boxes = S.boxes_in_window_corner(_boxes(spark, base_dir), WINDOW)
+    return S.points_in_boxes(_points(spark, base_dir), boxes, window=WINDOW)
+
+
 def box_hit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Points strictly inside each box, zero included."""
     return S.box_hit_counts(_points(spark, base_dir), _boxes(spark, base_dir))

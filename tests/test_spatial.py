@@ -8,6 +8,7 @@ CASES = [
     ("points_in_boxes", P.points_in_boxes, P.POINTS_IN_BOXES_SQL),
     ("points_in_boxes_window", P.points_in_boxes_window, P.POINTS_IN_BOXES_WINDOW_SQL),
     ("boxes_in_window_corner", P.boxes_in_window_corner, P.BOXES_IN_WINDOW_CORNER_SQL),
+    ("points_in_boxes_corner", P.points_in_boxes_corner, P.POINTS_IN_BOXES_CORNER_SQL),
     ("box_hit_counts", P.box_hit_counts, P.BOX_HIT_COUNTS_SQL),
     ("within_radius_pairs", P.within_radius_pairs, P.WITHIN_RADIUS_PAIRS_SQL),
     ("distance_outliers", P.distance_outliers, P.DISTANCE_OUTLIERS_SQL),
