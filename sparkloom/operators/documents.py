@@ -23,22 +23,57 @@ def with_id(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_key", id_key())
 
 
+def doc_match_any(docs: DataFrame, array: str, *preds) -> DataFrame:
+    """Each predicate holds for some element of ``array``, not necessarily the same one.
+
+    For same-element matching pass one combined predicate. Null or empty
+    arrays never match.
+    """
+    cond = F.lit(True)
+    for pred in preds:
+        cond = cond & F.exists(array, pred)
+    return docs.where(cond)
+
+
+def doc_min_matches(docs: DataFrame, array: str, pred, n: int = 2) -> DataFrame:
+    """Documents with at least ``n`` elements of ``array`` satisfying ``pred``."""
+    return docs.where(F.size(F.filter(array, pred)) >= n)
+
+
+def doc_short_or_contains(docs: DataFrame, array: str, n: int, other: str, value) -> DataFrame:
+    """Fewer than ``n`` elements in ``array`` (missing counts as none) or ``value`` in ``other``."""
+    few = F.coalesce(F.size(array), F.lit(0)) < n
+    has = F.coalesce(F.array_contains(other, value), F.lit(False))
+    return docs.where(few | has)
+
+
+def doc_field_exists(docs: DataFrame, path: str, index: int | None = None) -> DataFrame:
+    """Documents where ``path`` is present, or where array ``path`` has position ``index``."""
+    if index is None:
+        return docs.where(F.col(path).isNotNull())
+    return docs.where(F.coalesce(F.size(path), F.lit(0)) > index)
+
+
+def doc_element_counts(docs: DataFrame, array: str, field: str) -> DataFrame:
+    """Elements (not documents) per value of ``field`` across all ``array`` elements."""
+    return (docs.select(F.explode(array).alias("e"))
+            .groupBy(F.col(f"e.{field}").alias(field))
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
 def award_since(docs: DataFrame, award: str = "Quarrin Award", year: int = 1976) -> DataFrame:
     """Some award equals ``award`` and some award, maybe another, is from ``year`` on."""
-    return docs.where(F.exists("awards", lambda a: a["award"] == award)
-                      & F.exists("awards", lambda a: a["year"] >= year))
+    return doc_match_any(docs, "awards", lambda a: a["award"] == award, lambda a: a["year"] >= year)
 
 
 def award_same_element(docs: DataFrame, award: str = "Quarrin Award", year: int = 1976) -> DataFrame:
     """One award element satisfies both conditions."""
-    return docs.where(F.exists("awards", lambda a: (a["award"] == award) & (a["year"] >= year)))
+    return doc_match_any(docs, "awards", lambda a: (a["award"] == award) & (a["year"] >= year))
 
 
 def few_awards_or_contrib(docs: DataFrame, n: int = 3, value: str = "Orm") -> DataFrame:
     """Fewer than ``n`` awards (a missing array counts as none) or ``value`` among contribs."""
-    few = F.coalesce(F.size("awards"), F.lit(0)) < n
-    has = F.coalesce(F.array_contains("contribs", value), F.lit(False))
-    return docs.where(few | has)
+    return doc_short_or_contains(docs, "awards", n, "contribs", value)
 
 
 def first_name(docs: DataFrame) -> DataFrame:
@@ -71,13 +106,12 @@ def find_by_name(docs: DataFrame, first: str | None = None, last: str | None = N
 
 def award_givers(docs: DataFrame) -> DataFrame:
     """Distinct non-null award-giving bodies."""
-    return (docs.select(F.explode("awards").alias("a"))
-            .select(F.col("a.by").alias("by")).where(F.col("by").isNotNull()).distinct())
+    return doc_distinct(docs, "awards", "by")
 
 
 def min_awards_in_year(docs: DataFrame, year: int = 2001, n: int = 2) -> DataFrame:
     """Documents with at least ``n`` awards whose numeric year equals ``year``."""
-    return docs.where(F.size(F.filter("awards", lambda a: a["year"] == year)) >= n)
+    return doc_min_matches(docs, "awards", lambda a: a["year"] == year, n)
 
 
 def top_by_id(docs: DataFrame, k: int = 1) -> DataFrame:
@@ -105,9 +139,7 @@ def first_award_by(docs: DataFrame, by: str = "Guild of Computing") -> DataFrame
 
 def award_counts(docs: DataFrame) -> DataFrame:
     """Award elements per award name (the same award twice counts twice)."""
-    return (docs.select(F.explode("awards").alias("a"))
-            .groupBy(F.col("a.award").alias("award"))
-            .agg(F.count(F.lit(1)).alias("n")))
+    return doc_element_counts(docs, "awards", "award")
 
 
 def ids_by_birth_year(docs: DataFrame) -> DataFrame:
@@ -123,7 +155,7 @@ def ids_by_birth_year(docs: DataFrame) -> DataFrame:
 
 def field_exists(docs: DataFrame, path: str = "death") -> DataFrame:
     """Documents whose field at ``path`` is present (not null)."""
-    return docs.where(F.col(path).isNotNull())
+    return doc_field_exists(docs, path)
 
 
 def shared_contribs(docs: DataFrame, first: str | None = None) -> DataFrame:

@@ -67,14 +67,29 @@ def _on_target(docs: DataFrame, target: DataFrame) -> DataFrame:
             .withColumn("_hit", F.col("_target_seq").isNotNull()).drop("_target_seq"))
 
 
+def _added(array: str, value) -> Column:
+    old = F.coalesce(F.col(array), F.array().cast("array<string>"))
+    return F.when(F.array_contains(old, value), old).otherwise(F.concat(old, F.array(F.lit(value))))
+
+
+def doc_add_to_set(docs: DataFrame, pred: Column, array: str, value, multi: bool = False) -> DataFrame:
+    """Append ``value`` to ``array`` unless present, in the first matching document
+    (smallest seq) or, with ``multi``, in every match. A missing array is created;
+    duplicates already present stay."""
+    if multi:
+        return docs.withColumn(array, F.when(F.coalesce(pred, F.lit(False)), _added(array, value))
+                               .otherwise(F.col(array)))
+    d = _on_target(docs, docs.where(pred).agg(F.min("seq").alias("_target_seq")))
+    return d.withColumn(array, F.when(F.col("_hit"), _added(array, value))
+                        .otherwise(F.col(array))).drop("_hit")
+
+
 def add_to_set(docs: DataFrame, value: str, first: str | None = None,
                last: str | None = None) -> DataFrame:
     """Append ``value`` to the first named person's contribs unless already listed."""
     d = _on_target(docs, _first_match_seq(docs, first, last))
-    old = F.coalesce(F.col("contribs"), F.array().cast("array<string>"))
-    grown = F.when(F.array_contains(old, value), old).otherwise(F.concat(old, F.array(F.lit(value))))
-    return d.withColumn("contribs", F.when(F.col("_hit"), grown).otherwise(F.col("contribs"))) \
-        .drop("_hit")
+    return d.withColumn("contribs", F.when(F.col("_hit"), _added("contribs", value))
+                        .otherwise(F.col("contribs"))).drop("_hit")
 
 
 def set_field(docs: DataFrame, field: str, value: Column, first: str | None = None,
@@ -89,10 +104,17 @@ def unset_field(docs: DataFrame, field: str) -> DataFrame:
     return docs.drop(field)
 
 
+def doc_pull(docs: DataFrame, array: str, pred) -> DataFrame:
+    """Remove every element of ``array`` for which ``pred`` is true, in all documents.
+
+    Elements where ``pred`` is null stay; a null array stays null.
+    """
+    return docs.withColumn(array, F.filter(array, lambda e: ~F.coalesce(pred(e), F.lit(False))))
+
+
 def pull_awards(docs: DataFrame, year: int) -> DataFrame:
     """Drop every award element whose numeric year equals ``year``; null years stay."""
-    keep = F.filter("awards", lambda a: ~F.coalesce(a["year"] == year, F.lit(False)))
-    return docs.withColumn("awards", keep)
+    return doc_pull(docs, "awards", lambda a: a["year"] == year)
 
 
 def set_first_award_year(docs: DataFrame, by: str, year: int,

@@ -109,3 +109,17 @@ def test_stored_collections_round_trip(spark, tmp_path):
     first = P.store_award_counts(spark, base, str(tmp_path / "awards")).count()
     again = P.store_award_counts(spark, base, str(tmp_path / "awards")).count()
     assert first == again == P.award_counts(spark, base).count()
+
+
+def test_generic_document_operators(spark):
+    d = _docs(spark)
+    assert _seqs(D.doc_field_exists(d, "awards", 1)) == [1, 2, 4]
+    counts = {r.award: r.n for r in D.doc_element_counts(d, "awards", "award").collect()}
+    assert counts["Quarrin Award"] == 2
+    named_ann = F.col("name.first") == "ann"
+    multi = {r.seq: r.contribs for r in U.doc_add_to_set(d, named_ann, "contribs", "Q", multi=True).collect()}
+    assert multi[1][-1] == "Q" and multi[4][-1] == "Q" and multi[3] is None
+    single = {r.seq: r.contribs for r in U.doc_add_to_set(d, named_ann, "contribs", "Q").collect()}
+    assert single[1][-1] == "Q" and single[4] == ["Kel", "Zed"]
+    pulled = {r.seq: r.contribs for r in U.doc_pull(d, "contribs", lambda c: c == "Kel").collect()}
+    assert pulled[1] == ["Orm"] and pulled[3] is None
