@@ -147,6 +147,21 @@ def people_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return accepted
 
 
+PEOPLE_LOAD_REJECTED_SQL = f"""
+WITH counted AS (SELECT *, count(*) OVER (PARTITION BY {_KEY}) AS n FROM people)
+SELECT seq, id_num, id_oid, name, title, birth, death, contribs, awards,
+       CASE WHEN id_num IS NOT NULL AND id_oid IS NOT NULL THEN 'both ids set'
+            WHEN id_num IS NULL AND id_oid IS NULL THEN 'no id'
+            WHEN n > 1 THEN 'duplicate id' END AS reason
+FROM counted WHERE reason IS NOT NULL"""
+
+
+def people_load_rejected(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents refused on load, with the reason."""
+    _, rejected = U.validate_ids(_people(spark, base_dir))
+    return rejected
+
+
 def load_people(spark: SparkSession, base_dir: str, table_dir: str, rejected_dir: str) -> DataFrame:
     """Store accepted documents as a collection and rejected ones with their reason."""
     accepted, rejected = U.validate_ids(_people(spark, base_dir))

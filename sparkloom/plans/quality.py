@@ -17,6 +17,20 @@ SELECT DISTINCT * FROM purchases WHERE cust_id IS NOT NULL AND total BETWEEN 10
   AND num_items BETWEEN 1 AND 10"""
 
 
+SHOPPERS_QUARANTINE_SQL = """
+SELECT *, CASE WHEN NOT coalesce(age BETWEEN 10 AND 70, false) THEN 'age'
+               WHEN NOT coalesce(gender IN ('male', 'female'), false) THEN 'gender'
+               WHEN NOT coalesce(country_code BETWEEN 1 AND 10, false) THEN 'country_code'
+               WHEN NOT coalesce(salary BETWEEN 100 AND 10001, false) THEN 'salary' END AS reason
+FROM shoppers WHERE reason IS NOT NULL"""
+
+PURCHASES_QUARANTINE_SQL = """
+SELECT *, CASE WHEN cust_id IS NULL THEN 'cust_id'
+               WHEN NOT coalesce(total BETWEEN 10 AND 1000, false) THEN 'total'
+               WHEN NOT coalesce(num_items BETWEEN 1 AND 10, false) THEN 'num_items' END AS reason
+FROM (SELECT DISTINCT * FROM purchases) WHERE reason IS NOT NULL"""
+
+
 def shoppers_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid shopper rows, unchanged."""
     valid, _ = validate_shoppers(read_table(spark, base_dir, "shoppers"))
@@ -29,6 +43,18 @@ def purchases_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return valid
 
 
+def shoppers_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Invalid shopper rows with the first failing column as ``reason``."""
+    _, bad = validate_shoppers(read_table(spark, base_dir, "shoppers"))
+    return bad
+
+
+def purchases_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Invalid purchases, once per trans_id, with the first failing check as ``reason``."""
+    _, bad = validate_purchases(read_table(spark, base_dir, "purchases"))
+    return bad
+
+
 def load_shoppers(spark: SparkSession, base_dir: str, table_dir: str,
                   quarantine_dir: str) -> DataFrame:
     """Store valid shoppers as a table and the rest, with reason, in quarantine."""

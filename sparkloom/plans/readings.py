@@ -34,6 +34,17 @@ WITH r AS ({READING_DOCS_LOAD_SQL})
 SELECT flag, max(ele) AS max_ele, min(ele) AS min_ele FROM r GROUP BY flag"""
 
 
+READING_DOCS_QUARANTINE_SQL = """
+SELECT DISTINCT doc_id, body FROM reading_docs
+WHERE try(json(body)) IS NULL OR json_type(try(json(body))) <> 'OBJECT'"""
+
+
+def reading_docs_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings whose body is not one valid JSON object, once per doc_id."""
+    _, quarantine = load_readings(read_table(spark, base_dir, "reading_docs"))
+    return quarantine
+
+
 def reading_docs_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed readings, one per doc_id; invalid bodies are left out."""
     parsed, _ = load_readings(read_table(spark, base_dir, "reading_docs"))

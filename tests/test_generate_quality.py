@@ -54,3 +54,13 @@ def test_generator_ranges_and_seeds(spark):
     assert m.count() == 600 and m.select("i", "j").distinct().count() == 600
     r = G.gen_rectangles(spark, 3, 1000).agg(F.max("dx"), F.max("dy"), F.min("dx")).first()
     assert (r[0], r[1], r[2]) == (20, 5, 1)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+@pytest.mark.parametrize("name,job,sql", [
+    ("shoppers_quarantine", Q.shoppers_quarantine, Q.SHOPPERS_QUARANTINE_SQL),
+    ("purchases_quarantine", Q.purchases_quarantine, Q.PURCHASES_QUARANTINE_SQL)],
+    ids=["shoppers", "purchases"])
+def test_quarantine_matches_sql(spark, scale, name, job, sql):
+    base = data_dir(scale)
+    assert_matches_sql(job(spark, base), sql, base)

@@ -8,8 +8,9 @@ from tests.conftest import assert_matches_sql, data_dir
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name,job,sql", [
     ("reading_docs_load", P.reading_docs_load, P.READING_DOCS_LOAD_SQL),
-    ("json_group_extremes", P.json_group_extremes, P.JSON_GROUP_EXTREMES_SQL)],
-    ids=["reading_docs_load", "json_group_extremes"])
+    ("json_group_extremes", P.json_group_extremes, P.JSON_GROUP_EXTREMES_SQL),
+    ("reading_docs_quarantine", P.reading_docs_quarantine, P.READING_DOCS_QUARANTINE_SQL)],
+    ids=["reading_docs_load", "json_group_extremes", "reading_docs_quarantine"])
 def test_matches_sql(spark, scale, name, job, sql):
     base = data_dir(scale)
     assert_matches_sql(job(spark, base), sql, base)
