@@ -142,11 +142,17 @@ def award_counts(docs: DataFrame) -> DataFrame:
     return doc_element_counts(docs, "awards", "award")
 
 
+def utc_year(ts: str) -> Column:
+    """Calendar year of a timestamp in UTC, whatever the session time zone."""
+    days = F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int")
+    return F.year(F.date_from_unix_date(days))
+
+
 def ids_by_birth_year(docs: DataFrame) -> DataFrame:
     """Ids as text per UTC birth year, in id order; null births form their own group."""
     entry = F.when(F.col("_key").isNotNull(), F.struct(F.col("_key").alias("k"),
                                                        id_text().alias("t")))
-    grouped = (with_id(docs).groupBy(F.year("birth").alias("year"))
+    grouped = (with_id(docs).groupBy(utc_year("birth").alias("year"))
                .agg(F.sort_array(F.collect_list(entry)).alias("_ids")))
     return grouped.select(F.col("year").cast("int"),
                           F.size("_ids").cast("bigint").alias("num_ids"),

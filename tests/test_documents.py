@@ -123,3 +123,17 @@ def test_generic_document_operators(spark):
     assert single[1][-1] == "Q" and single[4] == ["Kel", "Zed"]
     pulled = {r.seq: r.contribs for r in U.doc_pull(d, "contribs", lambda c: c == "Kel").collect()}
     assert pulled[1] == ["Orm"] and pulled[3] is None
+
+
+def test_birth_year_ignores_session_time_zone(spark):
+    base = data_dir("sf0.001")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        shifted = sorted((r.year, r.num_ids) for r in P.people_ids_by_birth_year(spark, base).collect()
+                         if r.year is not None)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    utc = sorted((r.year, r.num_ids) for r in P.people_ids_by_birth_year(spark, base).collect()
+                 if r.year is not None)
+    assert shifted == utc
