@@ -33,9 +33,12 @@ _OPTIONS = {"mode": "PERMISSIVE", "allowNumericLeadingZeros": "false"}
 
 
 def is_json_object(body: Column) -> Column:
-    """True when ``body`` is one well-formed JSON object."""
-    v = F.try_parse_json(body)
-    return v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
+    """True when ``body`` is one well-formed JSON object.
+
+    A JSON value that parses and whose first non-blank character is ``{``
+    is an object; the prefix test is cheaper than inspecting the value.
+    """
+    return body.rlike(r"^\s*\{") & F.try_parse_json(body).isNotNull()
 
 
 def parse_readings(records: DataFrame, body: str = "body", key: str = "doc_id",

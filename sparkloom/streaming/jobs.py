@@ -25,6 +25,17 @@ from sparkloom.sources.json_records import parse_readings
 from sparkloom.sources.tables import SCHEMAS
 
 BATCH = "batch_id"
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on local disk rather than in executor memory.
+
+    The de-duplication state holds every ``trans_id`` seen, which outgrows
+    memory on large inputs. This is a session setting and must stay the
+    same for every restart of a given checkpoint.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
 
 
 def file_stream(spark: SparkSession, source_dir: str, table: str,
@@ -44,6 +55,7 @@ def _batch_writer(out_dir: str):
 
 def _start(df: DataFrame, out_dir: str, checkpoint_dir: str, mode: str,
            available_now: bool) -> StreamingQuery:
+    use_rocksdb_state(df.sparkSession)
     writer = (df.writeStream.outputMode(mode).foreachBatch(_batch_writer(out_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
