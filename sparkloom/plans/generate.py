@@ -14,7 +14,7 @@ from sparkloom.sources.sinks import sink_csv
 from sparkloom.sources.tables import read_table
 
 SEED = 42
-# The reference workload has about 100 transactions per customer.
+# Transaction tables of this kind hold about 100 transactions per customer.
 TRANSACTIONS_PER_CUSTOMER = 100
 
 
