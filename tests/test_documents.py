@@ -137,3 +137,74 @@ def test_birth_year_ignores_session_time_zone(spark):
     utc = sorted((r.year, r.num_ids) for r in P.people_ids_by_birth_year(spark, base).collect()
                  if r.year is not None)
     assert shifted == utc
+
+
+def _replay_session(people, new):
+    """The document session replayed on plain Python records, step by step."""
+    def key(d):
+        return (d["id_num"] is not None, str(d["id_num"]) if d["id_num"] is not None else d["id_oid"])
+
+    one_id = [d for d in people if (d["id_num"] is None) != (d["id_oid"] is None)]
+    seen = {}
+    for d in people:
+        if d["id_num"] is not None or d["id_oid"] is not None:
+            seen[key(d)] = seen.get(key(d), 0) + 1
+    coll = [d for d in one_id if seen[key(d)] == 1]
+    taken = {key(d) for d in coll}
+    fresh = {}
+    for d in sorted(new, key=lambda d: d["seq"]):
+        if key(d) not in taken and key(d) not in fresh:
+            fresh[key(d)] = d
+    coll = coll + list(fresh.values())
+
+    def first_named(c):
+        top = min(c, key=lambda d: d["seq"])["name"]
+        return min(d["seq"] for d in c if d["name"]["first"] == top["first"]
+                   and d["name"]["last"] == top["last"])
+
+    target = first_named(coll)
+    for d in coll:
+        if d["seq"] == target:
+            old = list(d["contribs"] or [])
+            d["contribs"] = old if P.NEW_CONTRIB in old else old + [P.NEW_CONTRIB]
+    target = first_named(coll)
+    for d in coll:
+        d["comments"] = list(P.COMMENTS) if d["seq"] == target else None
+        d.pop("death")
+        if d["awards"] is not None:
+            d["awards"] = [a for a in d["awards"] if a["year"] != P.PULL_YEAR]
+    givers = [d["id_num"] for d in coll if d["id_num"] is not None
+              and any(a["by"] == P.GIVER for a in d["awards"] or [])]
+    if givers:
+        for d in coll:
+            if d["id_num"] == min(givers):
+                for a in d["awards"]:
+                    if a["by"] == P.GIVER:
+                        a["year"], a["year_text"] = P.FIXED_YEAR, None
+                        break
+    numeric = sorted((d for d in coll if d["id_num"] is not None), key=lambda d: d["seq"])[:2]
+    if len(numeric) == 2 and numeric[0]["contribs"] is not None:
+        tgt = numeric[1]
+        old = list(tgt["contribs"] or [])
+        for c in numeric[0]["contribs"]:
+            if c not in old:
+                old.append(c)
+        tgt["contribs"] = old
+    return coll
+
+
+def _as_records(df):
+    return [r.asDict(recursive=True) for r in df.collect()]
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_session_matches_replay(spark, scale):
+    from sparkloom.sources.tables import read_table
+    base = data_dir(scale)
+    people = _as_records(read_table(spark, base, "people"))
+    new = _as_records(read_table(spark, base, "people_new"))
+    want = {d["seq"]: d for d in _replay_session(people, new)}
+    got = {d["seq"]: d for d in _as_records(P.people_update_session(spark, base))}
+    assert got.keys() == want.keys()
+    for seq, d in got.items():
+        assert d == want[seq], seq
