@@ -15,6 +15,36 @@ DEFAULT_CONF = {
 }
 
 
+MIB = 1 << 20
+
+
+def scale_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 512 * MIB,
+               max_partitions: int = 100_000) -> dict[str, str]:
+    """Settings sized for an input of ``input_bytes`` on ``total_cores`` cores.
+
+    The initial shuffle width allows about ``target_partition_bytes`` per
+    partition if a shuffle carried the whole input, and at least two
+    waves of tasks; adaptive execution then coalesces small partitions to
+    the advisory size and splits skewed ones, so one hot key does not make
+    one huge task. Scan splits match the same size, and streaming state
+    lives in RocksDB on local disk instead of executor memory.
+    """
+    by_size = -(-input_bytes // target_partition_bytes)
+    partitions = max(2 * total_cores, min(by_size, max_partitions))
+    size = f"{target_partition_bytes // MIB}m"
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": f"{2 * target_partition_bytes // MIB}m",
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "sparkloom",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the settings every job here expects (UTC, AQE)."""
