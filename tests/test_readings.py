@@ -38,3 +38,18 @@ def test_scan_json_records_round_trip(spark, tmp_path):
     df = scan_json_records(spark, str(tmp_path), READING)
     rows = sorted((r.reading, r.flag, r.ele) for r in df.collect())
     assert rows == [(i, f"f{i % 3}", -i) for i in range(50)]
+
+
+def test_scan_json_records_across_many_splits(spark, tmp_path):
+    text = "".join('{\n  "reading": %d,\n  "station": "st-%d",\n  "flag": "f",\n  "ele": %d\n}\n'
+                   % (i, i, i * 3) for i in range(2000))
+    (tmp_path / "big.json").write_text(text)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = scan_json_records(spark, str(tmp_path), READING)
+        assert df.rdd.getNumPartitions() > 10
+        rows = sorted((r.reading, r.station, r.ele) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert rows == [(i, f"st-{i}", i * 3) for i in range(2000)]
