@@ -175,6 +175,20 @@ def people_insert(spark: SparkSession, base_dir: str) -> DataFrame:
     return U.insert(_people(spark, base_dir), read_table(spark, base_dir, "people_new"))
 
 
+def insert_into_collection(spark: SparkSession, collection_dir: str, new: DataFrame) -> DataFrame:
+    """Append to a stored collection the new documents whose id it does not hold.
+
+    Only the inserted rows are written (an append), so the stored files
+    are never rewritten; running it again with the same documents appends
+    nothing. Returns the inserted rows as written.
+    """
+    stored = spark.read.parquet(collection_dir)
+    inserted = U.insert(stored, new).join(stored.select("seq"), "seq", "left_anti")
+    inserted = cut_lineage(inserted)
+    sink_table(inserted, collection_dir, mode="append")
+    return inserted
+
+
 def people_award_since(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.award_since(_people(spark, base_dir), AWARD, SINCE_YEAR).select(*D.ID_COLS)
 
@@ -244,6 +258,12 @@ def people_shared_contribs(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.shared_contribs(_people(spark, base_dir))
 
 
+def store_shared_contribs(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Store the shared-contribution lists as a new collection (fails if it exists)."""
+    sink_table(people_shared_contribs(spark, base_dir), out_dir, mode="errorifexists")
+    return spark.read.parquet(out_dir)
+
+
 def people_unset_death(spark: SparkSession, base_dir: str) -> DataFrame:
     return U.unset_field(_people(spark, base_dir), "death")
 
@@ -286,3 +306,9 @@ def update_session(docs: DataFrame, new: DataFrame) -> DataFrame:
 def people_update_session(spark: SparkSession, base_dir: str) -> DataFrame:
     """The final collection after the whole document session."""
     return update_session(_people(spark, base_dir), read_table(spark, base_dir, "people_new"))
+
+
+def run_update_session(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Run the document session and store the final collection at ``out_dir``."""
+    sink_table(people_update_session(spark, base_dir), out_dir)
+    return spark.read.parquet(out_dir)

@@ -208,3 +208,26 @@ def test_session_matches_replay(spark, scale):
     assert got.keys() == want.keys()
     for seq, d in got.items():
         assert d == want[seq], seq
+
+
+def test_insert_appends_to_stored_collection(spark, tmp_path):
+    from sparkloom.sources.tables import read_table
+    base = data_dir("odd")
+    folder = str(tmp_path / "people")
+    P.load_people(spark, base, folder, str(tmp_path / "rejected"))
+    before = spark.read.parquet(folder).count()
+    new = read_table(spark, base, "people_new")
+    inserted = P.insert_into_collection(spark, folder, new).count()
+    after = spark.read.parquet(folder)
+    assert after.count() == before + inserted and inserted > 0
+    assert after.count() == after.select("seq").distinct().count()
+    assert P.insert_into_collection(spark, folder, new).count() == 0
+    assert spark.read.parquet(folder).count() == before + inserted
+
+
+def test_session_and_shared_contribs_are_stored(spark, tmp_path):
+    base = data_dir("sf0.001")
+    stored = P.run_update_session(spark, base, str(tmp_path / "final"))
+    assert stored.count() == P.people_update_session(spark, base).count()
+    shared = P.store_shared_contribs(spark, base, str(tmp_path / "shared"))
+    assert shared.count() == P.people_shared_contribs(spark, base).count()
