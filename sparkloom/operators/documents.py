@@ -20,6 +20,7 @@ ID_COLS = ["seq", "id_num", "id_oid"]
 
 
 def with_id(docs: DataFrame) -> DataFrame:
+    """Add ``_key``, the sortable id of each document."""
     return docs.withColumn("_key", id_key())
 
 

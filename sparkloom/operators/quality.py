@@ -44,6 +44,7 @@ def purchase_checks() -> list[tuple[str, Column]]:
 
 
 def validate_shoppers(shoppers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split shoppers into valid rows and rows with the first failing column as ``reason``."""
     return split_valid(shoppers, shopper_checks())
 
 

@@ -190,44 +190,54 @@ def insert_into_collection(spark: SparkSession, collection_dir: str, new: DataFr
 
 
 def people_award_since(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids of people holding the award and some award from the year on, maybe another one."""
     return D.award_since(_people(spark, base_dir), AWARD, SINCE_YEAR).select(*D.ID_COLS)
 
 
 def people_award_same_element(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids of people holding the award in or after the year, on one element."""
     return D.award_same_element(_people(spark, base_dir), AWARD, SINCE_YEAR).select(*D.ID_COLS)
 
 
 def people_few_awards_or_contrib(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids of people with fewer than three awards or who list the contribution."""
     return D.few_awards_or_contrib(_people(spark, base_dir), FEW_AWARDS, CONTRIB).select(*D.ID_COLS)
 
 
 def people_find_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Name and contributions of the people named like the first-loaded document."""
     return D.find_by_name(_people(spark, base_dir))
 
 
 def award_givers_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct award-giving bodies over all award elements."""
     return D.award_givers(_people(spark, base_dir))
 
 
 def people_min_awards_in_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Names of people with at least two awards in the year."""
     return D.min_awards_in_year(_people(spark, base_dir), AWARD_YEAR, 2) \
         .select("seq", F.col("name.first").alias("first"), F.col("name.last").alias("last"))
 
 
 def people_top_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The document with the largest id (object ids above numbers)."""
     return D.top_by_id(_people(spark, base_dir), 1).select(*D.ID_COLS)
 
 
 def people_id_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The documents with the largest and the smallest id."""
     return D.id_extremes(_people(spark, base_dir))
 
 
 def people_first_award_by(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first-loaded document holding an award from the body."""
     return D.first_award_by(_people(spark, base_dir), GIVER).select(
         *D.ID_COLS, F.col("name.first").alias("first"), F.col("name.last").alias("last"))
 
 
 def award_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Award elements per award name."""
     return D.award_counts(_people(spark, base_dir))
 
 
@@ -238,23 +248,28 @@ def store_award_counts(spark: SparkSession, base_dir: str, out_dir: str) -> Data
 
 
 def people_ids_by_birth_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Document ids, in id order, per UTC birth year."""
     return D.ids_by_birth_year(_people(spark, base_dir))
 
 
 def people_field_exists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids of the documents that carry a death date."""
     return D.field_exists(_people(spark, base_dir), "death").select(*D.ID_COLS)
 
 
 def people_add_contrib(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The collection after adding a contribution to the first person with the first-loaded name."""
     return U.add_to_set(_people(spark, base_dir), NEW_CONTRIB).select("seq", "contribs")
 
 
 def people_set_comments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The collection after setting comments on the first person with the first-loaded name."""
     value = F.array(*[F.lit(c) for c in COMMENTS])
     return U.set_field(_people(spark, base_dir), "comments", value).select("seq", "comments")
 
 
 def people_shared_contribs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each contribution of the chosen person, everyone who lists it."""
     return D.shared_contribs(_people(spark, base_dir))
 
 
@@ -265,19 +280,23 @@ def store_shared_contribs(spark: SparkSession, base_dir: str, out_dir: str) -> D
 
 
 def people_unset_death(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The collection without the death field."""
     return U.unset_field(_people(spark, base_dir), "death")
 
 
 def people_pull_award_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The collection after removing the award elements of the year."""
     return U.pull_awards(_people(spark, base_dir), PULL_YEAR).select("seq", "awards")
 
 
 def people_set_first_award_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The collection after fixing the year of one document's first award from the body."""
     return U.set_first_award_year(_people(spark, base_dir), GIVER, FIXED_YEAR) \
         .select("seq", "awards")
 
 
 def people_merge_contribs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The collection after merging one person's contributions into another's."""
     return U.merge_contribs(_people(spark, base_dir)).select("seq", "contribs")
 
 

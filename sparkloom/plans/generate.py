@@ -23,23 +23,28 @@ def _rows(spark: SparkSession, base_dir: str, table: str) -> int:
 
 
 def gen_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Generated customers, as many as the shoppers table has rows."""
     return G.gen_customers(spark, SEED, _rows(spark, base_dir, "shoppers"))
 
 
 def gen_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Generated transactions, as many as the purchases table has rows."""
     n = _rows(spark, base_dir, "purchases")
     return G.gen_transactions(spark, SEED, n, max(1, n // TRANSACTIONS_PER_CUSTOMER))
 
 
 def gen_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Generated points, as many as the grid_points table has rows."""
     return G.gen_points(spark, SEED, _rows(spark, base_dir, "grid_points"))
 
 
 def gen_rectangles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Generated rectangles, as many as the boxes table has rows."""
     return G.gen_rectangles(spark, SEED, _rows(spark, base_dir, "boxes"))
 
 
 def gen_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A generated dense matrix with the dimensions of matrix_a."""
     dims = read_table(spark, base_dir, "matrix_a").agg(
         (F.max("i") + 1).alias("rows"), (F.max("j") + 1).alias("cols")).first()
     return G.gen_matrix(spark, SEED, int(dims["rows"] or 0), int(dims["cols"] or 0))

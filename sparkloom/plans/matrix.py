@@ -19,6 +19,7 @@ def matrix_multiply(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_matrix_multiply(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write the product as ``i,j,v`` text lines."""
     df = matrix_multiply(spark, base_dir)
     sink_text_lines(df, out_dir, ["i", "j", "v"])
     return df

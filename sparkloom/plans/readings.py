@@ -67,6 +67,7 @@ def json_group_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_json_group_extremes(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write ``flag<TAB>max,min`` lines."""
     df = json_group_extremes(spark, base_dir)
     sink_key_value(df, out_dir, "flag", ["max_ele", "min_ele"], float_places=None)
     return df

@@ -191,36 +191,42 @@ def customer_count_ratio_unkeyed(spark: SparkSession, base_dir: str) -> DataFram
 # Jobs that also write their result, as the batch reports do.
 
 def write_age_gender_stats(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write ``band,gender<TAB>min,max,mean`` lines."""
     df = age_gender_stats(spark, base_dir)
     sink_key_value(df, out_dir, ["age_band", "gender"], ["min_total", "max_total", "avg_total"])
     return df
 
 
 def write_customer_totals(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write ``cust_id<TAB>name,count,sum`` lines, the sum to six decimals."""
     df = customer_totals(spark, base_dir)
     sink_key_value(df, out_dir, "cust_id", ["name", "num_trans", "total_sum"])
     return df
 
 
 def write_customer_summary(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write ``cust_id<TAB>values`` lines."""
     df = customer_summary(spark, base_dir)
     sink_key_value(df, out_dir, "cust_id")
     return df
 
 
 def write_country_stats(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write ``country<TAB>values`` lines."""
     df = country_stats(spark, base_dir)
     sink_key_value(df, out_dir, "country_code")
     return df
 
 
 def write_customers_age_between(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Store the kept shopper rows as a new table."""
     df = customers_age_between(spark, base_dir)
     sink_table(df, out_dir, mode="errorifexists")
     return df
 
 
 def write_item_count_stats(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write headerless CSV to a new folder, failing if it exists."""
     df = item_count_stats(spark, base_dir)
     sink_csv(df, out_dir)
     return df

@@ -168,12 +168,14 @@ def top_cell_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_points_in_boxes(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write ``rect_id,x,y`` text lines."""
     df = points_in_boxes(spark, base_dir)
     sink_text_lines(df, out_dir, ["rect_id", "x", "y"])
     return df
 
 
 def write_distance_outliers(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write the outliers' ``x,y`` text lines."""
     df = distance_outliers(spark, base_dir)
     sink_text_lines(df, out_dir, ["x", "y"])
     return df

@@ -85,6 +85,7 @@ SCHEMAS["people_new"] = SCHEMAS["people"]
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of table ``name`` under ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 

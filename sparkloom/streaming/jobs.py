@@ -126,13 +126,16 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def customer_totals_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current per-customer totals written by ``start_customer_totals``."""
     return latest_rows(spark, out_dir, ["cust_id"])
 
 
 def json_group_extremes_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current per-flag extremes written by ``start_json_group_extremes``."""
     return latest_rows(spark, out_dir, ["flag"])
 
 
 def ingested_purchases(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The purchases table built by ``start_purchases_ingest``."""
     cols = [f.name for f in SCHEMAS["purchases"].fields]
     return appended_rows(spark, target_dir).select(*cols)
