@@ -142,7 +142,7 @@ def box_hit_counts(points: DataFrame, boxes: DataFrame, lattice_limit: int = LAT
 def boxes_in_window_corner(boxes: DataFrame, window: tuple[int, int, int, int]) -> DataFrame:
     """Boxes with at least one corner in the half-open window ``(x1, x2] x (y1, y2]``."""
     x1, y1, x2, y2 = window
-    x, y = F.col("x"), F.col("y")
+    x, y = F.col("x").cast("bigint"), F.col("y").cast("bigint")
     xr, yt = x + F.col("dx"), y + F.col("dy")
 
     def inside(cx: Column, cy: Column) -> Column:

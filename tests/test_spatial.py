@@ -94,3 +94,11 @@ def test_hit_counts_sum_to_pairs(spark):
     base = data_dir("odd")
     pairs = P.points_in_boxes(spark, base).count()
     assert P.box_hit_counts(spark, base).agg(F.sum("num_points")).first()[0] == pairs
+
+
+def test_corner_filter_with_extreme_extents(spark):
+    boxes = spark.createDataFrame([("big", 2_147_483_000, 2500, 2000, 1), ("in", 2500, 2500, 1, 1),
+                                   ("span", 1000, 1000, 9000, 9000), ("nodx", 2500, 2500, None, 1)],
+                                  "rect_id string, x int, y int, dx int, dy int")
+    got = sorted(r.rect_id for r in S.boxes_in_window_corner(boxes, (2000, 2000, 7000, 7000)).collect())
+    assert got == ["in"]
