@@ -59,9 +59,9 @@ cells AS (SELECT CAST(least(floor((10000 - y) / 20), 499) AS BIGINT) AS r,
                  CAST(least(floor(x / 20), 499) AS BIGINT) AS c
           FROM grid_points WHERE x BETWEEN 0 AND 10000 AND y BETWEEN 0 AND 10000),
 occupied AS (SELECT r, c, count(*) AS n FROM cells GROUP BY r, c),
-area AS (SELECT DISTINCT o.r + dr AS r, o.c + dc AS c
-         FROM occupied o, range(-1, 2) t1(dr), range(-1, 2) t2(dc)
-         WHERE o.r + dr BETWEEN 0 AND 499 AND o.c + dc BETWEEN 0 AND 499),
+spread AS (SELECT o.r, o.c, unnest([{'dr': -1, 'dc': -1}, {'dr': -1, 'dc': 0}, {'dr': -1, 'dc': 1}, {'dr': 0, 'dc': -1}, {'dr': 0, 'dc': 0}, {'dr': 0, 'dc': 1}, {'dr': 1, 'dc': -1}, {'dr': 1, 'dc': 0}, {'dr': 1, 'dc': 1}]) AS d FROM occupied o),
+area AS (SELECT DISTINCT r + d.dr AS r, c + d.dc AS c FROM spread
+         WHERE r + d.dr BETWEEN 0 AND 499 AND c + d.dc BETWEEN 0 AND 499),
 counts AS (
   SELECT a.r, a.c,
          coalesce(sum(o.n) FILTER (WHERE o.r = a.r AND o.c = a.c), 0) AS own,
