@@ -24,22 +24,20 @@ def _as_text(df: DataFrame, name: str, float_places: int | None) -> Column:
 
 def key_value_lines(df: DataFrame, key: str | list[str], values: list[str] | None = None,
                     float_places: int | None = 6, null_text: str = "") -> DataFrame:
-    """Format rows as ``key<TAB>v1,v2,...`` in a single ``value`` column."""
+    """Format rows as ``key<TAB>v1,v2,...`` in a ``value`` column, plus the key text ``__key``."""
     keys = [key] if isinstance(key, str) else list(key)
     values = values if values is not None else [c for c in df.columns if c not in keys]
     k = F.concat_ws(",", *[F.coalesce(_as_text(df, c, None), F.lit(null_text)) for c in keys])
     v = F.concat_ws(",", *[F.coalesce(_as_text(df, c, float_places), F.lit(null_text))
                            for c in values])
-    return df.select(F.concat_ws("\t", k, v).alias("value"), *[F.col(c).alias(f"__k{i}")
-                                                            for i, c in enumerate(keys)])
+    return df.select(F.concat_ws("\t", k, v).alias("value"), k.alias("__key"))
 
 
 def sink_key_value(df: DataFrame, path: str, key: str | list[str], values: list[str] | None = None,
                    float_places: int | None = 6, mode: str = "errorifexists") -> None:
-    """Write ``key<TAB>values`` text files, each file ordered by key."""
+    """Write ``key<TAB>values`` text files, each file ordered by the key as text."""
     lines = key_value_lines(df, key, values, float_places)
-    order = [c for c in lines.columns if c.startswith("__k")]
-    lines.sortWithinPartitions(*order).select("value").write.mode(mode).text(path)
+    lines.sortWithinPartitions("__key").select("value").write.mode(mode).text(path)
 
 
 def sink_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

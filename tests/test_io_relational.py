@@ -29,12 +29,12 @@ def test_key_value_sink_format(spark, tmp_path):
     key, values = lines[0].split("\t")
     name, n, total = values.rsplit(",", 2)
     assert n.isdigit() and len(total.split(".")[1]) == 6
-    # each file is ordered by key
+    # each file is ordered by the key as text
     for name in os.listdir(out):
         if name.startswith("part-"):
-            with open(os.path.join(out, name)) as fh:
+            with open(os.path.join(out, name), encoding="utf-8") as fh:
                 keys = [line.split("\t")[0] for line in fh.read().splitlines()]
-            assert keys == sorted(keys, key=lambda k: (k == "", int(k) if k else 0))
+            assert keys == sorted(keys)
 
 
 def test_csv_round_trip_and_fail_if_exists(spark, tmp_path):
