@@ -149,11 +149,11 @@ def utc_year(ts: str) -> Column:
     return F.year(F.date_from_unix_date(days))
 
 
-def ids_by_birth_year(docs: DataFrame) -> DataFrame:
-    """Ids as text per UTC birth year, in id order; null births form their own group."""
+def ids_by_birth_year(docs: DataFrame, col: str = "birth") -> DataFrame:
+    """Ids as text per UTC year of ``col``, in id order; null times form their own group."""
     entry = F.when(F.col("_key").isNotNull(), F.struct(F.col("_key").alias("k"),
                                                        id_text().alias("t")))
-    grouped = (with_id(docs).groupBy(utc_year("birth").alias("year"))
+    grouped = (with_id(docs).groupBy(utc_year(col).alias("year"))
                .agg(F.sort_array(F.collect_list(entry)).alias("_ids")))
     return grouped.select(F.col("year").cast("int"),
                           F.size("_ids").cast("bigint").alias("num_ids"),

@@ -99,8 +99,23 @@ def set_field(docs: DataFrame, field: str, value: Column, first: str | None = No
     return d.withColumn(field, F.when(F.col("_hit"), value)).drop("_hit")
 
 
-def unset_field(docs: DataFrame, field: str) -> DataFrame:
-    """Remove ``field`` from every document."""
+def unset_field(docs: DataFrame, field: str, pred: Column | None = None) -> DataFrame:
+    """Remove ``field`` (a column or a dotted path into a struct).
+
+    Without ``pred`` the field is removed from every document; with one,
+    it becomes null in the matching documents only, since rows of one
+    DataFrame share a schema.
+    """
+    top, _, rest = field.partition(".")
+    if pred is not None:
+        if rest:
+            cleared = F.col(top).withField(rest, F.lit(None))
+        else:
+            cleared = F.lit(None).cast(docs.schema[top].dataType)
+        return docs.withColumn(top, F.when(F.coalesce(pred, F.lit(False)), cleared)
+                               .otherwise(F.col(top)))
+    if rest:
+        return docs.withColumn(top, F.col(top).dropFields(rest))
     return docs.drop(field)
 
 

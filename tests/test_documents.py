@@ -231,3 +231,39 @@ def test_session_and_shared_contribs_are_stored(spark, tmp_path):
     assert stored.count() == P.people_update_session(spark, base).count()
     shared = P.store_shared_contribs(spark, base, str(tmp_path / "shared"))
     assert shared.count() == P.people_shared_contribs(spark, base).count()
+
+
+def test_scan_documents_extended_json(spark, tmp_path):
+    from sparkloom.sources.documents import scan_documents
+    # made-up documents: a numeric id, an object id, a text year, a leading space,
+    # a missing awards array and an empty one
+    lines = [
+        '{"_id": 1, "name": {"first": "Ann", "last": "Lee"}, "birth": {"$date": "1950-01-01T00:00:00Z"},'
+        ' "contribs": ["Orm"], "awards": [{"award": "X", "year": 1970, "by": "G"},'
+        ' {"award": "Y", "year": "2011", "by": "H"}]}',
+        '{"_id": {"$oid": "5f0000000000000000000002"}, "name": {"first": " Bo", "last": "Kay"},'
+        ' "title": "Dr", "death": "2000-01-01T00:00:00Z"}',
+        '{"_id": 3, "name": {"first": "Cy", "last": "Ma"}, "awards": []}',
+    ]
+    (tmp_path / "people.json").write_text("\n".join(lines) + "\n")
+    df = scan_documents(spark, str(tmp_path))
+    assert [f.dataType.simpleString() for f in df.schema.fields] == \
+        [f.dataType.simpleString() for f in SCHEMAS["people"].fields]
+    rows = {r.id_num or r.id_oid: r for r in df.collect()}
+    ann = rows[1]
+    assert ann.birth == datetime(1950, 1, 1) and ann.contribs == ["Orm"]
+    assert [(a.year, a.year_text) for a in ann.awards] == [(1970, None), (None, "2011")]
+    bo = rows["5f0000000000000000000002"]
+    assert bo.id_num is None and bo.name.first == " Bo" and bo.awards is None
+    assert bo.death == datetime(2000, 1, 1)
+    assert rows[3].awards == [] and rows[3].contribs is None
+
+
+def test_unset_nested_and_conditional(spark):
+    d = _docs(spark)
+    no_aka = U.unset_field(d, "name.aka")
+    assert no_aka.schema["name"].dataType.fieldNames() == ["first", "last"]
+    cond = U.unset_field(d, "death", F.col("seq") == 2)
+    assert all(r.death is None for r in cond.collect())
+    kept = U.unset_field(d, "birth", F.col("seq") == 1)
+    assert {r.seq: r.birth is None for r in kept.collect()} == {1: True, 2: False, 3: True, 4: False}
