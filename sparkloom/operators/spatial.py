@@ -118,13 +118,35 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame,
     """
     pts = _valid_points(points)
     if window is not None:
-        x1, y1, x2, y2 = window
-        pts = pts.where(F.col("x").between(x1, x2) & F.col("y").between(y1, y2))
+        pts = points_in_window(pts, window)
     interiors = _clip(_box_interior(boxes), window)
     return _match_boxes(interiors, pts, lattice_limit, coarse_cell) \
         .select("rect_id", "point_id", "x", "y")
 
 
+def points_in_window(points: DataFrame, window: tuple[int, int, int, int]) -> DataFrame:
+    """Points in the closed window ``x1 <= x <= x2, y1 <= y <= y2``."""
+    x1, y1, x2, y2 = window
+    return points.where(F.col("x").between(x1, x2) & F.col("y").between(y1, y2))
+
+
+def boxes_in_window(boxes: DataFrame, window: tuple[int, int, int, int],
+                    mode: str = "overlap") -> DataFrame:
+    """Boxes that meet the window.
+
+    ``mode='overlap'``: the closed box ``[x, x+dx] x [y, y+dy]`` intersects
+    the closed window, so boxes spanning it are kept. ``mode='corner'``:
+    some corner lies in the half-open window ``(x1, x2] x (y1, y2]``.
+    """
+    if mode == "corner":
+        return boxes_in_window_corner(boxes, window)
+    x1, y1, x2, y2 = window
+    x, y = F.col("x").cast("bigint"), F.col("y").cast("bigint")
+    lo_x, hi_x = F.least(x, x + F.col("dx")), F.greatest(x, x + F.col("dx"))
+    lo_y, hi_y = F.least(y, y + F.col("dy")), F.greatest(y, y + F.col("dy"))
+    return boxes.where((lo_x <= x2) & (hi_x >= x1) & (lo_y <= y2) & (hi_y >= y1))
+
+
 def box_hit_counts(points: DataFrame, boxes: DataFrame, lattice_limit: int = LATTICE_LIMIT,
                    coarse_cell: int = COARSE_CELL) -> DataFrame:
     """Number of points strictly inside every box, zero included.

@@ -102,3 +102,14 @@ def test_corner_filter_with_extreme_extents(spark):
                                   "rect_id string, x int, y int, dx int, dy int")
     got = sorted(r.rect_id for r in S.boxes_in_window_corner(boxes, (2000, 2000, 7000, 7000)).collect())
     assert got == ["in"]
+
+
+def test_box_window_modes(spark):
+    boxes = spark.createDataFrame([("span", 1000, 1000, 9000, 9000), ("in", 2500, 2500, 3, 3),
+                                   ("out", 100, 100, 5, 5), ("edge", 1990, 2500, 10, 2)],
+                                  "rect_id string, x int, y int, dx int, dy int")
+    w = (2000, 2000, 7000, 7000)
+    assert sorted(r.rect_id for r in S.boxes_in_window(boxes, w).collect()) == ["edge", "in", "span"]
+    assert sorted(r.rect_id for r in S.boxes_in_window(boxes, w, "corner").collect()) == ["in"]
+    pts = _pts(spark, [(2000, 7000), (1999, 3000), (7000, 7001)])
+    assert [r.point_id for r in S.points_in_window(pts, w).collect()] == [1]
