@@ -77,22 +77,28 @@ def _lattice(boxes: DataFrame) -> DataFrame:
 
 
 def _probe_join(exploded: DataFrame, other: DataFrame, keys: list[str],
-                broadcast_rows: int) -> DataFrame:
-    """Join an exploded side to ``other``: broadcast ``other`` when proven small,
-    else a shuffled sort-merge join (never a broadcast of the exploded side)."""
-    if is_bounded(other, broadcast_rows):
+                broadcast_other: bool) -> DataFrame:
+    """Join an exploded side to ``other``: broadcast ``other`` when it is proven
+    small, else a shuffled sort-merge join (never a broadcast of the exploded side)."""
+    if broadcast_other:
         return exploded.join(F.broadcast(other), keys)
     return shuffled(exploded).join(other, keys)
 
 
+def _small(points: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """Whether the point side is proven small; anything derived from it
+    (such as folded coordinates) has at most as many rows."""
+    return is_bounded(points, broadcast_rows)
+
+
 def _match_boxes(interiors: DataFrame, targets: DataFrame, lattice_limit: int,
-                 coarse_cell: int, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                 coarse_cell: int, broadcast_targets: bool) -> DataFrame:
     """Join box interiors with targets keyed by (x, y); returns rect_id plus target columns."""
     small = interiors.where(_area() <= lattice_limit)
     large = interiors.where(_area() > lattice_limit)
     keyed = targets.withColumn("px", F.col("x").cast("bigint")) \
         .withColumn("py", F.col("y").cast("bigint"))
-    exact = _probe_join(_lattice(small), keyed, ["px", "py"], broadcast_rows).drop("px", "py")
+    exact = _probe_join(_lattice(small), keyed, ["px", "py"], broadcast_targets).drop("px", "py")
     cells = (large
              .withColumn("cx", F.explode(F.sequence(tile(F.col("x_lo"), coarse_cell),
                                                     tile(F.col("x_hi"), coarse_cell))))
@@ -100,7 +106,7 @@ def _match_boxes(interiors: DataFrame, targets: DataFrame, lattice_limit: int,
                                                     tile(F.col("y_hi"), coarse_cell)))))
     by_cell = keyed.withColumn("cx", tile(F.col("x"), coarse_cell)) \
         .withColumn("cy", tile(F.col("y"), coarse_cell))
-    coarse = (shuffled(cells).join(by_cell, ["cx", "cy"])
+    coarse = (_probe_join(cells, by_cell, ["cx", "cy"], broadcast_targets)
               .where(F.col("px").between(F.col("x_lo"), F.col("x_hi"))
                      & F.col("py").between(F.col("y_lo"), F.col("y_hi")))
               .drop("cx", "cy", "px", "py", "x_lo", "x_hi", "y_lo", "y_hi"))
@@ -120,7 +126,7 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame,
     if window is not None:
         pts = points_in_window(pts, window)
     interiors = _clip(_box_interior(boxes), window)
-    return _match_boxes(interiors, pts, lattice_limit, coarse_cell) \
+    return _match_boxes(interiors, pts, lattice_limit, coarse_cell, _small(pts)) \
         .select("rect_id", "point_id", "x", "y")
 
 
@@ -155,7 +161,8 @@ def box_hit_counts(points: DataFrame, boxes: DataFrame, lattice_limit: int = LAT
     dense spots cost one row each.
     """
     weights = _weights(points)
-    hits = (_match_boxes(_box_interior(boxes), weights, lattice_limit, coarse_cell)
+    hits = (_match_boxes(_box_interior(boxes), weights, lattice_limit, coarse_cell,
+                         _small(_valid_points(points)))
             .groupBy("rect_id").agg(F.sum("weight").alias("num_points")))
     return (boxes.select("rect_id").join(hits, "rect_id", "left")
             .select("rect_id", F.coalesce("num_points", F.lit(0)).cast("bigint").alias("num_points")))
@@ -180,7 +187,7 @@ def _radius_tile(r: float) -> int:
 
 
 def _neighbour_candidates(left: DataFrame, right: DataFrame, r: float,
-                          broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                          broadcast_right: bool) -> DataFrame:
     """Pairs (left, right) whose tiles of side ceil(r) touch; left columns prefixed ``a_``."""
     side = _radius_tile(r)
     probe = (left.withColumn("tx", tile(F.col("a_x"), side))
@@ -190,7 +197,7 @@ def _neighbour_candidates(left: DataFrame, right: DataFrame, r: float,
              .withColumn("ty", F.col("ty") + F.col("o.dc"))
              .drop("o"))
     build = right.withColumn("tx", tile(F.col("x"), side)).withColumn("ty", tile(F.col("y"), side))
-    return _probe_join(probe, build, ["tx", "ty"], broadcast_rows).drop("tx", "ty")
+    return _probe_join(probe, build, ["tx", "ty"], broadcast_right).drop("tx", "ty")
 
 
 def _closer_than(r: float) -> Column:
@@ -204,7 +211,7 @@ def within_radius_pairs(points: DataFrame, r: float = 5) -> DataFrame:
     pts = _valid_points(points)
     left = pts.select(F.col("point_id").alias("a_id"), F.col("x").alias("a_x"),
                       F.col("y").alias("a_y"))
-    return (_neighbour_candidates(left, pts, r).where(_closer_than(r))
+    return (_neighbour_candidates(left, pts, r, _small(pts)).where(_closer_than(r))
             .select(F.col("a_id").alias("point_id"), F.col("point_id").alias("other_id")))
 
 
@@ -222,7 +229,8 @@ def neighbour_counts(points: DataFrame, r: float, probes: DataFrame | None = Non
     weights = _weights(points)
     probes = weights if probes is None else probes
     left = probes.select(F.col("x").alias("a_x"), F.col("y").alias("a_y"))
-    return (_neighbour_candidates(left, weights, r).where(_closer_than(r))
+    return (_neighbour_candidates(left, weights, r, _small(_valid_points(points)))
+            .where(_closer_than(r))
             .groupBy("a_x", "a_y").agg(F.sum("weight").alias("neighbours"))
             .select(F.col("a_x").alias("x"), F.col("a_y").alias("y"), "neighbours"))
 
