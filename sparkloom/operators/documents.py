@@ -149,6 +149,17 @@ def utc_year(ts: str) -> Column:
     return F.year(F.date_from_unix_date(days))
 
 
+def award_year_counts(docs: DataFrame) -> DataFrame:
+    """Award elements per year: ``numeric`` counts numeric years, ``text`` counts
+    years given as text (read as an integer where possible); text that is no
+    year forms the null group."""
+    e = docs.select(F.explode("awards").alias("a")).select("a.year", "a.year_text")
+    year = F.coalesce(F.col("year"), F.col("year_text").try_cast("int"))
+    return (e.groupBy(year.alias("year"))
+            .agg(F.count("year").alias("numeric"),
+                 F.count_if(F.col("year").isNull() & F.col("year_text").isNotNull()).alias("text")))
+
+
 def ids_by_birth_year(docs: DataFrame, col: str = "birth") -> DataFrame:
     """Ids as text per UTC year of ``col``, in id order; null times form their own group."""
     entry = F.when(F.col("_key").isNotNull(), F.struct(F.col("_key").alias("k"),

@@ -78,6 +78,11 @@ WHERE len(list_filter(awards, lambda a: a.by = '{GIVER}')) > 0 ORDER BY seq LIMI
 AWARD_COUNTS_SQL = """SELECT a.award AS award, count(*) AS n
 FROM (SELECT unnest(awards) AS a FROM people) GROUP BY 1"""
 
+AWARD_YEAR_COUNTS_SQL = """
+SELECT coalesce(a.year, TRY_CAST(a.year_text AS INTEGER)) AS year, count(a.year) AS numeric,
+       count(*) FILTER (WHERE a.year IS NULL AND a.year_text IS NOT NULL) AS text
+FROM (SELECT unnest(awards) AS a FROM people) GROUP BY 1"""
+
 PEOPLE_IDS_BY_BIRTH_YEAR_SQL = f"""
 SELECT CAST(year(birth) AS INTEGER) AS year,
        count(*) FILTER (WHERE {_HAS_ID}) AS num_ids,
@@ -247,6 +252,11 @@ def store_award_counts(spark: SparkSession, base_dir: str, out_dir: str) -> Data
     return spark.read.parquet(out_dir)
 
 
+def award_year_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Award elements per year, numeric and text years counted apart."""
+    return D.award_year_counts(_people(spark, base_dir))
+
+
 def people_ids_by_birth_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Document ids, in id order, per UTC birth year."""
     return D.ids_by_birth_year(_people(spark, base_dir))

@@ -13,7 +13,7 @@ CASES = [(n, getattr(P, n), getattr(P, n.upper() + "_SQL")) for n in [
     "people_load", "people_load_rejected", "people_insert", "people_award_since", "people_award_same_element",
     "people_few_awards_or_contrib", "people_find_by_name", "award_givers_distinct",
     "people_min_awards_in_year", "people_top_by_id", "people_id_extremes",
-    "people_first_award_by", "award_counts", "people_ids_by_birth_year", "people_field_exists",
+    "people_first_award_by", "award_counts", "award_year_counts", "people_ids_by_birth_year", "people_field_exists",
     "people_add_contrib", "people_set_comments", "people_shared_contribs", "people_unset_death",
     "people_pull_award_year", "people_set_first_award_year", "people_merge_contribs"]]
 
