@@ -44,13 +44,16 @@ def gen_transactions(spark: SparkSession, seed: int, n: int = 5_000_000, custome
 
 
 def gen_points(spark: SparkSession, seed: int, n: int, extent: int = 10_000,
-               partitions: int | None = None) -> DataFrame:
-    """Points 1..n with independent uniform integer coordinates in 1..extent."""
+               partitions: int | None = None, with_id: bool = True) -> DataFrame:
+    """Points 1..n with independent uniform integer coordinates in 1..extent.
+
+    ``with_id=False`` leaves out ``point_id`` (the plain x, y layout).
+    """
     i = F.col("id")
-    return _ids(spark, n, partitions).select(
-        i.alias("point_id"),
-        uniform_int(seed, "x", i, 1, extent).cast("int").alias("x"),
-        uniform_int(seed, "y", i, 1, extent).cast("int").alias("y"))
+    coords = [uniform_int(seed, "x", i, 1, extent).cast("int").alias("x"),
+              uniform_int(seed, "y", i, 1, extent).cast("int").alias("y")]
+    ids = [i.alias("point_id")] if with_id else []
+    return _ids(spark, n, partitions).select(*ids, *coords)
 
 
 def gen_rectangles(spark: SparkSession, seed: int, n: int = 5_000_000, max_dx: int = 20,

@@ -64,3 +64,9 @@ def test_generator_ranges_and_seeds(spark):
 def test_quarantine_matches_sql(spark, scale, name, job, sql):
     base = data_dir(scale)
     assert_matches_sql(job(spark, base), sql, base)
+
+
+def test_points_without_ids(spark):
+    plain = G.gen_points(spark, 3, 100, with_id=False)
+    assert plain.columns == ["x", "y"]
+    assert spark_rows(plain) == spark_rows(G.gen_points(spark, 3, 100).select("x", "y"))
