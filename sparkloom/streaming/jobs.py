@@ -139,3 +139,13 @@ def ingested_purchases(spark: SparkSession, target_dir: str) -> DataFrame:
     """The purchases table built by ``start_purchases_ingest``."""
     cols = [f.name for f in SCHEMAS["purchases"].fields]
     return appended_rows(spark, target_dir).select(*cols)
+
+
+def compact(spark: SparkSession, out_dir: str, keys: list[str], target_dir: str) -> DataFrame:
+    """Write the current table of an update-mode output to ``target_dir`` as one table.
+
+    Reading an update-mode output merges every batch folder; compacting
+    now and then keeps readers fast. The batch folders are left in place.
+    """
+    latest_rows(spark, out_dir, keys).write.mode("errorifexists").parquet(target_dir)
+    return spark.read.parquet(target_dir)

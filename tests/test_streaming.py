@@ -56,3 +56,13 @@ def test_json_extremes_stream(spark, tmp_path):
         J.run_to_end(J.start_json_group_extremes(spark, str(src), str(out), str(ck)))
     got = {r.flag: (r.max_ele, r.min_ele) for r in J.json_group_extremes_table(spark, str(out)).collect()}
     assert got == {"ok": (9, 5), "OK": (-3, -3), None: (2, 2)}
+
+
+def test_compact_keeps_the_current_rows(spark, tmp_path):
+    src, out, ck = tmp_path / "src", tmp_path / "out", tmp_path / "ck"
+    for batch in BATCHES:
+        _arrive(spark, src, batch)
+        J.run_to_end(J.start_customer_totals(spark, str(src), str(out), str(ck)))
+    current = sorted(tuple(r) for r in J.customer_totals_table(spark, str(out)).collect())
+    compacted = J.compact(spark, str(out), ["cust_id"], str(tmp_path / "compact"))
+    assert sorted(tuple(r) for r in compacted.select("cust_id", "num_trans", "total_sum").collect()) == current
