@@ -26,6 +26,7 @@ from sparkloom.sources.tables import SCHEMAS
 
 BATCH = "batch_id"
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+CHANGELOG_CHECKPOINTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -34,8 +35,14 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     The de-duplication state holds every ``trans_id`` seen, which outgrows
     memory on large inputs. This is a session setting and must stay the
     same for every restart of a given checkpoint.
+
+    Changelog checkpointing makes each micro-batch commit upload only the
+    keys that batch changed; full snapshots are written in the background
+    by the maintenance task. Without it every commit copies the whole
+    store, which grows with every ``trans_id`` ever seen.
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
+    spark.conf.set(CHANGELOG_CHECKPOINTING, "true")
 
 
 def file_stream(spark: SparkSession, source_dir: str, table: str,

@@ -66,3 +66,39 @@ def test_compact_keeps_the_current_rows(spark, tmp_path):
     current = sorted(tuple(r) for r in J.customer_totals_table(spark, str(out)).collect())
     compacted = J.compact(spark, str(out), ["cust_id"], str(tmp_path / "compact"))
     assert sorted(tuple(r) for r in compacted.select("cust_id", "num_trans", "total_sum").collect()) == current
+
+
+def _forget_last_commit(checkpoint):
+    """Make the last micro-batch look unfinished, as when a run dies after
+    writing a batch's output but before recording the batch as done."""
+    commits = sorted((checkpoint / "commits").glob("[0-9]*"), key=lambda p: int(p.name))
+    last = commits[-1]
+    last.unlink()
+    checksum = last.with_name(f".{last.name}.crc")
+    if checksum.exists():
+        checksum.unlink()
+    return int(last.name)
+
+
+def test_replayed_batch_writes_no_duplicates(spark, tmp_path):
+    src, out, ck = tmp_path / "src", tmp_path / "out", tmp_path / "ck"
+    for batch in BATCHES:
+        _arrive(spark, src, batch)
+    J.run_to_end(J.start_purchases_ingest(spark, str(src), str(out), str(ck), files_per_batch=1))
+    replayed = _forget_last_commit(ck)
+    J.run_to_end(J.start_purchases_ingest(spark, str(src), str(out), str(ck), files_per_batch=1))
+    assert (ck / "commits" / str(replayed)).exists()
+    rows = J.ingested_purchases(spark, str(out)).collect()
+    assert sorted(r.trans_id for r in rows) == [1, 2, 3, 4, 5]
+
+
+def test_replayed_batch_keeps_totals(spark, tmp_path):
+    src, out, ck = tmp_path / "src", tmp_path / "out", tmp_path / "ck"
+    for batch in BATCHES:
+        _arrive(spark, src, batch)
+    J.run_to_end(J.start_customer_totals(spark, str(src), str(out), str(ck), files_per_batch=1))
+    replayed = _forget_last_commit(ck)
+    J.run_to_end(J.start_customer_totals(spark, str(src), str(out), str(ck), files_per_batch=1))
+    assert (ck / "commits" / str(replayed)).exists()
+    got = {r.cust_id: (r.num_trans, r.total_sum) for r in J.customer_totals_table(spark, str(out)).collect()}
+    assert got == {1: (3, Decimal("30.00")), 2: (1, Decimal("5.00"))}
