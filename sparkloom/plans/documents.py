@@ -313,23 +313,27 @@ def people_merge_contribs(spark: SparkSession, base_dir: str) -> DataFrame:
 def update_session(docs: DataFrame, new: DataFrame) -> DataFrame:
     """Load, insert, then apply each update in order, each seeing the previous result.
 
-    The collection is checkpointed after the insert and after every
-    update, as a stored collection would be, so each step starts from a
-    materialised state and lineage stays short.
+    Steps that first look up a target document (the first person with a
+    name, a source of contributions) read the collection twice, once for
+    the lookup and once for the update, so the collection is checkpointed
+    before each of them and at the end: every step starts from a
+    materialised state and lineage stays short. Row-wise steps (unset a
+    field, pull array elements) read it once and are fused into the
+    next step's plan instead of writing the whole collection again.
     """
     accepted, _ = U.validate_ids(docs)
-    coll = cut_lineage(U.insert(accepted, new))
-    steps = [
-        lambda d: U.add_to_set(d, NEW_CONTRIB),
-        lambda d: U.set_field(d, "comments", F.array(*[F.lit(c) for c in COMMENTS])),
-        lambda d: U.unset_field(d, "death"),
-        lambda d: U.pull_awards(d, PULL_YEAR),
-        lambda d: U.set_first_award_year(d, GIVER, FIXED_YEAR),
-        lambda d: U.merge_contribs(d),
+    coll = U.insert(accepted, new)
+    steps = [  # (update, whether it reads the collection twice)
+        (lambda d: U.add_to_set(d, NEW_CONTRIB), True),
+        (lambda d: U.set_field(d, "comments", F.array(*[F.lit(c) for c in COMMENTS])), True),
+        (lambda d: U.unset_field(d, "death"), False),
+        (lambda d: U.pull_awards(d, PULL_YEAR), False),
+        (lambda d: U.set_first_award_year(d, GIVER, FIXED_YEAR), True),
+        (lambda d: U.merge_contribs(d), True),
     ]
-    for step in steps:
-        coll = cut_lineage(step(coll))
-    return coll
+    for step, reads_twice in steps:
+        coll = step(cut_lineage(coll) if reads_twice else coll)
+    return cut_lineage(coll)
 
 
 def people_update_session(spark: SparkSession, base_dir: str) -> DataFrame:
