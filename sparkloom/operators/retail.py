@@ -14,6 +14,8 @@ the join that follows sees one row per customer and never a hot key.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -118,15 +120,30 @@ def country_stats(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
                  F.max("max_total").cast(MONEY).alias("max_total")))
 
 
+def sketch_size(rsd: float) -> int:
+    """The HLL sketch size (log2 of its buckets) whose standard error is at most ``rsd``.
+
+    An HLL sketch with 2^k buckets has a relative standard error of about
+    1.04 / sqrt(2^k); sizes are limited to 4..21.
+    """
+    return min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+
+
 def country_stats_approx(shoppers: DataFrame, purchases: DataFrame, rsd: float = 0.01,
                          broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Country report whose distinct-customer count is a HyperLogLog++ estimate.
-
-    When the shoppers lookup is proven small it is broadcast: purchases
-    are joined map-side and folded into one fixed-size sketch per country
-    and task, so the only shuffle carries those sketches. A larger lookup
-    falls back to folding purchases per customer before a shuffled join.
-    ``rsd`` is the target relative standard deviation.
+    """Country report whose distinct-customer count is a HyperLogLog estimate.
+
+    Each task folds its rows into one compact HLL sketch per country
+    (``hll_sketch_agg``), and only those sketches are shuffled and merged,
+    so the shuffle does not grow with the number of customers. A sketch
+    counts exactly while it has seen few values and switches to the
+    estimate beyond that; ``rsd`` is the target relative standard error
+    (0.01 keeps a 5% error about six standard errors away).
+
+    When the shoppers lookup is proven small it is broadcast and purchases
+    are joined map-side; a larger lookup falls back to folding purchases
+    per customer before a shuffled join. Repeated deliveries need no
+    removal: copies change neither the distinct customers nor the extremes.
     """
     dim = shoppers.select("cust_id", "country_code")
     buys = purchases.where(F.col("cust_id").isNotNull()).select("cust_id", "total")
@@ -139,7 +156,8 @@ def country_stats_approx(shoppers: DataFrame, purchases: DataFrame, rsd: float =
                   .select("cust_id", "country_code",
                           F.explode(F.array("lo", "hi")).alias("total")))
     return (joined.groupBy("country_code")
-            .agg(F.approx_count_distinct("cust_id", rsd).cast("bigint").alias("num_customers_est"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("cust_id", sketch_size(rsd)))
+                 .cast("bigint").alias("num_customers_est"),
                  F.min("total").cast(MONEY).alias("min_total"),
                  F.max("total").cast(MONEY).alias("max_total")))
 

@@ -103,3 +103,23 @@ def test_country_stats_approx_both_paths(spark):
     b = sorted(R.country_stats_approx(shoppers, purchases, broadcast_rows=1).collect(),
                key=lambda r: str(r[0]))
     assert [(r[0], r[2], r[3]) for r in a] == [(r[0], r[2], r[3]) for r in b]
+
+
+def test_country_stats_approx_estimates_large_counts(spark):
+    from pyspark.sql import functions as F
+    # 300,000 customers over three countries, each buying twice: past the sketch's exact mode
+    shoppers = spark.range(300_000).select(F.col("id").alias("cust_id"),
+                                           (F.col("id") % 3).cast("int").alias("country_code"))
+    purchases = (spark.range(600_000)
+                 .select((F.col("id") % 300_000).alias("cust_id"),
+                         (F.col("id") % 997).cast("decimal(12,2)").alias("total")))
+    got = {r.country_code: r.num_customers_est
+           for r in R.country_stats_approx(shoppers, purchases).collect()}
+    assert set(got) == {0, 1, 2}
+    assert all(abs(n - 100_000) <= 5_000 for n in got.values())
+
+
+def test_sketch_size_meets_the_error_target():
+    assert R.sketch_size(0.01) == 14
+    for rsd in (0.005, 0.01, 0.02, 0.05):
+        assert 1.04 / (2 ** R.sketch_size(rsd)) ** 0.5 <= rsd
