@@ -27,6 +27,7 @@ from sparkloom.sources.tables import SCHEMAS
 BATCH = "batch_id"
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 CHANGELOG_CHECKPOINTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -61,12 +62,32 @@ def _batch_writer(out_dir: str):
 
 
 def _start(df: DataFrame, out_dir: str, checkpoint_dir: str, mode: str,
-           available_now: bool) -> StreamingQuery:
-    use_rocksdb_state(df.sparkSession)
+           available_now: bool, state_partitions: int | None = None) -> StreamingQuery:
+    """Start ``df`` writing each micro-batch to its own folder under ``out_dir``.
+
+    ``state_partitions`` sets how many partitions the operator state is
+    spread over. Spark fixes that number in the checkpoint when the query
+    first starts, and every later restart keeps it, so a stream that will
+    hold state for a large input should be started with enough partitions
+    for each state store to stay a manageable size (``scale_conf`` gives a
+    width sized from the input). Left unset, the session's shuffle width
+    is used.
+    """
+    spark = df.sparkSession
+    use_rocksdb_state(spark)
     writer = (df.writeStream.outputMode(mode).foreachBatch(_batch_writer(out_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    if not state_partitions:
+        return writer.start()
+    # the stream runs on a copy of the session taken at start, so the
+    # session's own shuffle width is restored right after
+    width = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, width)
 
 
 def latest_rows(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
@@ -87,7 +108,8 @@ def appended_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_purchases_ingest(spark: SparkSession, source_dir: str, target_dir: str,
                            checkpoint_dir: str, files_per_batch: int | None = None,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True,
+                           state_partitions: int | None = None) -> StreamingQuery:
     """Append arriving purchases to ``target_dir`` once per ``trans_id``.
 
     The seen ``trans_id`` values live in the stream's state store, so a
@@ -95,12 +117,13 @@ def start_purchases_ingest(spark: SparkSession, source_dir: str, target_dir: str
     """
     stream = file_stream(spark, source_dir, "purchases", files_per_batch)
     return _start(stream.dropDuplicates(["trans_id"]), target_dir, checkpoint_dir,
-                  "append", available_now)
+                  "append", available_now, state_partitions)
 
 
 def start_customer_totals(spark: SparkSession, source_dir: str, out_dir: str,
                           checkpoint_dir: str, files_per_batch: int | None = None,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True,
+                          state_partitions: int | None = None) -> StreamingQuery:
     """Running count and total per customer, each ``trans_id`` counted once."""
     stream = file_stream(spark, source_dir, "purchases", files_per_batch)
     totals = (stream.where(F.col("cust_id").isNotNull())
@@ -108,12 +131,13 @@ def start_customer_totals(spark: SparkSession, source_dir: str, out_dir: str,
               .groupBy("cust_id")
               .agg(F.count(F.lit(1)).alias("num_trans"),
                    F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(22,2)").alias("total_sum")))
-    return _start(totals, out_dir, checkpoint_dir, "update", available_now)
+    return _start(totals, out_dir, checkpoint_dir, "update", available_now, state_partitions)
 
 
 def start_json_group_extremes(spark: SparkSession, source_dir: str, out_dir: str,
                               checkpoint_dir: str, files_per_batch: int | None = None,
-                              available_now: bool = True) -> StreamingQuery:
+                              available_now: bool = True,
+                              state_partitions: int | None = None) -> StreamingQuery:
     """Per-flag elevation extremes over arriving reading files.
 
     Extremes are unchanged by repeated records, so no de-duplication state
@@ -122,7 +146,7 @@ def start_json_group_extremes(spark: SparkSession, source_dir: str, out_dir: str
     stream = file_stream(spark, source_dir, "reading_docs", files_per_batch)
     parsed, _ = parse_readings(stream)
     return _start(group_extremes(parsed, "flag", "ele"), out_dir, checkpoint_dir,
-                  "update", available_now)
+                  "update", available_now, state_partitions)
 
 
 def run_to_end(query: StreamingQuery) -> None:

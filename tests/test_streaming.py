@@ -102,3 +102,17 @@ def test_replayed_batch_keeps_totals(spark, tmp_path):
     assert (ck / "commits" / str(replayed)).exists()
     got = {r.cust_id: (r.num_trans, r.total_sum) for r in J.customer_totals_table(spark, str(out)).collect()}
     assert got == {1: (3, Decimal("30.00")), 2: (1, Decimal("5.00"))}
+
+
+def test_state_partitions_fixed_at_first_start(spark, tmp_path):
+    src, out, ck = tmp_path / "src", tmp_path / "out", tmp_path / "ck"
+    width = spark.conf.get("spark.sql.shuffle.partitions")
+    _arrive(spark, src, BATCHES[0])
+    J.run_to_end(J.start_purchases_ingest(spark, str(src), str(out), str(ck), state_partitions=3))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == width
+    assert sorted(p.name for p in (ck / "state" / "0").iterdir() if p.name.isdigit()) == ["0", "1", "2"]
+    # a restart with another width keeps the partitions the checkpoint was made with
+    _arrive(spark, src, BATCHES[1])
+    J.run_to_end(J.start_purchases_ingest(spark, str(src), str(out), str(ck), state_partitions=5))
+    assert sorted(p.name for p in (ck / "state" / "0").iterdir() if p.name.isdigit()) == ["0", "1", "2"]
+    assert sorted(r.trans_id for r in J.ingested_purchases(spark, str(out)).collect()) == [1, 2, 3]
