@@ -12,15 +12,23 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast only after checking that ``df`` has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned
+    The check stops after ``max_rows + 1`` rows. A larger side is returned
     unhinted so the planner (and adaptive execution) picks a shuffled join.
     """
     return F.broadcast(df) if is_bounded(df, max_rows) else df
 
 
 def is_bounded(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    A limit with an offset is answered by a collect that reads a few
+    partitions at a time and stops once ``max_rows + 1`` rows are found,
+    so a large input is not scanned whole and no task receives every
+    partition's rows (as ``limit(...).count()`` would); at most one row,
+    of no columns read from the data, comes back.
+    """
+    probe = df.select(F.lit(0).alias("_row")).limit(max_rows + 1).offset(max_rows)
+    return not probe.collect()
 
 
 def shuffled(df: DataFrame) -> DataFrame:
