@@ -3,11 +3,45 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sparkloom.llm.decontamination import benchmark_matches
+from sparkloom.llm.language import fit_language_filter, identify_languages
+from sparkloom.llm.learning import held_out
 from sparkloom.llm.near_duplicates import near_duplicate_groups
+from sparkloom.llm.quality import judge_quality
+from sparkloom.llm.toxicity import fit_toxicity, score_toxicity
 from sparkloom.sources.tables import read_table
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate group of every document, and which one of each group to keep."""
     return near_duplicate_groups(read_table(spark, base_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from those not held out."""
+    docs = read_table(spark, base_dir, "documents")
+    model = fit_language_filter(docs.where(~held_out()))
+    return identify_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of those not held out."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, base_dir, "labels").where(~held_out()).select("doc_id", "toxic")
+    model = fit_toxicity(docs.join(labels, "doc_id"))
+    score = F.col("toxicity")
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out().alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality measures and verdict for every document."""
+    return judge_quality(read_table(spark, base_dir, "documents"))
+
+
+def document_benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every benchmark item that a document contains, exactly or with a few edits."""
+    return benchmark_matches(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))

@@ -28,13 +28,8 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def shingle_set(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
-    """Sorted distinct hashes of the ``size``-word shingles of one text.
-
-    A text with fewer words has its whole word sequence as its only
-    shingle; a text without words, or a null, has none.
-    """
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
+def window_hashes(words: list[bytes], size: int) -> np.ndarray:
+    """Hash of every run of ``size`` words, in order; of the whole sequence if it is shorter."""
     if not words:
         return np.empty(0, dtype=np.uint64)
     lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 1
@@ -47,7 +42,16 @@ def shingle_set(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
     np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, len(data)), out=sums[1:])
     span = min(size, len(words))
     first, last = starts[: len(words) - span + 1], ends[span - 1:]
-    return np.unique(mix((sums[last] - sums[first]) * _powers(_INVERSE, len(data))[first]))
+    return mix((sums[last] - sums[first]) * _powers(_INVERSE, len(data))[first])
+
+
+def shingle_set(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
+    """Sorted distinct hashes of the ``size``-word shingles of one text.
+
+    A text with fewer words has its whole word sequence as its only
+    shingle; a text without words, or a null, has none.
+    """
+    return np.unique(window_hashes((text or "").encode("utf-8", "surrogatepass").lower().split(), size))
 
 
 class MinHasher:
