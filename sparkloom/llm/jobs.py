@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 from sparkloom.llm.decontamination import benchmark_matches
 from sparkloom.llm.language import fit_language_filter, identify_languages
 from sparkloom.llm.learning import held_out
+from sparkloom.llm.mixing import mix_plan
 from sparkloom.llm.near_duplicates import near_duplicate_groups
 from sparkloom.llm.quality import judge_quality
+from sparkloom.llm.sharding import shard_records
 from sparkloom.llm.toxicity import fit_toxicity, score_toxicity
+from sparkloom.llm.url_rules import UNWANTED_WORDS, judge_urls, site_rules, word_rules
 from sparkloom.sources.tables import read_table
 
+# Sites that the collection takes or leaves; the longest one that fits a page decides.
+SITE_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
+              ("block", "net/es/"), ("block", "net/fr/")]
+SHARDS = 24
+
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate group of every document, and which one of each group to keep."""
@@ -45,3 +53,22 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every benchmark item that a document contains, exactly or with a few edits."""
     return benchmark_matches(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Host, path and verdict of every page's url."""
+    rules = site_rules(spark, SITE_RULES).union(word_rules(spark, UNWANTED_WORDS))
+    return judge_urls(read_table(spark, base_dir, "pages"), rules)
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shard of every document, and its place there; shards have near-equal bytes."""
+    return shard_records(read_table(spark, base_dir, "documents"), SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that the mix of all sources takes of every document."""
+    return mix_plan(read_table(spark, base_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken")
