@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkloom.llm.decontamination import benchmark_matches
+from sparkloom.llm.html_text import extract_main_text, fit_node_model
 from sparkloom.llm.language import fit_language_filter, identify_languages
 from sparkloom.llm.learning import held_out
 from sparkloom.llm.mixing import mix_plan
@@ -13,6 +16,7 @@ from sparkloom.llm.near_duplicates import near_duplicate_groups
 from sparkloom.llm.quality import judge_quality
 from sparkloom.llm.sharding import shard_records
 from sparkloom.llm.toxicity import fit_toxicity, score_toxicity
+from sparkloom.llm.training_order import in_training_order, read_ranks, token_sequences
 from sparkloom.llm.url_rules import UNWANTED_WORDS, judge_urls, site_rules, word_rules
 from sparkloom.sources.tables import read_table
 
@@ -20,6 +24,7 @@ from sparkloom.sources.tables import read_table
 SITE_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
               ("block", "net/es/"), ("block", "net/fr/")]
 SHARDS = 24
+ORDER_KEY = 2024
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,3 +77,20 @@ def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that the mix of all sources takes of every document."""
     return mix_plan(read_table(spark, base_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken")
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = read_table(spark, base_dir, "pages")
+    return extract_main_text(pages, fit_node_model(pages)).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def document_training_order(spark: SparkSession, base_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Token sequences of all documents in training order.
+
+    ``tokenizer`` is a file of token ranks; by default the byte-level one in
+    the folder that the environment variable TOKENIZER_DIR names.
+    """
+    ranks = read_ranks(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return in_training_order(token_sequences(read_table(spark, base_dir, "documents"), ranks), ORDER_KEY)
