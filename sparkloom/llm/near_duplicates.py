@@ -46,6 +46,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     take part by their text; a group of such rows only has a null component
     and keeps them all. Rows that share a doc_id keep their own texts' groups.
     """
+    return _grouped(docs).drop("text_hash")
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that their groups keep; of rows with equal doc_id and text only one."""
+    kept = _grouped(docs).where("kept").select("text_hash", F.col("doc_id").alias("_id")).distinct()
+    hashed = docs.withColumn("_hash", F.xxhash64("text"))
+    return (hashed.join(kept, (F.col("_hash") == F.col("text_hash")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+            .dropDuplicates(["_hash", "doc_id"]).drop("_hash"))
+
+
+def _grouped(docs: DataFrame) -> DataFrame:
+    """The result of ``near_duplicate_groups`` with each row's text_hash."""
     signed = cut_lineage(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
                          .mapInPandas(_sign, "doc_id long, text_hash long, n_shingles long, node binary,"
                                              " bands array<long>, n_samples int, sketch binary"))
@@ -72,8 +85,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
              .select("node", "least_id", F.coalesce("top", "component").alias("top")))
     least = found.groupBy("top").agg(F.min("least_id").alias("component_id"))
     ids = found.join(least, "top").select("node", "component_id")
-    alone = signed.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return (signed.where("n_shingles > 0").join(ids, "node").select("doc_id", "n_shingles", "component_id")
+    columns = ["doc_id", "text_hash", "n_shingles", "component_id"]
+    alone = signed.where("n_shingles = 0").withColumn("component_id", F.col("doc_id")).select(columns)
+    return (signed.where("n_shingles > 0").join(ids, "node").select(columns)
             .union(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
