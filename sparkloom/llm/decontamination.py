@@ -9,7 +9,7 @@ edit distance. Texts are compared as lower-case words with single spaces.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import pandas as pd
@@ -108,25 +108,30 @@ def benchmark_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
     are not looked for. Repeated rows give repeated matches.
     """
     schema = "doc_id long, item_id long, edits int, end int"
-    found = docs.sparkSession.createDataFrame([], schema)
-    for block in _blocks(items):
-        def search(frames: Iterator[pd.DataFrame], block=block) -> Iterator[pd.DataFrame]:
+
+    def searcher(block: list) -> Callable:
+        def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             index = ItemIndex(block)
             for frame in frames:
                 rows = [(doc_id, *match) for doc_id, text in zip(frame.doc_id, frame.text) for match in index.find(text)]
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "edits", "end"])
+        return search
 
-        found = found.union(docs.select("doc_id", "text").mapInPandas(search, schema))
+    found = docs.sparkSession.createDataFrame([], schema)
+    for block in _blocks(items):
+        found = found.union(docs.select("doc_id", "text").mapInPandas(searcher(block), schema))
     return found
 
 
 def without_benchmark_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text contains none of the items."""
-    for block in _blocks(items):
-        def clean(batches: Iterator[pd.Series], block=block) -> Iterator[pd.Series]:
+    def checker(block: list) -> Callable:
+        def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             index = ItemIndex(block)
             for batch in batches:
                 yield pd.Series([next(index.find(text), None) is None for text in batch], dtype=bool)
+        return clean
 
-        docs = docs.where(F.pandas_udf(clean, "boolean")("text"))
+    for block in _blocks(items):
+        docs = docs.where(F.pandas_udf(checker(block), "boolean")("text"))
     return docs
