@@ -10,7 +10,9 @@ copied a million times costs one row.
    shares most buckets with others. This joins a large group of near copies by
    a number of comparisons that is linear in its size.
 3. Classes of a bucket that are still in different groups are compared by odd
-   sketch, a 256-byte parity bitmap, in blocks of bounded size.
+   sketch, a 256-byte parity bitmap, in blocks of bounded size. First only the
+   closest two classes of each two groups are tried, which joins nearly all
+   groups that belong together; then whatever two classes may still be linked.
 4. Every link is confirmed on the two full shingle sets.
 
 No group, bucket or number of partners is capped.
@@ -25,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkloom.llm.shingles import (MinHasher, may_be_similar, min_samples, mix, odd_sketch,
+from sparkloom.llm.shingles import (MinHasher, similarity_margin, min_samples, mix, odd_sketch,
                                     shingle_set)
 from sparkloom.operators.components import connected_components
 from sparkloom.session import cut_lineage
@@ -71,18 +73,14 @@ def _grouped(docs: DataFrame) -> DataFrame:
     sketches = classes.select("node", "n_shingles", "n_samples", "sketch")
 
     links = _confirmed(_pivot_pairs(members, sketches), texts)
-    groups = cut_lineage(connected_components(links))
-    more = _confirmed(_pairs_between_groups(members, groups, sketches), texts)
-    label = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
-    joined = connected_components(
-        more.join(label("a"), "a", "left").join(label("b"), "b", "left")
-        .select(F.coalesce("group_a", "a").alias("a"), F.coalesce("group_b", "b").alias("b")))
+    groups = cut_lineage(members.select("node").distinct().join(connected_components(links), "node", "left")
+                         .select("node", F.coalesce("component", "node").alias("component")))
+    for closest_only in (True, False):
+        more = _confirmed(_pairs_between_groups(members, groups, sketches, closest_only), texts)
+        groups = cut_lineage(_merged(groups, more))
 
     found = (classes.select("node", "least_id").join(groups, "node", "left")
-             .withColumn("component", F.coalesce("component", "node"))
-             .join(joined.select(F.col("node").alias("component"), F.col("component").alias("top")),
-                   "component", "left")
-             .select("node", "least_id", F.coalesce("top", "component").alias("top")))
+             .select("node", "least_id", F.coalesce("component", "node").alias("top")))
     least = found.groupBy("top").agg(F.min("least_id").alias("component_id"))
     ids = found.join(least, "top").select("node", "component_id")
     columns = ["doc_id", "text_hash", "n_shingles", "component_id"]
@@ -91,6 +89,14 @@ def _grouped(docs: DataFrame) -> DataFrame:
             .union(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups after links (a, b) between their members."""
+    side = lambda s: groups.select(F.col("node").alias(s), F.col("component").alias(f"group_{s}"))
+    joined = connected_components(links.join(side("a"), "a").join(side("b"), "b"), "group_a", "group_b")
+    return (groups.join(joined.select(F.col("node").alias("component"), F.col("component").alias("top")), "component", "left")
+            .select("node", F.coalesce("top", "component").alias("component")))
+
+
 def _sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace texts by set size, set digest, band keys and odd sketch."""
     hasher = MinHasher(BANDS * BAND_ROWS)
@@ -149,20 +155,20 @@ def _allowed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for f in frames:
         if len(f):
             flipped = np.bitwise_count(_words(f.sketch_a) ^ _words(f.sketch_b)).sum(axis=1, dtype=np.int64)
-            fits = may_be_similar(f.n_shingles_a.to_numpy(), f.n_samples_a.to_numpy(), f.n_shingles_b.to_numpy(),
-                                  f.n_samples_b.to_numpy(), flipped, SIMILARITY_PERCENT / 100)
-            yield f.loc[fits, ["a", "b"]]
+            margin = similarity_margin(f.n_shingles_a.to_numpy(), f.n_samples_a.to_numpy(), f.n_shingles_b.to_numpy(),
+                                       f.n_samples_b.to_numpy(), flipped, SIMILARITY_PERCENT / 100)
+            yield f.loc[margin >= 0, ["a", "b"]]
 
 
-def _pairs_between_groups(members: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
+def _pairs_between_groups(members: DataFrame, groups: DataFrame, sketches: DataFrame, closest_only: bool) -> DataFrame:
     """Pairs of classes in one bucket but different groups whose sketches allow a link.
 
+    With ``closest_only``, a block gives one pair for each two groups.
     A bucket's largest group is never compared with itself. The rest is
     dealt into chunks of ``BLOCK_ROWS`` classes, compared chunk by chunk, so
     that a very large bucket spreads over many tasks.
     """
-    rows = (members.join(groups, "node", "left")
-            .select("bucket", "node", F.coalesce("component", "node").alias("label")))
+    rows = members.join(groups, "node").select("bucket", "node", F.col("component").alias("label"))
     parts = rows.groupBy("bucket", "label").agg(F.count("*").alias("n"))
     split = (parts.groupBy("bucket").agg(F.sum("n").alias("size"), F.max(F.struct("n", "label")).alias("main"))
              .where("size > main.n")
@@ -183,10 +189,10 @@ def _pairs_between_groups(members: DataFrame, groups: DataFrame, sketches: DataF
     tasks = max(1, -(-total // TASK_ROWS))
     return (dealt.join(sketches, "node")
             .withColumn("task", F.pmod(F.xxhash64("bucket", "x", "y"), F.lit(tasks)))
-            .groupBy("task").applyInPandas(_compare_blocks, "a binary, b binary").distinct())
+            .groupBy("task").applyInPandas(lambda f: _compare_blocks(f, closest_only), "a binary, b binary").distinct())
 
 
-def _compare_blocks(frame: pd.DataFrame) -> pd.DataFrame:
+def _compare_blocks(frame: pd.DataFrame, closest_only: bool) -> pd.DataFrame:
     """Compare the two chunks of each (bucket, x, y) by odd sketch."""
     frame = frame.sort_values(["bucket", "x", "y", "chunk"], ignore_index=True)
     label = pd.factorize(frame.label)[0]
@@ -208,12 +214,16 @@ def _compare_blocks(frame: pd.DataFrame) -> pd.DataFrame:
             if same:
                 i, j = i[i < j], j[i < j]
             flipped = np.bitwise_count(words[i] ^ words[j]).sum(axis=1, dtype=np.int64)
-            fits = may_be_similar(size[i], samples[i], size[j], samples[j], flipped, SIMILARITY_PERCENT / 100)
-            found.append((i[fits], j[fits]))
-    i, j = (np.concatenate([f[k] for f in found] or [np.empty(0, int)]) for k in (0, 1))
-    a, b = nodes[i], nodes[j]
-    swap = a > b
-    return pd.DataFrame({"a": np.where(swap, b, a), "b": np.where(swap, a, b)}).drop_duplicates()
+            margin = similarity_margin(size[i], samples[i], size[j], samples[j], flipped, SIMILARITY_PERCENT / 100)
+            fits = margin >= 0
+            found.append((i[fits], j[fits], margin[fits]))
+    i, j, margin = (np.concatenate(column) for column in zip((np.empty(0, int),) * 3, *found))
+    i, j = np.where(nodes[i] > nodes[j], j, i), np.where(nodes[i] > nodes[j], i, j)
+    pairs = pd.DataFrame({"a": nodes[i], "b": nodes[j], "margin": margin, "low": np.minimum(label[i], label[j]),
+                          "high": np.maximum(label[i], label[j])})
+    if closest_only:
+        pairs = pairs.sort_values(["margin", "a", "b"], ascending=False).drop_duplicates(["low", "high"])
+    return pairs[["a", "b"]].drop_duplicates()
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:

@@ -71,6 +71,8 @@ class MinHasher:
         return least
 
 
+# Larger sets are sampled; a sample has at most this many values.
+WHOLE_SET = 4096
 SAMPLES = 1024
 SKETCH_BITS = 2048
 
@@ -78,9 +80,11 @@ SKETCH_BITS = 2048
 def min_samples(shingles: np.ndarray) -> np.ndarray:
     """MinHash samples by one permutation: the least hash in each of ``SAMPLES`` ranges.
 
-    ``shingles`` is sorted, so the first value in a range is its minimum. A
-    set much smaller than ``SAMPLES`` is nearly its own sample.
+    ``shingles`` is sorted, so the first value in a range is its minimum. A set
+    of up to ``WHOLE_SET`` shingles is its own sample.
     """
+    if len(shingles) <= WHOLE_SET:
+        return shingles
     ranges = shingles >> np.uint64(64 - SAMPLES.bit_length() + 1)
     return shingles[np.flatnonzero(np.diff(ranges, prepend=np.uint64(SAMPLES)))]
 
@@ -91,21 +95,24 @@ def odd_sketch(samples: np.ndarray) -> np.ndarray:
     return np.packbits((np.bincount(cells, minlength=SKETCH_BITS) & 1).astype(np.uint8)).view(np.uint64)
 
 
-def may_be_similar(size_a, samples_a, size_b, samples_b, flipped, similarity: float) -> np.ndarray:
-    """False where two sets surely miss ``similarity``, judged from their odd sketches.
+def similarity_margin(size_a, samples_a, size_b, samples_b, flipped, similarity: float) -> np.ndarray:
+    """How far two sets may be above ``similarity``, judged from their odd sketches; below 0, they surely miss it.
 
     ``flipped`` is the population count of the sketches' XOR. It gives the
     number of samples that the two do not share, hence those they share. That
     number is held against what ``similarity`` would give, less five standard
-    deviations of the sampling and of the parity collisions.
+    deviations of the sampling and of the parity collisions. The margin is a
+    share of the samples. A whole set can't be held against a sampled one, so
+    such pairs pass if their sizes allow.
     """
+    whole_a, whole_b = size_a <= WHOLE_SET, size_b <= WHOLE_SET
     union = (size_a + size_b) / (1 + similarity)
-    ranges = SAMPLES * -np.expm1(-union / SAMPLES)
+    ranges = np.where(whole_a, union, SAMPLES * -np.expm1(-union / SAMPLES))
     wanted = similarity * ranges
     apart = np.maximum(samples_a + samples_b - 2 * wanted, 0)
-    spread = np.sqrt(np.minimum(similarity * (1 - similarity) * ranges, union - ranges)
-                     + apart ** 2 / (2 * SKETCH_BITS) + 1)
+    parity = (SKETCH_BITS / 4 * np.expm1(4 * apart / SKETCH_BITS) - apart) / 4
+    spread = np.sqrt(np.where(whole_a, 0, similarity * (1 - similarity) * ranges) + parity + 0.25)
     share = np.minimum(2 * flipped / SKETCH_BITS, 0.999)
     shared = (samples_a + samples_b + SKETCH_BITS / 2 * np.log1p(-share)) / 2
-    sizes_fit = np.minimum(size_a, size_b) >= similarity * np.maximum(size_a, size_b) - 1e-6
-    return sizes_fit & (shared >= wanted - 5 * spread)
+    margin = np.where(whole_a == whole_b, (shared - wanted + 5 * spread) / ranges, 0)
+    return np.where(np.minimum(size_a, size_b) >= similarity * np.maximum(size_a, size_b) - 1e-6, margin, -1)
