@@ -25,7 +25,7 @@ WEIGHTS = (3, 1, 2)
 TOTAL_SHARE, MOST_ROUNDS = 1.5, 2
 BLOCK_WORDS = 16
 # Words of a shard: one task sorts its documents. More words make larger shards, not ever more of them.
-SHARD_WORDS, MOST_SHARDS = 4_000_000, 200_000
+SHARD_WORDS, MOST_SHARDS = 500_000, 200_000
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
