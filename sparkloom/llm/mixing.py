@@ -144,7 +144,10 @@ def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     Texts that are taken whole keep every character; parts keep what stands
     between their words. Documents without words are not part of a mix.
     """
-    columns = docs.columns
+    # Columns that the plan does not need go by their place, so none has a name that the plan gives.
+    plain = docs.toDF(*(c if c in ("doc_id", "source", "text") else f"_{i}" for i, c in enumerate(docs.columns)))
+    columns = plain.columns
+    n_chars = f"_{docs.columns.index('n_chars')}" if "n_chars" in docs.columns else None
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -157,6 +160,6 @@ def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
                 at += [i] * len(parts)
                 texts += parts
             out = frame.iloc[at][columns].assign(text=texts)
-            yield out.assign(n_chars=out.text.str.len()) if "n_chars" in columns else out
+            yield out.assign(**{n_chars: out.text.str.len()}) if n_chars else out
 
-    return mix_plan(docs, seed).where("taken > 0").mapInPandas(cut, docs.schema)
+    return mix_plan(plain, seed).where("taken > 0").mapInPandas(cut, plain.schema).toDF(*docs.columns)

@@ -53,9 +53,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that their groups keep; of rows with equal doc_id and text only one."""
-    kept = _grouped(docs).where("kept").select("text_hash", F.col("doc_id").alias("_id")).distinct()
+    kept = _grouped(docs).where("kept").select(F.col("text_hash").alias("_kept"), F.col("doc_id").alias("_id")).distinct()
     hashed = docs.withColumn("_hash", F.xxhash64("text"))
-    return (hashed.join(kept, (F.col("_hash") == F.col("text_hash")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    return (hashed.join(kept, (F.col("_hash") == F.col("_kept")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
             .dropDuplicates(["_hash", "doc_id"]).drop("_hash"))
 
 

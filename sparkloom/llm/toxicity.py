@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkloom.llm.learning import bounded_sample
+from sparkloom.session import cut_lineage
 
 # Labelled documents to learn from.
 SAMPLE_DOCUMENTS = 20_000
@@ -59,33 +60,32 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """
     sample = bounded_sample(labelled.where("toxic IN (0, 1)").select("doc_id", "text", "toxic"), SAMPLE_DOCUMENTS)
     terms = F.pandas_udf(lambda texts: texts.map(lambda t: sorted(hashed_terms(t))), "array<int>")
-    rows = sample.select("toxic", terms("text").alias("terms")).toPandas()
-    toxic = rows.toxic.to_numpy(dtype=float)
-    if len(set(toxic)) < 2:
-        return ToxicityModel({}, 30.0 * (2 * toxic[0] - 1) if len(toxic) else -30.0, np.zeros(0), np.zeros((0, FACTORS)))
-    places = _telling_terms(rows.terms, toxic)
+    rows = cut_lineage(sample.select("toxic", terms("text").alias("terms")))
+    n, n_toxic = rows.agg(F.count("*"), F.sum("toxic")).first()
+    nothing = np.zeros(0), np.zeros((0, FACTORS))
+    if not n or n_toxic in (0, n):
+        return ToxicityModel({}, 30.0 if n_toxic else -30.0, *nothing)
+    places = {term: place for place, term in enumerate(_telling_terms(rows, n, n_toxic / n))}
     if not places:
-        return ToxicityModel({}, float(np.log(toxic.mean() / (1 - toxic.mean()))), np.zeros(0), np.zeros((0, FACTORS)))
-    known = [sorted(places[t] for t in terms if t in places) for terms in rows.terms]
+        return ToxicityModel({}, float(np.log(n_toxic / (n - n_toxic))), *nothing)
+    known = rows.select("toxic", F.array_intersect("terms", F.lit(list(places)))).collect()
     examples = labelled.sparkSession.createDataFrame(
-        [(y, Vectors.sparse(len(places), at, [1.0] * len(at))) for y, at in zip(toxic.tolist(), known)],
+        [(float(toxic), Vectors.sparse(len(places), {places[t]: 1.0 for t in found})) for toxic, found in known],
         ["label", "features"]).coalesce(1).cache()
     model = FMClassifier(factorSize=FACTORS, maxIter=100, stepSize=0.1, regParam=1e-4, initStd=0.01, seed=5).fit(examples)
     examples.unpersist()
     return ToxicityModel(places, model.intercept, model.linear.toArray(), model.factors.toArray())
 
 
-def _telling_terms(terms: pd.Series, toxic: np.ndarray) -> dict[int, int]:
-    """The ``TERMS`` buckets whose presence tells most about the label (chi-square)."""
-    sizes = terms.map(len).to_numpy()
-    values, at = np.unique(np.concatenate(terms.to_numpy()), return_inverse=True)
-    y = np.repeat(toxic, sizes)
-    seen, seen_toxic = np.bincount(at), np.bincount(at, weights=y)
-    n, share = len(toxic), toxic.mean()
-    spread = seen * share * (1 - share) * (1 - seen / n) + 1e-9
-    chi_square = (seen_toxic - seen * share) ** 2 / spread * (seen >= 3)
-    order = [i for i in np.lexsort((values, -chi_square))[:TERMS] if chi_square[i] >= LEAST_CHI_SQUARE]
-    return {int(values[i]): place for place, i in enumerate(order)}
+def _telling_terms(rows: DataFrame, n: int, share: float) -> list[int]:
+    """Up to ``TERMS`` buckets whose presence tells most about the label (chi-square)."""
+    seen = (rows.select(F.explode("terms").alias("term"), "toxic").groupBy("term")
+            .agg(F.count("*").alias("seen"), F.sum("toxic").alias("toxic")))
+    chi_square = F.pow(F.col("toxic") - F.col("seen") * share, 2) / (
+        F.col("seen") * (1 - F.col("seen") / (n + 1)) * share * (1 - share))
+    best = (seen.where("seen >= 3").withColumn("chi_square", chi_square).where(F.col("chi_square") >= LEAST_CHI_SQUARE)
+            .orderBy(F.desc("chi_square"), "term").limit(TERMS))
+    return [row.term for row in best.collect()]
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
