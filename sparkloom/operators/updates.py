@@ -15,9 +15,10 @@ from sparkloom.operators.documents import named
 
 
 def _key_cols() -> list[Column]:
-    # numeric 5 and text '5' are different ids
-    return [F.col("id_num").isNotNull().alias("_is_num"),
-            F.coalesce(F.col("id_num").cast("string"), F.col("id_oid")).alias("_id")]
+    # Numeric 5 and text '5' are different ids; a document without an id is known by its seq.
+    return [F.when(F.col("id_num").isNotNull(), "number").when(F.col("id_oid").isNotNull(), "text")
+            .otherwise("none").alias("_kind"),
+            F.coalesce(F.col("id_num").cast("string"), F.col("id_oid"), F.col("seq").cast("string")).alias("_id")]
 
 
 def validate_ids(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -29,13 +30,13 @@ def validate_ids(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     both = F.col("id_num").isNotNull() & F.col("id_oid").isNotNull()
     neither = F.col("id_num").isNull() & F.col("id_oid").isNull()
     keyed = docs.select("*", *_key_cols())
-    counts = (keyed.where(~neither).groupBy("_is_num", "_id")
+    counts = (keyed.where(~neither).groupBy("_kind", "_id")
               .agg(F.count(F.lit(1)).alias("_n")))
-    marked = keyed.join(counts, ["_is_num", "_id"], "left")
+    marked = keyed.join(counts, ["_kind", "_id"], "left")
     reason = (F.when(both, F.lit("both ids set"))
               .when(neither, F.lit("no id"))
               .when(F.col("_n") > 1, F.lit("duplicate id")))
-    marked = marked.withColumn("reason", reason).drop("_is_num", "_id", "_n")
+    marked = marked.withColumn("reason", reason).drop("_kind", "_id", "_n")
     accepted = marked.where(F.col("reason").isNull()).drop("reason")
     rejected = marked.where(F.col("reason").isNotNull())
     return accepted, rejected
@@ -44,15 +45,22 @@ def validate_ids(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def insert(docs: DataFrame, new: DataFrame) -> DataFrame:
     """Append new documents whose id is not taken; the existing document wins.
 
-    Among new documents sharing an id, the one with the smallest seq is
-    inserted. Running the insert twice changes nothing.
+    Running the insert twice changes nothing.
+    """
+    return docs.unionByName(not_yet_stored(docs, new), allowMissingColumns=True)
+
+
+def not_yet_stored(docs: DataFrame, new: DataFrame) -> DataFrame:
+    """The new documents whose id ``docs`` does not hold.
+
+    Of several that share an id, it is the one with the smallest seq. Documents
+    without an id are compared by seq, so none of them stands for another.
     """
     taken = docs.select(*_key_cols())
-    fresh = new.select("*", *_key_cols()).join(taken, ["_is_num", "_id"], "left_anti")
-    first = (fresh.groupBy("_is_num", "_id")
-             .agg(F.min_by(F.struct(*[F.col(c) for c in new.columns]), "seq").alias("_d"))
-             .select("_d.*"))
-    return docs.unionByName(first, allowMissingColumns=True)
+    fresh = new.select("*", *_key_cols()).join(taken, ["_kind", "_id"], "left_anti")
+    return (fresh.groupBy("_kind", "_id")
+            .agg(F.min_by(F.struct(*[F.col(c) for c in new.columns]), "seq").alias("_d"))
+            .select("_d.*"))
 
 
 def _first_match_seq(docs: DataFrame, first: str | None, last: str | None) -> DataFrame:
@@ -93,9 +101,10 @@ def add_to_set(docs: DataFrame, value: str, first: str | None = None,
 
 def set_field(docs: DataFrame, field: str, value: Column, first: str | None = None,
               last: str | None = None) -> DataFrame:
-    """Set ``field`` on the first named person; other documents get null there."""
+    """Set ``field`` on the first named person; others keep theirs, or get null if the field is new."""
     d = _on_target(docs, _first_match_seq(docs, first, last))
-    return d.withColumn(field, F.when(F.col("_hit"), value)).drop("_hit")
+    old = F.col(field) if field in docs.columns else F.lit(None)
+    return d.withColumn(field, F.when(F.col("_hit"), value).otherwise(old)).drop("_hit")
 
 
 def unset_field(docs: DataFrame, field: str, pred: Column | None = None) -> DataFrame:

@@ -188,8 +188,7 @@ def insert_into_collection(spark: SparkSession, collection_dir: str, new: DataFr
     nothing. Returns the inserted rows as written.
     """
     stored = spark.read.parquet(collection_dir)
-    inserted = U.insert(stored, new).join(stored.select("seq"), "seq", "left_anti")
-    inserted = cut_lineage(inserted)
+    inserted = cut_lineage(U.not_yet_stored(stored, new))
     sink_table(inserted, collection_dir, mode="append")
     return inserted
 

@@ -47,11 +47,12 @@ def parse_documents(lines: DataFrame, value: str = "value", seq: str | None = No
 
     ``seq`` names a column holding load order; without one, ``seq`` is
     taken from ``monotonically_increasing_id`` (increasing in file order).
+    Lines that are no JSON are left out; ``malformed_lines`` returns them.
     """
-    v = F.parse_json(F.col(value))
+    v = F.try_parse_json(F.col(value))
     ident = F.variant_get(v, "$._id", "variant")
     base = lines.select((F.col(seq) if seq else F.monotonically_increasing_id()).alias("seq"),
-                        v.alias("v"), ident.alias("i"))
+                        v.alias("v"), ident.alias("i")).where(F.col("v").isNotNull())
     doc, i = F.col("v"), F.col("i")
     return base.select(
         F.col("seq").cast("bigint"),
@@ -67,6 +68,11 @@ def parse_documents(lines: DataFrame, value: str = "value", seq: str | None = No
         F.transform(_get(doc, "$.awards", "array<variant>"), _award).alias("awards"))
 
 
+def malformed_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+    """The lines that ``parse_documents`` leaves out because they are no JSON."""
+    return lines.where(F.try_parse_json(F.col(value)).isNull())
+
+
 def scan_documents(spark: SparkSession, path: str) -> DataFrame:
     """Read extended-JSON document lines (one document per line) in parallel splits."""
     return parse_documents(spark.read.text(path))

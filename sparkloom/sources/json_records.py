@@ -29,16 +29,17 @@ READING = T.StructType([
     T.StructField("source", T.StringType()),
 ])
 
-_OPTIONS = {"mode": "PERMISSIVE", "allowNumericLeadingZeros": "false"}
+_OPTIONS = {"mode": "PERMISSIVE", "allowNumericLeadingZeros": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_json_object(body: Column) -> Column:
-    """True when ``body`` is one well-formed JSON object.
+    """True when ``body`` is one well-formed JSON object and nothing else.
 
-    A JSON value that parses and whose first non-blank character is ``{``
-    is an object; the prefix test is cheaper than inspecting the value.
+    The parser stops after the first complete value. Inside an outer object,
+    anything that follows it makes the whole text invalid.
     """
-    return body.rlike(r"^\s*\{") & F.try_parse_json(body).isNotNull()
+    outer = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":0}')))
+    return body.rlike(r"^\s*\{") & F.coalesce(F.try_variant_get(outer, "$.end", "int") == 0, F.lit(False))
 
 
 def parse_readings(records: DataFrame, body: str = "body", key: str = "doc_id",
@@ -69,13 +70,13 @@ def load_readings(reading_docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def scan_json_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read files of concatenated multi-line flat JSON objects in parallel splits.
 
-    Each object becomes one row. Records are split on the closing brace,
+    Each object becomes one row, and one that is cut off fails the read.
+    Records are split on the opening brace,
     which Spark's line reader handles at split boundaries, so large files
     are read by many tasks. Objects must be flat (no braces inside values);
     nested input should use ``spark.read.json`` with ``multiLine``.
     """
-    raw = spark.read.option("lineSep", "}").text(path)
-    start = F.locate("{", F.col("value"))
-    body = F.concat(F.substring(F.col("value"), start, 1 << 30), F.lit("}"))
-    return (raw.where(start > 0).select(F.from_json(body, schema, {"mode": "FAILFAST"}).alias("r"))
+    raw = spark.read.option("lineSep", "{").text(path)
+    body = F.concat(F.lit("{"), F.col("value"))
+    return (raw.where(F.col("value").contains('"') | F.col("value").contains("}")).select(F.from_json(body, schema, {"mode": "FAILFAST"}).alias("r"))
             .select("r.*"))

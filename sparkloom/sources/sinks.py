@@ -14,7 +14,9 @@ from pyspark.sql import types as T
 def _as_text(df: DataFrame, name: str, float_places: int | None) -> Column:
     dtype = df.schema[name].dataType
     col = F.col(name)
-    if float_places is not None and isinstance(dtype, (T.DecimalType, T.DoubleType, T.FloatType)):
+    if float_places is not None and isinstance(dtype, T.DecimalType):
+        return col.cast(T.DecimalType(38, float_places)).cast("string")  # keeps every digit
+    if float_places is not None and isinstance(dtype, (T.DoubleType, T.FloatType)):
         # fixed-point text with exactly `float_places` decimals, like printf %f
         return F.format_string(f"%.{float_places}f", col.cast("double"))
     if isinstance(dtype, (T.ArrayType, T.StructType, T.MapType)):
@@ -47,8 +49,8 @@ def sink_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 def sink_text_lines(df: DataFrame, path: str, cols: list[str], sep: str = ",",
                     mode: str = "errorifexists") -> None:
-    """Write the chosen columns as delimited text lines."""
-    df.select(F.concat_ws(sep, *[F.col(c).cast("string") for c in cols]).alias("value")) \
+    """Write the chosen columns as delimited text lines; a null is an empty field."""
+    df.select(F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols]).alias("value")) \
         .write.mode(mode).text(path)
 
 

@@ -24,9 +24,10 @@ def scan_text_fields(spark: SparkSession, path: str, fields: list[tuple[str, int
                      sep: str = ",") -> DataFrame:
     """Lines split on ``sep``; each (name, position, type) picks and casts one field.
 
-    A missing position gives null (``try_element_at`` never raises past the end).
+    A missing position, or an empty field of another type than string, gives null (``try_element_at`` never raises past the end).
     """
-    parts = F.split(F.col("value"), sep, -1)
-    cols = [F.try_element_at(parts, F.lit(pos + 1)).cast(dtype).alias(name)
+    parts = F.split(F.col("value"), rf"\Q{sep}\E", -1)
+    field = lambda pos: F.try_element_at(parts, F.lit(pos + 1))
+    cols = [(field(pos) if dtype == "string" else F.nullif(field(pos), F.lit("")).cast(dtype)).alias(name)
             for name, pos, dtype in fields]
     return spark.read.text(path).select(*cols)
