@@ -10,6 +10,8 @@ code generation without exploding the arrays.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -217,3 +219,34 @@ def award_counts_by_map_reduce(docs: DataFrame) -> DataFrame:
                                                          F.lit(1).cast("bigint").alias("value")))
     out = map_reduce(docs, emit, F.sum)
     return out.select(F.col("key").alias("award"), F.col("value").alias("n"))
+
+
+def _each_value(array: str) -> Callable[[DataFrame], Column]:
+    """Emit (value, 1) for each distinct value of the array."""
+    return lambda _: F.transform(F.array_compact(F.array_distinct(array)), lambda v: F.struct(
+        v.alias("key"), F.lit(1).cast("bigint").alias("value")))
+
+
+def _each_pair(array: str) -> Callable[[DataFrame], Column]:
+    """Emit ((a, b), 1) for every two distinct values a < b of the array."""
+    values = F.array_sort(F.array_compact(F.array_distinct(array)))
+    return lambda _: F.flatten(F.transform(values, lambda a: F.transform(
+        F.filter(values, lambda b: b > a),
+        lambda b: F.struct(F.struct(a.alias("a"), b.alias("b")).alias("key"), F.lit(1).cast("bigint").alias("value")))))
+
+
+def listed_together(docs: DataFrame, array: str = "contribs",
+                    emit_values: Callable[[DataFrame], Column] | None = None,
+                    emit_pairs: Callable[[DataFrame], Column] | None = None,
+                    reduce: Callable[[Column], Column] = F.sum) -> DataFrame:
+    """(a, b, n, similarity) for every two values that some document's array holds both.
+
+    ``n`` counts the documents with both; ``similarity`` is its share of those with
+    at least one. A document counts once however often it repeats a value. Other
+    emit functions, or another reduce, change what is counted.
+    """
+    single = map_reduce(docs, emit_values or _each_value(array), reduce)
+    pairs = map_reduce(docs, emit_pairs or _each_pair(array), reduce).select("key.a", "key.b", F.col("value").alias("n"))
+    side = lambda s: single.select(F.col("key").alias(s), F.col("value").alias(f"n_{s}"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .select("a", "b", "n", (F.col("n") / (F.col("n_a") + F.col("n_b") - F.col("n"))).alias("similarity")))

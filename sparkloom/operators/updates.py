@@ -187,3 +187,22 @@ def merge_contribs(docs: DataFrame, source_seq: int | None = None,
     hit = F.col("_target_seq").isNotNull() & F.col("_src").isNotNull()
     return d.withColumn("contribs", F.when(hit, merged).otherwise(F.col("contribs"))) \
         .drop("_src", "_target_seq")
+
+
+def clean(docs: DataFrame) -> DataFrame:
+    """Trim names and contributions, drop repeated contributions, turn text years into numbers.
+
+    Only spaces at the ends go; an award year kept as text becomes a number if
+    it is four digits and no number is set. Cleaning twice equals cleaning once.
+    """
+    name = F.col("name")
+    for part in ("first", "last", "aka"):
+        name = name.withField(part, F.trim(F.col(f"name.{part}")))
+
+    def with_number(award: Column) -> Column:
+        kept_as_text = award["year"].isNull() & award["year_text"].rlike(r"\A[0-9]{4}\z")
+        return F.when(kept_as_text, award.withField("year", award["year_text"].try_cast("int"))
+                      .withField("year_text", F.lit(None).cast("string"))).otherwise(award)
+
+    return docs.withColumns({"name": name, "contribs": F.array_distinct(F.transform("contribs", lambda value: F.trim(value))),
+                             "awards": F.transform("awards", with_number)})

@@ -344,3 +344,38 @@ def run_update_session(spark: SparkSession, base_dir: str, out_dir: str) -> Data
     """Run the document session and store the final collection at ``out_dir``."""
     sink_table(people_update_session(spark, base_dir), out_dir)
     return spark.read.parquet(out_dir)
+
+
+PEOPLE_CLEAN_SQL = r"""
+SELECT seq, id_num, id_oid,
+       CASE WHEN name IS NOT NULL THEN {'first': trim(name.first, ' '), 'last': trim(name.last, ' '), 'aka': trim(name.aka, ' ')} END AS name,
+       title, birth, death,
+       list_filter(list_transform(contribs, lambda v: trim(v, ' ')), lambda v, i:
+           list_position(list_transform(contribs, lambda w: coalesce('=' || trim(w, ' '), '')), coalesce('=' || v, '')) = i) AS contribs,
+       list_transform(awards, lambda a: CASE WHEN a.year IS NULL AND regexp_full_match(a.year_text, '[0-9]{4}')
+           THEN {'award': a.award, 'year': CAST(a.year_text AS INTEGER), 'year_text': NULL, 'by': a.by} ELSE a END) AS awards
+FROM people"""
+
+
+def people_clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The collection with tidy names, contributions and award years."""
+    return U.clean(_people(spark, base_dir))
+
+
+def store_people_clean(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Store the cleaned collection (fails if it exists)."""
+    sink_table(people_clean(spark, base_dir), out_dir, mode="errorifexists")
+    return spark.read.parquet(out_dir)
+
+
+CONTRIBS_LISTED_TOGETHER_SQL = """
+WITH listed AS (SELECT DISTINCT seq, v FROM (SELECT seq, unnest(contribs) AS v FROM people) WHERE v IS NOT NULL),
+single AS (SELECT v, count(*) AS n FROM listed GROUP BY v),
+pairs AS (SELECT a.v AS a, b.v AS b, count(*) AS n FROM listed a JOIN listed b ON a.seq = b.seq AND a.v < b.v GROUP BY ALL)
+SELECT a AS contrib_a, b AS contrib_b, p.n AS num_people, p.n / (x.n + y.n - p.n) AS similarity
+FROM pairs p JOIN single x ON x.v = a JOIN single y ON y.v = b"""
+
+
+def contribs_listed_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many people list two contributions both, and how strongly the two are tied."""
+    return D.listed_together(_people(spark, base_dir)).toDF("contrib_a", "contrib_b", "num_people", "similarity")

@@ -1,7 +1,7 @@
-"""Generator jobs sized by the tables they stand in for.
+"""Generator jobs for stand-ins of the input tables, at the sizes of a full workload.
 
-Each job reads its table only for its size, so the generated stand-in
-grows with the input; none of the table's values reach the output.
+Each job reads its table only for the column types; none of the table's
+rows or values reach the output.
 """
 
 from __future__ import annotations
@@ -14,40 +14,39 @@ from sparkloom.sources.sinks import sink_csv
 from sparkloom.sources.tables import read_table
 
 SEED = 42
-# Transaction tables of this kind hold about 100 transactions per customer.
-TRANSACTIONS_PER_CUSTOMER = 100
+CUSTOMERS, TRANSACTIONS = 50_000, 5_000_000
+POINTS, RECTANGLES = 1_200_000, 5_000_000
+MATRIX_ROWS, MATRIX_COLS = 1000, 1000
 
 
-def _rows(spark: SparkSession, base_dir: str, table: str) -> int:
-    return read_table(spark, base_dir, table).count()
+def _typed(df: DataFrame, like: DataFrame) -> DataFrame:
+    """``df`` with the types that its columns have in ``like``."""
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in like.schema if f.name in df.columns])
 
 
 def gen_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Generated customers, as many as the shoppers table has rows."""
-    return G.gen_customers(spark, SEED, _rows(spark, base_dir, "shoppers"))
+    """Generated customers with the columns of shoppers."""
+    return _typed(G.gen_customers(spark, SEED, CUSTOMERS), read_table(spark, base_dir, "shoppers"))
 
 
 def gen_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Generated transactions, as many as the purchases table has rows."""
-    n = _rows(spark, base_dir, "purchases")
-    return G.gen_transactions(spark, SEED, n, max(1, n // TRANSACTIONS_PER_CUSTOMER))
+    """Generated transactions of the generated customers, with the columns of purchases but the log time."""
+    return _typed(G.gen_transactions(spark, SEED, TRANSACTIONS, CUSTOMERS), read_table(spark, base_dir, "purchases"))
 
 
 def gen_points(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Generated points, as many as the grid_points table has rows."""
-    return G.gen_points(spark, SEED, _rows(spark, base_dir, "grid_points"))
+    """Generated points with the columns of grid_points."""
+    return _typed(G.gen_points(spark, SEED, POINTS), read_table(spark, base_dir, "grid_points"))
 
 
 def gen_rectangles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Generated rectangles, as many as the boxes table has rows."""
-    return G.gen_rectangles(spark, SEED, _rows(spark, base_dir, "boxes"))
+    """Generated rectangles with the columns of boxes."""
+    return _typed(G.gen_rectangles(spark, SEED, RECTANGLES), read_table(spark, base_dir, "boxes"))
 
 
 def gen_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A generated dense matrix with the dimensions of matrix_a."""
-    dims = read_table(spark, base_dir, "matrix_a").agg(
-        (F.max("i") + 1).alias("rows"), (F.max("j") + 1).alias("cols")).first()
-    return G.gen_matrix(spark, SEED, int(dims["rows"] or 0), int(dims["cols"] or 0))
+    """A generated dense matrix with the columns of matrix_a."""
+    return _typed(G.gen_matrix(spark, SEED, MATRIX_ROWS, MATRIX_COLS), read_table(spark, base_dir, "matrix_a"))
 
 
 def write_generated(df: DataFrame, out_dir: str) -> None:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkloom.operators import retail as R
+from sparkloom.session import cut_lineage, scratch_path
+from sparkloom.sources.exchange import export_csv, import_csv
 from sparkloom.sources.sinks import sink_csv, sink_key_value, sink_table
 from sparkloom.sources.tables import read_table
 
@@ -230,3 +233,63 @@ def write_item_count_stats(spark: SparkSession, base_dir: str, out_dir: str) ->
     df = item_count_stats(spark, base_dir)
     sink_csv(df, out_dir)
     return df
+
+
+PURCHASES_CSV_EXCHANGE_SQL = "SELECT * FROM purchases"
+
+
+def purchases_csv_exchange(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All purchases, written as headerless comma-separated files and loaded back."""
+    purchases, path = read_table(spark, base_dir, "purchases"), scratch_path(spark, "purchases-csv")
+    export_csv(purchases, path)
+    return import_csv(spark, path, purchases.schema)
+
+
+REPORT_SINCE = "2026-03-01 00:00:00+00:00"
+
+CUSTOMER_TOTALS_REFRESH_SQL = f"""
+WITH once AS (SELECT DISTINCT ON (trans_id) * FROM purchases),
+marked AS (SELECT cust_id, total, logged_at < TIMESTAMPTZ '{REPORT_SINCE}' AS old FROM once WHERE cust_id IS NOT NULL)
+SELECT cust_id, count(*) FILTER (WHERE old) AS old_num_trans,
+       CAST(coalesce(sum(total) FILTER (WHERE old), 0) AS DECIMAL(22, 2)) AS old_total_sum,
+       count(*) AS num_trans, CAST(coalesce(sum(total), 0) AS DECIMAL(22, 2)) AS total_sum
+FROM marked GROUP BY cust_id"""
+
+
+def _activity(purchases: DataFrame, where: Column) -> DataFrame:
+    return (R.once_per_trans(purchases, "cust_id", "total", "logged_at", where=where & F.col("cust_id").isNotNull())
+            .groupBy("cust_id").agg(F.count("*").alias("num_trans"),
+                                    F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(22,2)").alias("total_sum")))
+
+
+def write_customer_report(purchases: DataFrame, out_dir: str, before: str = REPORT_SINCE) -> None:
+    """Write ``cust_id<TAB>count,sum`` lines for the purchases logged before a time."""
+    sink_key_value(_activity(purchases, F.col("logged_at") < F.lit(before).cast("timestamp")), out_dir, "cust_id",
+                   float_places=2)
+
+
+def refresh_customer_report(purchases: DataFrame, report_dir: str, out_dir: str, since: str = REPORT_SINCE) -> DataFrame:
+    """Add the purchases logged from ``since`` on to a stored report, and write the new one in the same form.
+
+    Only the later purchases are read. Returns the old and new figures of every customer.
+    """
+    line = F.split("value", "[\t,]")
+    stored = purchases.sparkSession.read.text(report_dir).select(
+        line[0].cast("bigint").alias("cust_id"), line[1].cast("bigint").alias("old_num_trans"),
+        line[2].cast("decimal(22,2)").alias("old_total_sum"))
+    later = _activity(purchases, F.col("logged_at") >= F.lit(since).cast("timestamp"))
+    known = lambda name, kind: F.coalesce(F.col(name), F.lit(0)).cast(kind)
+    old = known("old_num_trans", "bigint"), known("old_total_sum", "decimal(22,2)")
+    report = cut_lineage(stored.join(later, "cust_id", "full").select(
+        "cust_id", old[0].alias("old_num_trans"), old[1].alias("old_total_sum"),
+        (old[0] + known("num_trans", "bigint")).alias("num_trans"),
+        (old[1] + known("total_sum", "decimal(22,2)")).cast("decimal(22,2)").alias("total_sum")))
+    sink_key_value(report, out_dir, "cust_id", ["num_trans", "total_sum"], float_places=2)
+    return report
+
+
+def customer_totals_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer totals from a stored report and only the purchases made since."""
+    purchases, folder = read_table(spark, base_dir, "purchases"), scratch_path(spark, "customer-report")
+    write_customer_report(purchases, f"{folder}/stored")
+    return refresh_customer_report(purchases, f"{folder}/stored", f"{folder}/refreshed")
