@@ -15,10 +15,9 @@ from sparkloom.operators.documents import named
 
 
 def _key_cols() -> list[Column]:
-    # Numeric 5 and text '5' are different ids; a document without an id is known by its seq.
-    return [F.when(F.col("id_num").isNotNull(), "number").when(F.col("id_oid").isNotNull(), "text")
-            .otherwise("none").alias("_kind"),
-            F.coalesce(F.col("id_num").cast("string"), F.col("id_oid"), F.col("seq").cast("string")).alias("_id")]
+    # Numeric 5 and text '5' are different ids.
+    return [F.when(F.col("id_num").isNotNull(), "number").when(F.col("id_oid").isNotNull(), "text").alias("_kind"),
+            F.coalesce(F.col("id_num").cast("string"), F.col("id_oid")).alias("_id")]
 
 
 def validate_ids(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -51,16 +50,20 @@ def insert(docs: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def not_yet_stored(docs: DataFrame, new: DataFrame) -> DataFrame:
-    """The new documents whose id ``docs`` does not hold.
+    """The new documents that ``docs`` does not hold.
 
-    Of several that share an id, it is the one with the smallest seq. Documents
-    without an id are compared by seq, so none of them stands for another.
+    Documents with an id are compared by it, and of several new ones that share
+    an id it is the one with the smallest seq. Those without an id are held only
+    if an equal row is, over the columns that both sides have.
     """
-    taken = docs.select(*_key_cols())
-    fresh = new.select("*", *_key_cols()).join(taken, ["_kind", "_id"], "left_anti")
-    return (fresh.groupBy("_kind", "_id")
-            .agg(F.min_by(F.struct(*[F.col(c) for c in new.columns]), "seq").alias("_d"))
-            .select("_d.*"))
+    without_id = F.col("id_num").isNull() & F.col("id_oid").isNull()
+    fresh = (new.where(~without_id).select("*", *_key_cols())
+             .join(docs.where(~without_id).select(*_key_cols()), ["_kind", "_id"], "left_anti")
+             .groupBy("_kind", "_id").agg(F.min_by(F.struct(*new.columns), "seq").alias("_d")).select("_d.*"))
+    row = F.struct(*[c for c in new.columns if c in docs.columns])
+    held = docs.where(without_id).select(row.alias("_held"))
+    unknown = new.where(without_id).withColumn("_row", row)
+    return fresh.unionByName(unknown.join(held, F.col("_row").eqNullSafe(F.col("_held")), "left_anti").drop("_row"))
 
 
 def _first_match_seq(docs: DataFrame, first: str | None, last: str | None) -> DataFrame:

@@ -34,12 +34,14 @@ WITH ok AS (SELECT {_KEY} FROM people WHERE (id_num IS NOT NULL OR id_oid IS NOT
 SELECT * FROM people WHERE (id_num IS NULL) <> (id_oid IS NULL) AND ({_KEY}) IN (SELECT * FROM ok)"""
 
 PEOPLE_INSERT_SQL = """
-WITH fresh AS (SELECT * FROM people_new n WHERE NOT EXISTS (
+WITH fresh AS (SELECT * FROM people_new n WHERE coalesce(CAST(n.id_num AS VARCHAR), n.id_oid) IS NOT NULL AND NOT EXISTS (
     SELECT 1 FROM people p WHERE (p.id_num IS NOT NULL) = (n.id_num IS NOT NULL)
       AND coalesce(CAST(p.id_num AS VARCHAR), p.id_oid) = coalesce(CAST(n.id_num AS VARCHAR), n.id_oid))),
 firsts AS (SELECT * FROM fresh QUALIFY row_number() OVER (
     PARTITION BY (id_num IS NOT NULL), coalesce(CAST(id_num AS VARCHAR), id_oid) ORDER BY seq) = 1)
-SELECT * FROM people UNION ALL SELECT * FROM firsts"""
+SELECT * FROM people UNION ALL SELECT * FROM firsts
+UNION ALL SELECT * FROM people_new n WHERE id_num IS NULL AND id_oid IS NULL AND NOT EXISTS (
+    SELECT 1 FROM people p WHERE p IS NOT DISTINCT FROM n)"""
 
 PEOPLE_AWARD_SINCE_SQL = f"""SELECT {_IDS} FROM people
 WHERE len(list_filter(awards, lambda a: a.award = '{AWARD}')) > 0

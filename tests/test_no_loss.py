@@ -11,6 +11,7 @@ from sparkloom.plans.documents import insert_into_collection
 from sparkloom.sources.documents import malformed_lines, parse_documents
 from sparkloom.sources.json_records import parse_readings, scan_json_records
 from sparkloom.sources.sinks import key_value_lines, sink_text_lines
+from sparkloom.sources.tables import SCHEMAS
 from sparkloom.sources.text import scan_text_fields
 
 PEOPLE = "seq long, id_num long, id_oid string, name struct<first:string,last:string,aka:string>, title string"
@@ -85,3 +86,12 @@ def test_connected_components(spark):
     links = [(i, i + 1) for i in range(1, 30)] + [(50, 40), (60, 60), (40, 45), (None, 70)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 1 for i in range(1, 31)} | {40: 40, 45: 40, 50: 40, 60: 60, 70: 70}
+
+
+def test_a_used_seq_keeps_no_document_out(spark):
+    row = lambda seq, title: (seq, None, None, None, title, None, None, None, None)
+    stored = spark.createDataFrame([row(1, "a")], SCHEMAS["people"])
+    new = spark.createDataFrame([row(1, "b"), row(1, "c"), row(1, "a")], SCHEMAS["people"])
+    once = U.insert(stored, new)
+    assert sorted(r.title for r in once.collect()) == ["a", "b", "c"]
+    assert U.insert(once, new).count() == 3
