@@ -66,6 +66,38 @@ def not_yet_stored(docs: DataFrame, new: DataFrame) -> DataFrame:
     return fresh.unionByName(unknown.join(held, F.col("_row").eqNullSafe(F.col("_held")), "left_anti").drop("_row"))
 
 
+def upsert(docs: DataFrame, new: DataFrame) -> DataFrame:
+    """Merge arriving documents into ``docs``: known ids are updated, the others inserted.
+
+    New documents apply in order of seq. Each gives its name, its title, birth and
+    death unless null, and those elements of its arrays that the stored document
+    lacks. Documents without an id are inserted unless an equal row is stored.
+    Merging the same documents again changes nothing.
+    """
+    new = new.distinct()
+    has_id = F.col("id_num").isNotNull() | F.col("id_oid").isNotNull()
+    last = lambda field: F.max_by(field, F.when(F.col(field).isNotNull(), F.col("seq"))).alias(f"_{field}")
+    added = lambda array: F.sort_array(F.collect_list(
+        F.when(F.col(array).isNotNull(), F.struct("seq", array))))[array].alias(f"_{array}")
+    changes = (new.where(has_id).select("*", *_key_cols()).groupBy("_kind", "_id")
+               .agg(F.max_by("name", "seq").alias("_name"), *map(last, ("title", "birth", "death")),
+                    *map(added, ("contribs", "awards"))))
+
+    def merged(array: str) -> Column:
+        empty = F.array().cast(docs.schema[array].dataType)
+        old = F.coalesce(F.col(array), empty)
+        return (F.when(F.size(f"_{array}") == 0, F.col(array))
+                .otherwise(F.concat(old, F.array_except(F.flatten(f"_{array}"), old))))
+
+    collection = insert(docs, new)
+    updated = (collection.where(has_id).select("*", *_key_cols()).join(changes, ["_kind", "_id"], "left")
+               .withColumns({"name": F.when(F.col("_contribs").isNull(), F.col("name")).otherwise(F.col("_name")),
+                             **{c: F.coalesce(f"_{c}", c) for c in ("title", "birth", "death")},
+                             **{c: F.when(F.col(f"_{c}").isNull(), F.col(c)).otherwise(merged(c))
+                                for c in ("contribs", "awards")}}))
+    return updated.select(collection.columns).unionByName(collection.where(~has_id))
+
+
 def _first_match_seq(docs: DataFrame, first: str | None, last: str | None) -> DataFrame:
     """One row holding the smallest seq among documents with the given name."""
     return named(docs, first, last).agg(F.min("seq").alias("_target_seq"))
@@ -102,12 +134,26 @@ def add_to_set(docs: DataFrame, value: str, first: str | None = None,
                         .otherwise(F.col("contribs"))).drop("_hit")
 
 
+def _set_on_hits(docs: DataFrame, field: str, value: Column) -> DataFrame:
+    top, _, rest = field.partition(".")
+    old = F.col(top) if top in docs.columns else F.lit(None)
+    new = F.col(top).withField(rest, value) if rest else value
+    return docs.withColumn(top, F.when(F.col("_hit"), new).otherwise(old)).drop("_hit")
+
+
+def doc_set(docs: DataFrame, pred: Column, field: str, value: Column, multi: bool = False) -> DataFrame:
+    """Set ``field`` (a column or a dotted path into a struct) in the first matching
+    document (smallest seq) or, with ``multi``, in every match. Others keep theirs,
+    or get null if the column is new."""
+    if multi:
+        return _set_on_hits(docs.withColumn("_hit", F.coalesce(pred, F.lit(False))), field, value)
+    return _set_on_hits(_on_target(docs, docs.where(pred).agg(F.min("seq").alias("_target_seq"))), field, value)
+
+
 def set_field(docs: DataFrame, field: str, value: Column, first: str | None = None,
               last: str | None = None) -> DataFrame:
     """Set ``field`` on the first named person; others keep theirs, or get null if the field is new."""
-    d = _on_target(docs, _first_match_seq(docs, first, last))
-    old = F.col(field) if field in docs.columns else F.lit(None)
-    return d.withColumn(field, F.when(F.col("_hit"), value).otherwise(old)).drop("_hit")
+    return _set_on_hits(_on_target(docs, _first_match_seq(docs, first, last)), field, value)
 
 
 def unset_field(docs: DataFrame, field: str, pred: Column | None = None) -> DataFrame:
@@ -143,6 +189,19 @@ def pull_awards(docs: DataFrame, year: int) -> DataFrame:
     return doc_pull(docs, "awards", lambda a: a["year"] == year)
 
 
+def set_first_element(docs: DataFrame, hit: Column, array: str, pred, values: dict[str, Column]) -> DataFrame:
+    """In the documents where ``hit`` is true, set fields of the first element of ``array`` that meets ``pred``."""
+    at = F.array_position(F.transform(array, lambda e: F.coalesce(pred(e), F.lit(False))), True)
+
+    def changed(element: Column, i: Column) -> Column:
+        new = element
+        for field, value in values.items():
+            new = new.withField(field, value)
+        return F.when(i + 1 == at, new).otherwise(element)
+
+    return docs.withColumn(array, F.when(hit & (at > 0), F.transform(array, changed)).otherwise(F.col(array)))
+
+
 def set_first_award_year(docs: DataFrame, by: str, year: int,
                          target_id: int | None = None) -> DataFrame:
     """In one document, set the year of the first award given by ``by``.
@@ -156,20 +215,13 @@ def set_first_award_year(docs: DataFrame, by: str, year: int,
     else:
         target = docs.sparkSession.range(1).select(F.lit(target_id).cast("bigint").alias("_target_id"))
     d = docs.join(F.broadcast(target), F.col("id_num") == F.col("_target_id"), "left")
-    pos = F.array_position(F.transform("awards", lambda a: F.coalesce(a["by"] == by, F.lit(False))),
-                           True)
-    changed = F.transform(
-        "awards",
-        lambda a, i: F.when(i + 1 == pos, a.withField("year", F.lit(year).cast("int"))
-                            .withField("year_text", F.lit(None).cast("string"))).otherwise(a))
-    return (d.withColumn("awards", F.when(F.col("_target_id").isNotNull() & (pos > 0), changed)
-                         .otherwise(F.col("awards")))
-            .drop("_target_id"))
+    values = {"year": F.lit(year).cast("int"), "year_text": F.lit(None).cast("string")}
+    return set_first_element(d, F.col("_target_id").isNotNull(), "awards", lambda a: a["by"] == by, values).drop("_target_id")
 
 
 def merge_contribs(docs: DataFrame, source_seq: int | None = None,
-                   target_seq: int | None = None) -> DataFrame:
-    """Append the source's contribs that the target lacks, in source order, once each.
+                   target_seq: int | None = None, array: str = "contribs") -> DataFrame:
+    """Append the source's elements of ``array`` that the target lacks, in source order, once each.
 
     Defaults: the two documents with the smallest seq that have a numeric
     id; the smaller one is the source.
@@ -177,18 +229,18 @@ def merge_contribs(docs: DataFrame, source_seq: int | None = None,
     if source_seq is None or target_seq is None:
         # the two smallest seqs with a numeric id: at most two rows, folded to one
         two = docs.where(F.col("id_num").isNotNull()).orderBy("seq").limit(2)
-        plan = (two.agg(F.min_by("contribs", "seq").alias("_src"),
+        plan = (two.agg(F.min_by(array, "seq").alias("_src"),
                         F.max("seq").alias("_target_seq"), F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") == 2).drop("_n"))
     else:
         plan = (docs.where(F.col("seq") == source_seq)
-                .agg(F.first("contribs").alias("_src"))
+                .agg(F.first(array).alias("_src"))
                 .withColumn("_target_seq", F.lit(target_seq).cast("bigint")))
     d = docs.join(F.broadcast(plan), F.col("seq") == F.col("_target_seq"), "left")
-    old = F.coalesce(F.col("contribs"), F.array().cast("array<string>"))
+    old = F.coalesce(F.col(array), F.array().cast(docs.schema[array].dataType))
     merged = F.concat(old, F.array_except(F.col("_src"), old))
     hit = F.col("_target_seq").isNotNull() & F.col("_src").isNotNull()
-    return d.withColumn("contribs", F.when(hit, merged).otherwise(F.col("contribs"))) \
+    return d.withColumn(array, F.when(hit, merged).otherwise(F.col(array))) \
         .drop("_src", "_target_seq")
 
 

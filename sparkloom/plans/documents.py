@@ -268,15 +268,42 @@ def people_field_exists(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.field_exists(_people(spark, base_dir), "death").select(*D.ID_COLS)
 
 
+# One update each: what it changes in the whole collection.
+UPDATES = {
+    "add_contrib": lambda docs: U.add_to_set(docs, NEW_CONTRIB),
+    "set_comments": lambda docs: U.set_field(docs, "comments", F.array(*[F.lit(c) for c in COMMENTS])),
+    "unset_death": lambda docs: U.unset_field(docs, "death"),
+    "pull_award_year": lambda docs: U.pull_awards(docs, PULL_YEAR),
+    "set_first_award_year": lambda docs: U.set_first_award_year(docs, GIVER, FIXED_YEAR),
+    "merge_contribs": lambda docs: U.merge_contribs(docs),
+}
+
+
+def store_updated(spark: SparkSession, base_dir: str, update: str, out_dir: str) -> DataFrame:
+    """Apply one of ``UPDATES`` and store the whole new collection (fails if it exists)."""
+    sink_table(UPDATES[update](_people(spark, base_dir)), out_dir, mode="errorifexists")
+    return spark.read.parquet(out_dir)
+
+
+def people_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The collection after merging the arriving documents into it."""
+    return U.upsert(_people(spark, base_dir), read_table(spark, base_dir, "people_new"))
+
+
+def store_people_upsert(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Store the merged collection (fails if it exists)."""
+    sink_table(people_upsert(spark, base_dir), out_dir, mode="errorifexists")
+    return spark.read.parquet(out_dir)
+
+
 def people_add_contrib(spark: SparkSession, base_dir: str) -> DataFrame:
     """The collection after adding a contribution to the first person with the first-loaded name."""
-    return U.add_to_set(_people(spark, base_dir), NEW_CONTRIB).select("seq", "contribs")
+    return UPDATES["add_contrib"](_people(spark, base_dir)).select("seq", "contribs")
 
 
 def people_set_comments(spark: SparkSession, base_dir: str) -> DataFrame:
     """The collection after setting comments on the first person with the first-loaded name."""
-    value = F.array(*[F.lit(c) for c in COMMENTS])
-    return U.set_field(_people(spark, base_dir), "comments", value).select("seq", "comments")
+    return UPDATES["set_comments"](_people(spark, base_dir)).select("seq", "comments")
 
 
 def people_shared_contribs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -292,23 +319,22 @@ def store_shared_contribs(spark: SparkSession, base_dir: str, out_dir: str) -> D
 
 def people_unset_death(spark: SparkSession, base_dir: str) -> DataFrame:
     """The collection without the death field."""
-    return U.unset_field(_people(spark, base_dir), "death")
+    return UPDATES["unset_death"](_people(spark, base_dir))
 
 
 def people_pull_award_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """The collection after removing the award elements of the year."""
-    return U.pull_awards(_people(spark, base_dir), PULL_YEAR).select("seq", "awards")
+    return UPDATES["pull_award_year"](_people(spark, base_dir)).select("seq", "awards")
 
 
 def people_set_first_award_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """The collection after fixing the year of one document's first award from the body."""
-    return U.set_first_award_year(_people(spark, base_dir), GIVER, FIXED_YEAR) \
-        .select("seq", "awards")
+    return UPDATES["set_first_award_year"](_people(spark, base_dir)).select("seq", "awards")
 
 
 def people_merge_contribs(spark: SparkSession, base_dir: str) -> DataFrame:
     """The collection after merging one person's contributions into another's."""
-    return U.merge_contribs(_people(spark, base_dir)).select("seq", "contribs")
+    return UPDATES["merge_contribs"](_people(spark, base_dir)).select("seq", "contribs")
 
 
 def update_session(docs: DataFrame, new: DataFrame) -> DataFrame:
@@ -324,16 +350,9 @@ def update_session(docs: DataFrame, new: DataFrame) -> DataFrame:
     """
     accepted, _ = U.validate_ids(docs)
     coll = U.insert(accepted, new)
-    steps = [  # (update, whether it reads the collection twice)
-        (lambda d: U.add_to_set(d, NEW_CONTRIB), True),
-        (lambda d: U.set_field(d, "comments", F.array(*[F.lit(c) for c in COMMENTS])), True),
-        (lambda d: U.unset_field(d, "death"), False),
-        (lambda d: U.pull_awards(d, PULL_YEAR), False),
-        (lambda d: U.set_first_award_year(d, GIVER, FIXED_YEAR), True),
-        (lambda d: U.merge_contribs(d), True),
-    ]
-    for step, reads_twice in steps:
-        coll = step(cut_lineage(coll) if reads_twice else coll)
+    for name, update in UPDATES.items():
+        reads_once = name in ("unset_death", "pull_award_year")
+        coll = update(coll if reads_once else cut_lineage(coll))
     return cut_lineage(coll)
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sparkloom.operators.joins import broadcast_if_bounded
 from sparkloom.operators.readings import group_extremes
 from sparkloom.sources.json_records import parse_readings
 from sparkloom.sources.tables import SCHEMAS
@@ -149,6 +150,23 @@ def start_json_group_extremes(spark: SparkSession, source_dir: str, out_dir: str
                   "update", available_now, state_partitions)
 
 
+def start_daily_sales(spark: SparkSession, source_dir: str, shoppers: DataFrame, out_dir: str,
+                      checkpoint_dir: str, files_per_batch: int | None = None,
+                      available_now: bool = True,
+                      state_partitions: int | None = None) -> StreamingQuery:
+    """Running sales per UTC day and country of the buyer, each ``trans_id`` counted once.
+
+    Purchases of unknown buyers, or of buyers without a country, count under a null country.
+    """
+    stream = file_stream(spark, source_dir, "purchases", files_per_batch).dropDuplicates(["trans_id"])
+    countries = broadcast_if_bounded(shoppers.select("cust_id", "country_code"))
+    day = F.to_date(F.to_utc_timestamp("logged_at", F.current_timezone()))
+    sales = (stream.join(countries, "cust_id", "left").groupBy(day.alias("day"), "country_code")
+             .agg(F.count(F.lit(1)).alias("num_trans"),
+                  F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(22,2)").alias("total_sum")))
+    return _start(sales, out_dir, checkpoint_dir, "update", available_now, state_partitions)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query and surface its failure, if any."""
     query.awaitTermination()
@@ -161,6 +179,11 @@ def customer_totals_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest_rows(spark, out_dir, ["cust_id"])
 
 
+def daily_sales_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current sales per day and country written by ``start_daily_sales``."""
+    return latest_rows(spark, out_dir, ["day", "country_code"])
+
+
 def json_group_extremes_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current per-flag extremes written by ``start_json_group_extremes``."""
     return latest_rows(spark, out_dir, ["flag"])
