@@ -23,17 +23,20 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
              .where("node IS NOT NULL").distinct())
     edges = cut_lineage(ends.where("u != v").select(
         F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
-    before = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
+    while not _settled(edges):
         edges = cut_lineage(_point_down(_point_up(edges)))
     return (nodes.join(edges.withColumnsRenamed({"u": "node", "v": "component"}), "node", "left")
             .select("node", F.coalesce("component", "node").alias("component")))
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node either has one link down or is only linked to from above."""
+    roles = (edges.select(F.col("u").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("top"))
+             .union(edges.select("v", F.lit(0), F.lit(1)))
+             .groupBy("node").agg((F.sum("down") + F.max("top")).alias("roles")))
+    return (roles.agg(F.max("roles")).first()[0] or 0) <= 1
+
+
 def _point_up(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the least of the node and its neighbours."""
     both = edges.union(edges.select("v", "u"))
