@@ -16,15 +16,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkloom.llm.learning import bounded_sample, common_hashes
+from sparkloom.llm.learning import common_hashes
 from sparkloom.llm.shingles import window_hashes
 from sparkloom.session import cut_lineage
 
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
-# Documents that name each language's commonest words, and how many words.
-SAMPLE_DOCUMENTS = 20_000
+# Words of each language that its histogram counts one by one.
 COMMON_WORDS = 40
 # Largest Jensen-Shannon distances (0 to 1) of a long kept text; what is added for a shorter one,
 # over the square root of its length; and the lengths from which the distances count.
@@ -70,8 +69,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     false for these and for texts far from every language's histograms.
     Distances are null where no document has a language.
     """
-    sample = bounded_sample(docs.where("lang IS NOT NULL"), SAMPLE_DOCUMENTS)
-    common = common_hashes(sample, lambda text: window_hashes(_words(text), 1), COMMON_WORDS)
+    common = common_hashes(docs.where("lang IS NOT NULL"), lambda text: window_hashes(_words(text), 1), COMMON_WORDS)
     vocabulary = np.unique(np.concatenate([*common.values(), np.empty(0, dtype=np.uint64)]))
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -122,6 +122,17 @@ def test_quality(spark):
     assert jensen_shannon(np.array([[1.0, 0]]), np.array([0, 1.0])) == 1
 
 
+def test_a_rare_language_has_common_words_too(spark):
+    # Invented texts: many short ones of one language, three of another, and one of made-up codes.
+    rare = " ".join(f"{a} {b}" for a in ("ja", "ei", "se", "on") for b in ("kun", "niin", "mutta", "myös")) + " "
+    docs = (spark.range(60_000).selectExpr("id AS doc_id", "'en' AS lang", "'the house and the garden' AS text")
+            .union(spark.createDataFrame([(60_000 + i, "fi", rare * 4) for i in range(3)]
+                                         + [(70_000, None, " ".join(f"q{i:o}x".translate(str.maketrans("01234567", "bcdfghjk"))
+                                                                    for i in range(300)))], "doc_id long, lang string, text string")))
+    codes = judge_quality(docs).where("doc_id = 70000").first()
+    assert not codes.base_failed and codes.word_distance > 0.9 and not codes.kept
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
 def test_pipeline(spark, scale):
     base = data_dir(scale)
