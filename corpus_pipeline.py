@@ -24,8 +24,14 @@ SHARDS = 24
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop texts without letters and those that no language explains, null and empty ones included."""
-    guessed = identify_languages(docs, fit_language_filter(docs))
+    """Drop texts without letters and those that no language explains, null and empty ones included.
+
+    Where no document names its language there is none to compare with, and every text with letters stays.
+    """
+    model = fit_language_filter(docs)
+    if not model.languages:
+        return docs.where(docs.text.rlike(r"\p{L}"))
+    guessed = identify_languages(docs, model)
     return guessed.where((guessed.lang_pred != UNDETERMINED) & (guessed.lang_score >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
 
 

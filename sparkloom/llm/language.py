@@ -16,11 +16,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkloom.llm.learning import bounded_sample, common_hashes
+from sparkloom.llm.learning import common_hashes, sample_of_each
 from sparkloom.llm.shingles import mix
 
 UNDETERMINED = "und"
-# Labelled documents to learn from, and n-grams to keep of each language.
+# Labelled documents to learn from and n-grams to keep, both of each language.
 SAMPLE_DOCUMENTS = 20_000
 GRAMS_PER_LANGUAGE = 5_000
 GRAM_CHARS = 4
@@ -92,7 +92,7 @@ def _positions(hashes: np.ndarray) -> np.ndarray:
 
 def fit_language_filter(labelled: DataFrame) -> LanguageFilter:
     """Learn from (doc_id, text, lang); rows with a null language are left out."""
-    sample = bounded_sample(labelled.where("lang IS NOT NULL").select("doc_id", "lang", "text"), SAMPLE_DOCUMENTS)
+    sample = sample_of_each(labelled.where("lang IS NOT NULL").select("doc_id", "lang", "text"), "lang", SAMPLE_DOCUMENTS)
     return LanguageFilter.of(common_hashes(sample, grams, GRAMS_PER_LANGUAGE))
 
 

@@ -24,6 +24,13 @@ def bounded_sample(rows: DataFrame, size: int, key: str = "doc_id") -> DataFrame
     return rows.where(F.pmod(F.xxhash64(F.col(key), F.lit(17)), F.lit(_STEPS)) < share)
 
 
+def sample_of_each(rows: DataFrame, group: str, size: int, key: str = "doc_id") -> DataFrame:
+    """About ``size`` rows of each ``group``, chosen by a hash of ``key``; all rows of a group that has no more."""
+    totals = rows.groupBy(group).agg(F.count("*").alias("_total"))
+    place = F.pmod(F.xxhash64(F.col(key), F.lit(17)), F.lit(_STEPS))
+    return rows.join(F.broadcast(totals), group).where(place * F.col("_total") < size * _STEPS).drop("_total")
+
+
 def common_hashes(labelled: DataFrame, hashes: Callable[[str | None], np.ndarray], size: int) -> dict[str, np.ndarray]:
     """By language, the ``size`` most frequent values that ``hashes`` gives for its texts (lang, text)."""
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

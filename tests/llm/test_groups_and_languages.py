@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from sparkloom.llm import near_duplicates
 from sparkloom.llm.language import fit_language_filter, identify_languages
 from sparkloom.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
@@ -70,6 +71,22 @@ def test_language(spark):
     assert {r.lang_pred for r in identify_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_a_rare_language_is_learned_and_kept(spark):
+    # Invented texts: many of one language, three of another.
+    docs = (spark.range(60_000).selectExpr("id AS doc_id", "'en' AS lang", "'the house and the garden' AS text")
+            .union(spark.createDataFrame([(60_000 + i, "fi", "mutta niin kuin myös hyvää yötä") for i in range(3)],
+                                         "doc_id long, lang string, text string")))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.where("lang = 'fi'").count() == 3 and kept.count() == 60_003
+    assert fit_language_filter(docs).languages == ["en", "fi"]
+
+
+def test_texts_stay_where_no_language_is_named(spark):
+    docs = spark.createDataFrame([(1, None, "some text"), (2, None, "ж"), (3, None, "12 !"), (4, None, ""), (5, None, None)],
+                                 "doc_id long, lang string, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 2]
+
+
 def test_toxicity(spark):
     # Invented labels: a text is marked when it has one of two made-up words.
     rng = random.Random(2)
