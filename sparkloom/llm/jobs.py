@@ -16,8 +16,9 @@ from sparkloom.llm.near_duplicates import near_duplicate_groups
 from sparkloom.llm.quality import judge_quality
 from sparkloom.llm.sharding import shard_records
 from sparkloom.llm.toxicity import fit_toxicity, score_toxicity
-from sparkloom.llm.training_order import in_training_order, read_ranks, token_sequences
+from sparkloom.llm.training_order import in_training_order, read_ranks, stored_in_order, token_sequences
 from sparkloom.llm.url_rules import UNWANTED_WORDS, judge_urls, site_rules, word_rules
+from sparkloom.session import scratch_path
 from sparkloom.sources.tables import read_table
 
 # Sites that the collection takes or leaves; the longest one that fits a page decides.
@@ -87,10 +88,13 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def document_training_order(spark: SparkSession, base_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """Token sequences of all documents in training order.
+    """Token sequences of all documents in training order, as read from the shard files.
 
+    The files are written to a new folder ``training-order-...`` in the shared
+    checkpoint folder and stay there for training to read.
     ``tokenizer`` is a file of token ranks; by default the byte-level one in
     the folder that the environment variable TOKENIZER_DIR names.
     """
     ranks = read_ranks(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return in_training_order(token_sequences(read_table(spark, base_dir, "documents"), ranks), ORDER_KEY)
+    ordered = in_training_order(token_sequences(read_table(spark, base_dir, "documents"), ranks), ORDER_KEY)
+    return stored_in_order(ordered, scratch_path(spark, "training-order"))

@@ -158,3 +158,22 @@ def read_from(folder: str, slot: int, length: int = SEQUENCE_TOKENS,
             while data := file.read(stride):
                 yield np.frombuffer(data, dtype=TOKEN_TYPE)
         shard, skip = shard + 1, 0
+
+
+def stored_in_order(ordered: DataFrame, folder: str, length: int = SEQUENCE_TOKENS,
+                    shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
+    """Write the shard files of ``ordered`` to ``folder`` and return its rows with the tokens that the files hold."""
+    write_shards(ordered, folder)
+
+    def read(slots: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        at, stored = None, None
+        for batch in slots:
+            tokens = []
+            for slot in batch:
+                if slot != at:  # in training order only the first one
+                    stored = read_from(folder, slot, length, shard_sequences)
+                tokens.append(next(stored).tobytes())
+                at = slot + 1
+            yield pd.Series(tokens, dtype=object)
+
+    return ordered.withColumn("tokens", F.pandas_udf(read, "binary")("slot"))

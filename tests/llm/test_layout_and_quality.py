@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from sparkloom.llm import jobs
 from sparkloom.llm import training_order as order
 from sparkloom.llm.mixing import apportion, mix_plan, mixed_documents, source_targets
 from sparkloom.llm.quality import jensen_shannon, judge_quality, measure
@@ -102,6 +103,13 @@ def test_shard_files_give_the_texts_back(spark, tmp_path):
     assert order.in_training_order(order.token_sequences(docs.limit(0), ranks), 5).count() == 0
 
 
+def test_training_order_job_stores_what_it_returns(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(jobs, "scratch_path", lambda spark, label: str(tmp_path / label))
+    rows = jobs.document_training_order(spark, data_dir("sf0.001"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    tokens = [bytes(r.tokens) for r in rows.orderBy("slot").collect()]
+    assert tokens and [x.tobytes() for x in order.read_from(str(tmp_path / "training-order"), 0)] == tokens
+
+
 def test_measures():
     assert measure("a b c\n\na b c\n \nd# é") == (8, 9, 1, 1, 6)
     assert measure(None) == measure("") == (0, 0, 0, 0, 0) and measure("a b") == (2, 2, 0, 0, 0)
