@@ -30,11 +30,13 @@ SPLIT_COST = 1.0
 
 # Elements that stand in a line of text; all others start and end a block.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
-             "strike strong sub sup time tt u var wbr".split())
+             "strike strong sub sup time tt u var wbr "
+             "math mi mn mo ms mtext mspace mrow mfrac msqrt mroot mstyle merror mpadded mphantom menclose msub msup msubsup "
+             "munder mover munderover mmultiscripts semantics annotation annotation-xml mtable mtr mtd".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is no text of the page.
-UNSEEN = set("script style title noscript template svg math iframe object canvas audio video textarea select button "
-             "option".split())
+UNSEEN = set("script style title noscript template svg iframe object canvas audio video textarea select button "
+             "datalist".split())
 # A start tag of one of these ends an open one of the same row.
 SIBLINGS = [{"p"}, {"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}]
 # Words of tag names, classes, ids and roles.
@@ -71,7 +73,7 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes = [Node("html", -1, 0, 0)]
         self.blocks: list[tuple[int, str]] = []
-        self._open, self._unseen, self._links, self._text = [0], None, 0, []
+        self._open, self._unseen, self._links, self._text = [0], [], 0, []
         self.feed(html or "")
         self.close()
         self._end_block()
@@ -82,12 +84,13 @@ class PageTree(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._unseen or tag in UNSEEN:
-            self._unseen = self._unseen or tag
+            if tag not in VOID and not (tag in UNSEEN and tag in self._unseen):
+                self._unseen.append(tag)
             return
         if tag == "a":
             self._links = 1
         if tag in INLINE:
-            if tag == "br":
+            if tag in ("br", "mtd"):
                 self._text.append(" ")
             return
         self._end_block()
@@ -108,9 +111,14 @@ class PageTree(HTMLParser):
         self.nodes.append(Node(tag, parent, len(self._open) - 1, name))
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unseen:
-            self._unseen = None if tag == self._unseen else self._unseen
-        elif tag == "a":
+        if tag in self._unseen:
+            while self._unseen.pop() != tag:
+                pass
+            return
+        if self._unseen and all(self.nodes[i].tag != tag for i in self._open[1:]):
+            return
+        self._unseen = []  # also where an enclosing element ends before the unseen one does
+        if tag == "a":
             self._links = 0
         elif tag not in INLINE:
             self._end_block()

@@ -26,6 +26,15 @@ def test_comments_inside_an_article_are_left_out():
     assert main_text(page, NAMES_ONLY) == "A & B First boldtext, two lines. Second."
 
 
+@pytest.mark.parametrize("inner, text", [
+    ("<datalist><option value=a><option value=b></datalist><p>Third.", " Third."),
+    ("<select><option>a<option>b</select><p>Third.", " Third."),
+    ("<div><button><div>Buy</div> now</div><p>Third.", " Third."),
+    ("<p>So <math><mi>a</mi><mo>=</mo><mn>2</mn></math> holds.", " So a=2 holds.")])
+def test_only_unseen_elements_are_skipped(inner, text):
+    assert main_text(PAGE.format(inner=inner), NAMES_ONLY) == "A & B First boldtext, two lines. Second." + text
+
+
 def slow_edits(item, text):
     row = [0] * (len(text) + 1)
     for i, c in enumerate(item, 1):
