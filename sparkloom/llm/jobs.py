@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkloom.llm.decontamination import benchmark_matches
+from sparkloom.llm.fingerprints import fingerprint_groups
 from sparkloom.llm.html_text import extract_main_text, fit_node_model
 from sparkloom.llm.language import fit_language_filter, identify_languages
 from sparkloom.llm.learning import held_out
+from sparkloom.llm.lexical_search import best_documents
 from sparkloom.llm.mixing import mix_plan
 from sparkloom.llm.near_duplicates import near_duplicate_groups
 from sparkloom.llm.quality import judge_quality
@@ -98,3 +100,13 @@ def document_training_order(spark: SparkSession, base_dir: str, tokenizer: str |
     ranks = read_ranks(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     ordered = in_training_order(token_sequences(read_table(spark, base_dir, "documents"), ranks), ORDER_KEY)
     return stored_in_order(ordered, scratch_path(spark, "training-order"))
+
+
+def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by its terms."""
+    return best_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprint of every document, and the group that close fingerprints link it to."""
+    return fingerprint_groups(read_table(spark, base_dir, "documents"))
