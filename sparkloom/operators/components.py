@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkloom.operators.joins import lookup
 from sparkloom.session import cut_lineage
 
 
@@ -15,7 +16,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     them, first those above the node, then those below it. That keeps one
     link per node in the end and needs about log(longest path) rounds. The
     minima are ordinary aggregates, so a node with very many links is folded
-    before the shuffle. Links with a null end, and links of a node to itself,
+    before the shuffle, and its minimum is broadcast to its links. Links with a null end, and links of a node to itself,
     only declare their nodes.
     """
     ends = links.select(F.col(a).alias("u"), F.col(b).alias("v"))
@@ -37,16 +38,20 @@ def _settled(edges: DataFrame) -> bool:
     return (roles.agg(F.max("roles")).first()[0] or 0) <= 1
 
 
+def _with_least(links: DataFrame) -> DataFrame:
+    """Every link (u, v) with m, the least v of its u."""
+    least = links.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
+    return lookup(links, least.select("u", "m"), "u", least.select("u", "n"))
+
+
 def _point_up(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the least of the node and its neighbours."""
-    both = edges.union(edges.select("v", "u"))
-    least = both.groupBy("u").agg(F.min("v").alias("m"))
-    return both.join(least, "u").where("v > u").select(
+    return _with_least(edges.union(edges.select("v", "u"))).where("v > u").select(
         F.col("v").alias("u"), F.least("m", "u").alias("v")).distinct()
 
 
 def _point_down(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the least of them."""
-    least = edges.groupBy("u").agg(F.min("v").alias("m"))
-    moved = edges.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return moved.union(least.select("u", F.col("m").alias("v"))).distinct()
+    linked = _with_least(edges)
+    return (linked.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .union(linked.where("v = m").select("u", "v")).distinct())

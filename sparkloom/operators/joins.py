@@ -40,3 +40,24 @@ def shuffled(df: DataFrame) -> DataFrame:
     the join shuffled, which spills and scales with the cluster.
     """
     return df.hint("merge")
+
+
+# A key counts as hot when it holds more than this part of all rows, so there are at most as many hot keys.
+HOT_KEY_PARTS = 1000
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, counts: DataFrame | None = None) -> DataFrame:
+    """Left join of ``rows`` with ``table``, which has one row per ``key``, whatever share of the rows a key holds.
+
+    At most ``HOT_KEY_PARTS`` keys are hot; their table rows are broadcast, so the
+    rows of a hot key stay where they are. All other rows are shuffled. ``rows``
+    is read several times and should be stored; its keys are not null.
+    ``counts`` (key, n) are the rows of each key, if known.
+    """
+    many = rows.count() // HOT_KEY_PARTS
+    counts = rows.groupBy(key).agg(F.count("*").alias("n")) if counts is None else counts
+    hot = counts.where(F.col("n") > many).select(key)
+    values = F.broadcast(hot.join(table, key, "left").withColumn("_hot", F.lit(True)))
+    marked = rows.join(values, key, "left")
+    others = marked.where("_hot IS NULL").select(rows.columns).join(table, key, "left")
+    return marked.where("_hot").drop("_hot").unionByName(others)
