@@ -25,7 +25,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     edges = cut_lineage(ends.where("u != v").select(
         F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
     while not _settled(edges):
-        edges = cut_lineage(_point_down(_point_up(edges)))
+        edges = cut_lineage(_point_down(cut_lineage(_point_up(edges))))
     return (nodes.join(edges.withColumnsRenamed({"u": "node", "v": "component"}), "node", "left")
             .select("node", F.coalesce("component", "node").alias("component")))
 
