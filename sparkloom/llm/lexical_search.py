@@ -8,17 +8,17 @@ shrinks with the document's length. The search is exact:
 2. The lists of an item's rarest terms give its first candidates. The score of
    the last one that would be returned is a threshold that results must reach.
 3. An item's most frequent terms together can't reach that threshold, so every
-   result stands in the posting list of one of its other terms. These lists are
-   sorted by document similarity and cut into blocks. A block's summary is the
-   largest impact of each term among its documents. Where the summary's own
-   score misses an item's threshold, so does every document of the block, and
-   the block is skipped. All other blocks are scored.
+   result stands in the posting list of one of its other terms. Documents are
+   sorted by similarity, so that each term's list falls into blocks of similar
+   ones. A block's summary is the largest impact of each term among its
+   documents. Where the summary's own score misses an item's threshold, so does
+   every document of the block, and the block is skipped. All others are scored.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import batched, repeat
@@ -37,6 +37,8 @@ BLOCK_DOCS = 64
 FIRST_POSTINGS = 1000
 # Items searched in one pass over the documents; their terms are sent to every task.
 ITEMS_AT_ONCE = 10_000
+# Weighted impacts of documents for one item that a task holds at once.
+GAINS_AT_ONCE = 2_000_000
 # Letters and digits of ASCII and all bytes beyond it make terms; everything else divides them.
 _FOLDED = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower())
 _FRAMES = Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]
@@ -76,9 +78,10 @@ def _search(docs: DataFrame, items: list, results: int) -> DataFrame:
     vectors = cut_lineage(docs.select("doc_id", "text").mapInPandas(
         _vectors(numbers), "doc_id long, n_terms long, likeness long, terms array<int>, counts array<int>"))
     total, length = vectors.agg(F.count("*"), F.sum("n_terms")).first()
-    vectors = vectors.where(F.size("terms") > 0).select("doc_id", "likeness", "terms", F.expr(
-        f"transform(counts, c -> int((1000000000L * c) div (1000L * c + 12 * (75 + (25 * n_terms * {total}) div {length or 1}))))")
-        .alias("impacts"))
+    impact = f"(1000000000L * c) div (1000L * c + 12 * (75 + (25 * n_terms * {total}) div {length or 1}))"
+    vectors = cut_lineage(vectors.where(F.size("terms") > 0).repartitionByRange("likeness", "doc_id")
+                          .sortWithinPartitions("likeness", "doc_id")
+                          .select("doc_id", "terms", F.expr(f"transform(counts, c -> int({impact}))").alias("impacts")))
     held = {row.term: row for row in vectors.select(F.explode(F.arrays_zip("terms", "impacts")).alias("t")).groupBy(
         F.col("t.terms").alias("term")).agg(F.count("*").alias("df"), F.max("t.impacts").alias("most")).collect()}
     df, most = (np.array([getattr(held[t], name) if t in held else 0 for t in range(len(numbers))], dtype=np.int64)
@@ -131,73 +134,39 @@ def _vectors(numbers: dict[bytes, int]) -> _FRAMES:
 
 def _scores(vectors: DataFrame, items: list[Item], lists: dict[int, int], least: dict[int, int], n_terms: int) -> DataFrame:
     """(item, doc_id, score) of every document in the lists of each item's first ``lists`` terms that reaches its threshold."""
-    readers = defaultdict(list)
-    for item in items:
-        for place, term in enumerate(item.terms[:lists[item.number]].tolist()):
-            readers[term].append((item, place))
-    return (posting_blocks(vectors, np.isin(np.arange(n_terms), list(readers)))
-            .mapInPandas(_scorer(dict(readers), least, n_terms), "item int, doc_id long, score long"))
-
-
-def posting_blocks(vectors: DataFrame, listed: np.ndarray) -> DataFrame:
-    """The posting lists of the terms marked in ``listed``, cut into blocks of similar documents.
-
-    A row has a block's term, doc_ids, where each one's vector begins (starts) in
-    terms and impacts, and the largest impact of every term (top_terms, top_impacts).
-    """
-    postings = vectors.mapInPandas(_postings(listed), "term int, likeness long, doc_id long, terms array<int>, impacts array<int>")
-    return (postings.repartitionByRange("term", "likeness", "doc_id").sortWithinPartitions("term", "likeness", "doc_id")
-            .mapInPandas(_blocks, "term int, doc_ids array<long>, starts array<int>, terms array<int>, impacts array<int>,"
-                                  " top_terms array<int>, top_impacts array<int>"))
-
+    step = max(1, GAINS_AT_ONCE // max(1, *(len(item.terms) for item in items)))
 
-def _postings(listed: np.ndarray) -> _FRAMES:
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for start in range(0, len(frame), 1000):
-                part = frame.iloc[start:start + 1000]
-                terms = np.concatenate(part.terms.to_numpy())
-                row = np.repeat(np.arange(len(part)), part.terms.map(len))[listed[terms]]
-                yield part.iloc[row].assign(term=terms[listed[terms]])[["term", "likeness", "doc_id", "terms", "impacts"]]
-
-    return run
+            for start in range(0, len(frame), step):
+                yield from _score_lists(frame.iloc[start:start + step], items, lists, least, n_terms)
 
+    return vectors.mapInPandas(run, "item int, doc_id long, score long")
 
-def _blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        rows = []
-        place = frame.groupby("term").cumcount() // BLOCK_DOCS
-        for (term, _), block in frame.groupby(["term", place], sort=False):
-            lengths = block.terms.map(len).to_numpy()
-            terms, impacts = np.concatenate(block.terms.to_numpy()), np.concatenate(block.impacts.to_numpy())
-            order = np.argsort(terms, kind="stable")
-            firsts = np.flatnonzero(np.diff(terms[order], prepend=-1))
-            rows.append((term, block.doc_id.to_numpy(dtype=object, na_value=None), np.cumsum(lengths) - lengths, terms, impacts,
-                         terms[order][firsts], np.maximum.reduceat(impacts[order], firsts)))
-        yield pd.DataFrame(rows, columns=["term", "doc_ids", "starts", "terms", "impacts", "top_terms", "top_impacts"])
 
-
-def _scorer(readers: dict[int, list[tuple[Item, int]]], least: dict[int, int], n_terms: int) -> _FRAMES:
-    """Score each block for the items that read its list, unless its summary misses their thresholds."""
-
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        weight, seen = np.zeros(n_terms, dtype=np.int64), np.zeros(n_terms, dtype=bool)
-        for frame in frames:
-            found = []
-            for block in frame.itertuples():
-                for item, place in readers[block.term]:
-                    threshold = least.get(item.number, 1)
-                    weight[item.terms] = item.weights
-                    if weight[block.top_terms] @ block.top_impacts.astype(np.int64) >= threshold:
-                        scores = np.add.reduceat(weight[block.terms] * block.impacts, block.starts)
-                        # A document in several of an item's lists counts in the first one.
-                        seen[item.terms[:place]] = True
-                        fits = (scores >= threshold) & ~np.logical_or.reduceat(seen[block.terms], block.starts)
-                        seen[item.terms[:place]] = False
-                        found.append(pd.DataFrame({"item": item.number, "doc_id": pd.array(block.doc_ids[fits], dtype="Int64"),
-                                                   "score": scores[fits]}))
-                    weight[item.terms] = 0
-            if found:
-                yield pd.concat(found)
-
-    return run
+def _score_lists(docs: pd.DataFrame, items: list[Item], lists: dict[int, int], least: dict[int, int],
+                 n_terms: int) -> Iterator[pd.DataFrame]:
+    """Read the posting lists of neighbouring documents block by block."""
+    holders = np.repeat(np.arange(len(docs)), docs.terms.map(len))
+    terms, impacts = np.concatenate(docs.terms.to_numpy()), np.concatenate(docs.impacts.to_numpy())
+    order = np.argsort(terms, kind="stable")  # by term, with similar documents side by side
+    begins = np.searchsorted(terms[order], np.arange(n_terms + 1))
+    holders, impacts = holders[order], impacts[order].astype(np.int64)
+    for item in items:
+        threshold, sizes = least.get(item.number, 1), begins[item.terms + 1] - begins[item.terms]
+        place = np.repeat(np.arange(len(sizes)), sizes)
+        within = np.arange(len(place)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        at = begins[item.terms[place]] + within
+        gains = np.zeros((len(sizes), len(docs)), dtype=np.int64)
+        gains[place, holders[at]] = impacts[at] * item.weights[place]
+
+        listed = holders[at[:sizes[:lists[item.number]].sum()]]
+        if not len(listed):
+            continue
+        blocks = np.flatnonzero(within[:len(listed)] % BLOCK_DOCS == 0)
+        summaries = np.maximum.reduceat(gains[:, listed], blocks, axis=1)
+        open_blocks = summaries.sum(axis=0) >= threshold
+        read = np.unique(listed[np.repeat(open_blocks, np.diff(blocks, append=len(listed)))])
+        scores = gains[:, read].sum(axis=0)
+        fits = scores >= threshold
+        yield pd.DataFrame({"item": item.number, "doc_id": docs.doc_id.astype("Int64").array[read[fits]], "score": scores[fits]})
