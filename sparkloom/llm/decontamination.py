@@ -4,6 +4,7 @@ An item that occurs with at most k edits keeps one of k + 1 pieces intact. So
 each item is cut into that many pieces, one automaton finds all pieces in a
 text, and the item is then aligned around each hit by Myers' bit-parallel
 edit distance. Texts are compared as lower-case words with single spaces.
+Items under ``LEAST_CHARS`` characters must occur as whole words, without edits.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 # One edit is allowed for this many characters of an item.
 CHARS_PER_EDIT = 20
-# Shorter items occur by chance in clean texts and are not looked for.
+# Shorter items with an edit occur by chance in clean texts; they must match exactly, as whole words.
 LEAST_CHARS = 32
 # Items held by one automaton; more are searched in further passes over the documents.
 BLOCK_ITEMS = 50_000
@@ -59,7 +60,11 @@ class ItemIndex:
         self.items = []
         for item_id, text in items:
             text = normal_text(text)
+            if not text:
+                continue
             if len(text) < LEAST_CHARS:
+                pieces.setdefault(f" {text} ", []).append((len(self.items), 0))
+                self.items.append((item_id, text, 0))
                 continue
             cuts = len(text) // CHARS_PER_EDIT + 1
             bounds = [len(text) * i // cuts for i in range(cuts + 1)]
@@ -75,7 +80,7 @@ class ItemIndex:
         """(item id, edits, end in the normalised text) of each item's first occurrence."""
         if not self.items:
             return
-        text = normal_text(text)
+        text = f" {normal_text(text)} "
         found, tried = set(), set()
         for last, (length, uses) in self.automaton.iter(text):
             for item, offset in uses:
@@ -88,7 +93,7 @@ class ItemIndex:
                 edits, end = best_alignment(wanted, text[low:start + len(wanted) + allowed])
                 if edits <= allowed:
                     found.add(item)
-                    yield item_id, edits, low + end
+                    yield item_id, edits, low + end - 1
 
 
 def _blocks(items: DataFrame) -> Iterator[list[tuple[int, str | None]]]:
@@ -104,8 +109,8 @@ def benchmark_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
     """(doc_id, item_id, edits, end) for every document (doc_id, text) and item (item_id, text) it contains.
 
     ``end`` is where the item ends in the document's normalised text. Null and
-    empty texts contain nothing, and items under ``LEAST_CHARS`` characters
-    are not looked for. Repeated rows give repeated matches.
+    empty texts contain nothing, and an item without words occurs nowhere.
+    Repeated rows give repeated matches.
     """
     schema = "doc_id long, item_id long, edits int, end int"
 

@@ -70,8 +70,12 @@ def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Shard of every document, and its place there; shards have near-equal bytes."""
-    return shard_records(read_table(spark, base_dir, "documents"), SHARDS).select(
+    """Shard of every document, and its place there; shards have near-equal bytes.
+
+    The map from virtual slots to shards stays in a new folder ``slot-maps-...``
+    in the shared checkpoint folder, for a later rebalancing to start from.
+    """
+    return shard_records(read_table(spark, base_dir, "documents"), SHARDS, scratch_path(spark, "slot-maps")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
 

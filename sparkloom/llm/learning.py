@@ -1,4 +1,4 @@
-"""Choosing the rows that classifiers learn from."""
+"""Helpers that several operators share: rows that classifiers learn from, and names for added columns."""
 
 from __future__ import annotations
 
@@ -12,6 +12,17 @@ from pyspark.sql import functions as F
 _STEPS = 1_000_000
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """The given names, each lengthened until ``df`` has no such column."""
+    taken = {column.lower() for column in df.columns}
+    free = []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        free.append(name)
+    return free
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """True for the fifth of documents that no classifier learns from; also where the id is null."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(True))

@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkloom.llm.learning import free_names
 from sparkloom.llm.shingles import (MinHasher, similarity_margin, min_samples, mix, odd_sketch,
                                     shingle_set)
 from sparkloom.operators.components import connected_components
@@ -53,10 +54,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that their groups keep; of rows with equal doc_id and text only one."""
-    kept = _grouped(docs).where("kept").select(F.col("text_hash").alias("_kept"), F.col("doc_id").alias("_id")).distinct()
-    hashed = docs.withColumn("_hash", F.xxhash64("text"))
-    return (hashed.join(kept, (F.col("_hash") == F.col("_kept")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-            .dropDuplicates(["_hash", "doc_id"]).drop("_hash"))
+    text_hash, kept_hash, kept_id = free_names(docs, "text_hash", "kept_hash", "kept_id")
+    kept = _grouped(docs).where("kept").select(F.col("text_hash").alias(kept_hash), F.col("doc_id").alias(kept_id)).distinct()
+    hashed = docs.withColumn(text_hash, F.xxhash64("text"))
+    return (hashed.join(kept, (F.col(text_hash) == F.col(kept_hash)) & F.col("doc_id").eqNullSafe(F.col(kept_id)), "left_semi")
+            .dropDuplicates([text_hash, "doc_id"]).drop(text_hash))
 
 
 def _grouped(docs: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkloom.llm.learning import free_names
+
 VIRTUAL_SLOTS = 8192
 
 
@@ -76,29 +78,35 @@ class SlotMap:
         return cls([row.shard for row in rows], version)
 
 
-def shard_records(docs: DataFrame, n_shards: int) -> DataFrame:
+def shard_records(docs: DataFrame, n_shards: int, maps: str | None = None) -> DataFrame:
     """Every row of ``docs`` (doc_id, text) with size, text_crc32, virtual_slot, shard and slot.
 
     ``size`` is the UTF-8 length of the text plus 8. ``slot`` counts a shard's
     records from 0 without gaps, in the order of virtual slots and ids. A
     null text counts as empty. Rows without an id hash by their text. Other
-    columns stay; those with one of the new names are replaced.
+    columns stay; those with one of the new names are replaced. With ``maps``,
+    the slot map is stored in that folder as version 0, and shards are assigned
+    as it says there.
     """
     text = F.coalesce("text", F.lit(""))
+    key_name, first_name, order_name = free_names(docs, "key", "first", "order")
     key = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.col("doc_id"))
     sized = (docs.withColumns({"size": F.octet_length(text).cast("long") + 8, "text_crc32": F.crc32(text.cast("binary")),
-                               "_key": key}).withColumn("virtual_slot", virtual_slot("_key")).drop("_key", "shard", "slot"))
+                               key_name: key}).withColumn("virtual_slot", virtual_slot(key_name)).drop(key_name, "shard", "slot"))
     counts = sized.groupBy("virtual_slot").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     loads, rows = [0] * VIRTUAL_SLOTS, [0] * VIRTUAL_SLOTS
     for slot, size, n in counts:
         loads[slot], rows[slot] = size, n
     slot_map = SlotMap.balanced(loads, n_shards)
+    if maps:
+        slot_map.save(docs.sparkSession, maps)
+        slot_map = SlotMap.load(docs.sparkSession, maps, slot_map.version)
     first, filled = [], [0] * n_shards
     for slot, shard in enumerate(slot_map.shards):
         first.append(filled[shard])
         filled[shard] += rows[slot]
     places = docs.sparkSession.createDataFrame(
-        list(zip(range(VIRTUAL_SLOTS), slot_map.shards, first)), "virtual_slot int, shard int, first long")
+        list(zip(range(VIRTUAL_SLOTS), slot_map.shards, first)), f"virtual_slot int, shard int, {first_name} long")
     order = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32", "size"))
-    return (sized.withColumn("_order", order).join(F.broadcast(places), "virtual_slot")
-            .withColumn("slot", F.col("first") + F.col("_order") - 1).drop("first", "_order"))
+    return (sized.withColumn(order_name, order).join(F.broadcast(places), "virtual_slot")
+            .withColumn("slot", F.col(first_name) + F.col(order_name) - 1).drop(first_name, order_name))

@@ -21,9 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkloom.llm.shingles import mix
-from sparkloom.session import cut_lineage
+from sparkloom.session import cut_lineage, scratch_path
 
 SEQUENCE_TOKENS = 512
+# Shard files are written in so many turns; only one turn's tokens are in a shuffle at a time.
+TURNS = 4
 SHARD_SEQUENCES = 65_536
 # How byte-pair encodings of this kind split a text before merging.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -97,15 +99,17 @@ def in_training_order(sequences: DataFrame, key: int, length: int = SEQUENCE_TOK
     Slots run from 0 without gaps. ``tokens`` is filled up with zero bytes to
     the length of a full sequence; ``n_tokens`` tells how many count.
     """
-    fixed = cut_lineage(sequences)  # its partitions and their order no longer change
-    numbered = fixed.withColumn("_id", F.monotonically_increasing_id())
+    # Stored with its number, a sequence keeps its place whatever is read again later.
+    path = scratch_path(sequences.sparkSession, "sequences")
+    sequences.withColumn("_id", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    numbered = sequences.sparkSession.read.parquet(path)
     partition = F.shiftright("_id", 33)
     counts = dict(numbered.groupBy(partition.alias("p")).count().collect())
     total, first = 0, []
     for p in sorted(counts):
         first.append((p, total))
         total += counts[p]
-    starts = F.broadcast(fixed.sparkSession.createDataFrame(first, "_partition long, _first long"))
+    starts = F.broadcast(numbered.sparkSession.createDataFrame(first, "_partition long, _first long"))
     permutation = Permutation(total, key)
     slot = F.pandas_udf(lambda at: pd.Series(permutation(at.to_numpy())), "long")
     return (numbered.join(starts, partition == F.col("_partition"))
@@ -163,7 +167,8 @@ def read_from(folder: str, slot: int, length: int = SEQUENCE_TOKENS,
 def stored_in_order(ordered: DataFrame, folder: str, length: int = SEQUENCE_TOKENS,
                     shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
     """Write the shard files of ``ordered`` to ``folder`` and return its rows with the tokens that the files hold."""
-    write_shards(ordered, folder)
+    for turn in range(TURNS):
+        write_shards(ordered.where(F.col("shard") % TURNS == turn), folder)
 
     def read(slots: Iterator[pd.Series]) -> Iterator[pd.Series]:
         at, stored = None, None
@@ -176,4 +181,4 @@ def stored_in_order(ordered: DataFrame, folder: str, length: int = SEQUENCE_TOKE
                 at = slot + 1
             yield pd.Series(tokens, dtype=object)
 
-    return ordered.withColumn("tokens", F.pandas_udf(read, "binary")("slot"))
+    return ordered.drop("tokens").withColumn("tokens", F.pandas_udf(read, "binary")("slot"))

@@ -66,12 +66,13 @@ def test_every_item_within_its_edits_is_found():
 
 def test_benchmark_tables(spark):
     item = "The quick brown fox jumps over the lazy dog near the river"
-    items = spark.createDataFrame([(1, item), (1, item), (2, "fox"), (3, None)], "item_id long, text string")
-    docs = spark.createDataFrame([(1, f"Well: {item.upper()}!"), (2, "A fox."), (3, None), (None, item), (5, "")],
+    items = spark.createDataFrame([(1, item), (1, item), (2, "Fox!"), (3, None), (4, "--")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"Well: {item.upper()}!"), (2, "A fox."), (3, None), (None, item), (5, ""), (6, "Foxes, outfox. Fo x")],
                                  "doc_id long, text string")
     assert sorted(((r.doc_id, r.item_id, r.edits) for r in benchmark_matches(docs, items).collect()), key=str) == [
-        (1, 1, 0), (None, 1, 0)]
-    assert sorted(r.doc_id for r in without_benchmark_items(docs, items).collect()) == [2, 3, 5]
+        (1, 1, 0), (1, 2, 0), (2, 2, 0), (None, 1, 0), (None, 2, 0)]
+    assert [(r.doc_id, r.end) for r in benchmark_matches(docs.where("doc_id = 2"), items).collect()] == [(2, 5)]
+    assert sorted(r.doc_id for r in without_benchmark_items(docs, items).collect()) == [3, 5, 6]
     assert benchmark_matches(docs, items.limit(0)).count() == 0
     assert without_benchmark_items(docs.limit(0), items).count() == 0
 
