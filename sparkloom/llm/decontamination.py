@@ -63,7 +63,7 @@ class ItemIndex:
             if not text:
                 continue
             if len(text) < LEAST_CHARS:
-                pieces.setdefault(f" {text} ", []).append((len(self.items), 0))
+                pieces.setdefault(f" {text} ", []).append((len(self.items), -1))  # the item itself starts after the space
                 self.items.append((item_id, text, 0))
                 continue
             cuts = len(text) // CHARS_PER_EDIT + 1

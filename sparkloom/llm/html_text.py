@@ -27,6 +27,8 @@ from sparkloom.llm.learning import bounded_sample
 SAMPLE_PAGES = 1_000
 # What a node's own verdict must gain over leaving the choice to its children.
 SPLIT_COST = 1.0
+# Log odds, at most, of a node that is named navigation, sidebar, advert or the like.
+NAMED_OTHER = -2.0
 
 # Elements that stand in a line of text; all others start and end a block.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
@@ -46,6 +48,8 @@ OTHER_NAMES = set("ad ads advert advertisement alert aside banner breadcrumb bre
                   "navigation newsletter notice pagination popup promo promotion related replies reply respond search "
                   "share sharing sidebar signup social sponsor sponsored subscribe toc toolbar widget".split())
 _NAME = re.compile(r"[a-z]+")
+# A class like "has-sidebar" tells what an element holds, not what it is.
+_HOLDS = re.compile(r"(?<!\S)(?:has|with|without|no|hide|show)[-_]\S+")
 
 FEATURES = ["name", "depth", "chars", "link_share", "chars_per_node", "siblings", "place", "parent_share",
             "sentence_marks", "alike_siblings", "paragraph", "list"]
@@ -99,7 +103,8 @@ class PageTree(HTMLParser):
                 self._open.pop()
         if tag in VOID or tag in ("html", "head", "body"):
             return
-        words = set(_NAME.findall(" ".join([tag, *(v.lower() for k, v in attrs if v and k in ("class", "id", "role"))])))
+        named = " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role"))
+        words = {tag, *_NAME.findall(_HOLDS.sub(" ", named))}
         parent = self._open[-1]
         name = self.nodes[parent].name
         if words & OTHER_NAMES and not (name > 0 and tag == "header"):  # an article's own header has its title
@@ -135,10 +140,16 @@ class PageTree(HTMLParser):
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._text).split()):
-            node = self.nodes[self._open[-1]]
+            at = self._open[-1]
+            if not at:  # text that stands loose in the page's body is a paragraph of its own
+                at = len(self.nodes)
+                self.nodes[0].children.append(at)
+                self.nodes.append(Node("p", 0, 1, 0, linked=self.nodes[0].linked))
+                self.nodes[0].linked = 0
+            node = self.nodes[at]
             node.chars += len(text)
             node.marks += sum(map(text.count, ".!?"))
-            self.blocks.append((self._open[-1], text))
+            self.blocks.append((at, text))
         self._text = []
 
     def features(self) -> np.ndarray:
@@ -227,7 +238,9 @@ def main_text(html: str | None, model: NodeModel) -> str:
     White space inside a block becomes one space. A null page is empty.
     """
     tree = PageTree(html)
-    score = model.log_odds(tree.features())
+    features = tree.features()
+    score = model.log_odds(features)
+    score = np.where(features[:, 0] < 0, np.minimum(score, NAMED_OTHER), score)
     nodes = tree.nodes
     keep, drop, best = score.copy(), -score, np.zeros(len(nodes))
     choice = np.zeros(len(nodes), dtype=int)

@@ -18,13 +18,14 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkloom.llm.learning import bounded_sample
+from sparkloom.llm.learning import sample_of_each
 from sparkloom.session import cut_lineage
 
-# Labelled documents to learn from.
+# Documents of each label to learn from.
 SAMPLE_DOCUMENTS = 20_000
-# Hashed terms that the machine weighs: the most telling ones, if chance hardly explains them.
-TERMS = 512
+# Hashed terms that the machine weighs: first those that tell the label alone, where chance hardly
+# explains it, then the most frequent others, which may tell it in pairs.
+TERMS = 1024
 LEAST_CHI_SQUARE = 20.0
 BUCKETS = 1 << 24
 FACTORS = 4
@@ -56,35 +57,42 @@ class ToxicityModel:
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Learn from (doc_id, text, toxic), with toxic 0 or 1; null labels are left out.
 
-    Rows of one label only give a model that always answers with it.
+    Each label is sampled for itself, so that a rare one is learned from all its
+    documents; the model's bias then allows for how frequent it really is. A
+    document with two labels counts once for each. Rows of one label only give a
+    model that always answers with it.
     """
-    sample = bounded_sample(labelled.where("toxic IN (0, 1)").select("doc_id", "text", "toxic"), SAMPLE_DOCUMENTS)
+    known = labelled.where("toxic IN (0, 1)").select("doc_id", "text", F.col("toxic").cast("int"))
+    everywhere, everywhere_toxic = known.agg(F.count("*"), F.sum("toxic")).first()
+    sample = sample_of_each(known, "toxic", SAMPLE_DOCUMENTS)
     terms = F.pandas_udf(lambda texts: texts.map(lambda t: sorted(hashed_terms(t))), "array<int>")
     rows = cut_lineage(sample.select("toxic", terms("text").alias("terms")))
     n, n_toxic = rows.agg(F.count("*"), F.sum("toxic")).first()
     nothing = np.zeros(0), np.zeros((0, FACTORS))
     if not n or n_toxic in (0, n):
         return ToxicityModel({}, 30.0 if n_toxic else -30.0, *nothing)
+    odds = everywhere_toxic / (everywhere - everywhere_toxic)
     places = {term: place for place, term in enumerate(_telling_terms(rows, n, n_toxic / n))}
     if not places:
-        return ToxicityModel({}, float(np.log(n_toxic / (n - n_toxic))), *nothing)
-    known = rows.select("toxic", F.array_intersect("terms", F.lit(list(places)))).collect()
+        return ToxicityModel({}, float(np.log(odds)), *nothing)
+    found = rows.select("toxic", F.array_intersect("terms", F.lit(list(places)))).collect()
     examples = labelled.sparkSession.createDataFrame(
-        [(float(toxic), Vectors.sparse(len(places), {places[t]: 1.0 for t in found})) for toxic, found in known],
+        [(float(toxic), Vectors.sparse(len(places), {places[t]: 1.0 for t in terms})) for toxic, terms in found],
         ["label", "features"]).coalesce(1).cache()
-    model = FMClassifier(factorSize=FACTORS, maxIter=100, stepSize=0.1, regParam=1e-4, initStd=0.01, seed=5).fit(examples)
+    model = FMClassifier(factorSize=FACTORS, maxIter=100, stepSize=0.1, regParam=1e-3, initStd=0.1, seed=5).fit(examples)
     examples.unpersist()
-    return ToxicityModel(places, model.intercept, model.linear.toArray(), model.factors.toArray())
+    bias = model.intercept + float(np.log(odds * (n - n_toxic) / n_toxic))
+    return ToxicityModel(places, bias, model.linear.toArray(), model.factors.toArray())
 
 
 def _telling_terms(rows: DataFrame, n: int, share: float) -> list[int]:
-    """Up to ``TERMS`` buckets whose presence tells most about the label (chi-square)."""
+    """Up to ``TERMS`` buckets: those whose presence tells about the label (chi-square), then the most frequent others."""
     seen = (rows.select(F.explode("terms").alias("term"), "toxic").groupBy("term")
             .agg(F.count("*").alias("seen"), F.sum("toxic").alias("toxic")))
     chi_square = F.pow(F.col("toxic") - F.col("seen") * share, 2) / (
         F.col("seen") * (1 - F.col("seen") / (n + 1)) * share * (1 - share))
-    best = (seen.where("seen >= 3").withColumn("chi_square", chi_square).where(F.col("chi_square") >= LEAST_CHI_SQUARE)
-            .orderBy(F.desc("chi_square"), "term").limit(TERMS))
+    telling = F.when(chi_square >= LEAST_CHI_SQUARE, chi_square)
+    best = seen.where("seen >= 3").orderBy(telling.desc_nulls_last(), F.desc("seen"), "term").limit(TERMS)
     return [row.term for row in best.collect()]
 
 

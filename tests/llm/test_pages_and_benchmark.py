@@ -64,6 +64,15 @@ def test_every_item_within_its_edits_is_found():
         assert [found[0] for found in ItemIndex([(9, item)]).find(text)] == [9]
 
 
+@pytest.mark.parametrize("body, text", [
+    ("Text.<br>More.", "Text. More."),
+    ("Loose text.<nav>Menu</nav><p>And a paragraph.</p>Tail.", "Loose text. And a paragraph. Tail."),
+    ('<div class="layout has-sidebar"><article><p>Main words.</p></article><div class="sidebar">Links</div></div>', "Main words."),
+    ('<div id="with_menu"><main>Main <b>words</b>.</main></div><div role="navigation">Menu</div>', "Main words.")])
+def test_page_layouts(body, text):
+    assert main_text(f"<html><body>{body}</body></html>", NAMES_ONLY) == text
+
+
 def test_benchmark_tables(spark):
     item = "The quick brown fox jumps over the lazy dog near the river"
     items = spark.createDataFrame([(1, item), (1, item), (2, "Fox!"), (3, None), (4, "--")], "item_id long, text string")
