@@ -206,6 +206,11 @@ def _closer_than(r: float) -> Column:
     return (ddx * ddx + ddy * ddy) < F.lit(r * r)
 
 
+def near_pairs(left: DataFrame, right: DataFrame, r: float) -> DataFrame:
+    """Rows of ``left`` (a_x, a_y, ...) with those of ``right`` (x, y, ...) at distance strictly below ``r``."""
+    return _neighbour_candidates(left, right, r, _small(right)).where(_closer_than(r))
+
+
 def within_radius_pairs(points: DataFrame, r: float = 5) -> DataFrame:
     """Ordered point pairs at distance strictly below ``r``, each point with itself too."""
     pts = _valid_points(points)
@@ -235,7 +240,7 @@ def neighbour_counts(points: DataFrame, r: float, probes: DataFrame | None = Non
             .select(F.col("a_x").alias("x"), F.col("a_y").alias("y"), "neighbours"))
 
 
-def _dense_tile_side(r: float) -> int:
+def dense_tile_side(r: float) -> int:
     """Largest tile side s whose points are all closer than r to each other.
 
     Integer points in one tile differ by at most s - 1 per axis.
@@ -250,12 +255,12 @@ def distance_outliers(points: DataFrame, r: float = 5, k: int = 3) -> DataFrame:
     """Points with fewer than ``k`` points (itself included) at distance below ``r``.
 
     Cell pruning (Knorr and Ng): all points in a tile of side
-    ``_dense_tile_side(r)`` are within r of each other, so a tile holding
+    ``dense_tile_side(r)`` are within r of each other, so a tile holding
     at least ``k`` points contains no outlier and is never probed. Dense
     regions, which would otherwise dominate the radius join, drop out
     after one aggregation.
     """
-    side = _dense_tile_side(r)
+    side = dense_tile_side(r)
     weights = _weights(points)
     tiles = [tile(F.col("x"), side).alias("sx"), tile(F.col("y"), side).alias("sy")]
     sparse_tiles = (weights.groupBy(*tiles).agg(F.sum("weight").alias("tile_points"))

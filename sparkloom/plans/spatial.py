@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkloom.operators import spatial as S
+from sparkloom.operators.clusters import density_clusters
 from sparkloom.sources.sinks import sink_text_lines
 from sparkloom.sources.tables import read_table
 
@@ -12,6 +13,8 @@ from sparkloom.sources.tables import read_table
 WINDOW = (2000, 2000, 7000, 7000)
 RADIUS = 5
 MIN_NEIGHBOURS = 3
+CLUSTER_RADIUS = 10
+CLUSTER_NEIGHBOURS = 4
 CELL = 20
 EXTENT = 10_000
 TOP_K = 50
@@ -179,3 +182,8 @@ def write_distance_outliers(spark: SparkSession, base_dir: str, out_dir: str) ->
     df = distance_outliers(spark, base_dir)
     sink_text_lines(df, out_dir, ["x", "y"])
     return df
+
+
+def point_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Density-based cluster of every point, if it belongs to one."""
+    return density_clusters(read_table(spark, base_dir, "grid_points"), CLUSTER_RADIUS, CLUSTER_NEIGHBOURS)
