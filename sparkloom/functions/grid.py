@@ -11,6 +11,26 @@ def tile(coord: Column, size: float) -> Column:
     return F.floor(coord / F.lit(float(size))).cast("bigint")
 
 
+# Tiles of one level are this many times as wide as those of the level below.
+LEVEL_FACTOR = 8
+# Enough for boxes as wide as the range of 32-bit integers.
+LEVELS = 10
+
+
+def level_tile(coord: Column, base: int, level: Column) -> Column:
+    """Index of the tile holding ``coord`` among those of a level; tiles of level 0 have side ``base``."""
+    return F.floor(coord / (F.lit(float(base)) * F.pow(F.lit(LEVEL_FACTOR), level))).cast("bigint")
+
+
+def covering_level(box: tuple[str, str, str, str], base: int, most: int = 512) -> Column:
+    """The least level at which at most ``most`` tiles cover a box (columns x_lo, x_hi, y_lo, y_hi)."""
+    def tiles(level: Column) -> Column:
+        x_lo, x_hi, y_lo, y_hi = (level_tile(F.col(side), base, level) for side in box)
+        return (x_hi - x_lo + 1) * (y_hi - y_lo + 1)
+
+    return F.coalesce(*[F.when(tiles(F.lit(n)) <= most, n) for n in range(LEVELS)], F.lit(LEVELS))
+
+
 def grid_col(x: Column, cell: int, n: int) -> Column:
     """Column of the top-left-numbered grid, the last column closed on the right."""
     return F.least(F.floor(x / F.lit(cell)).cast("bigint"), F.lit(n - 1).cast("bigint"))

@@ -9,8 +9,8 @@ here is turned into an equi-join first:
   joined on ``(x, y)``: each joined row is a true match and the work does
   not grow with point density. Boxes whose interior exceeds
   ``lattice_limit`` points (long strips) are instead expanded into the
-  coarse cells they cover and checked with the exact predicate, so no box
-  expands without bound. (Grid partitioning in the spirit of Patel and
+  coarse cells they cover and checked with the exact predicate. The cells
+  of a larger box are larger, so no box makes more than a few hundred. (Grid partitioning in the spirit of Patel and
   DeWitt's partition-based spatial-merge join.)
 * Radius join. Points are keyed by tiles of side ``r``; each point probes
   the 3 x 3 tiles around its own and the exact squared distance is
@@ -27,8 +27,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkloom.functions.grid import (cell_id, grid_col, grid_row, in_grid_neighbours,
-                                      offsets, tile)
+from sparkloom.functions.grid import (cell_id, covering_level, grid_col, grid_row, in_grid_neighbours,
+                                      level_tile, offsets, tile)
 from sparkloom.operators.joins import DEFAULT_BROADCAST_ROWS, is_bounded, shuffled
 
 LATTICE_LIMIT = 4096
@@ -99,17 +99,20 @@ def _match_boxes(interiors: DataFrame, targets: DataFrame, lattice_limit: int,
     keyed = targets.withColumn("px", F.col("x").cast("bigint")) \
         .withColumn("py", F.col("y").cast("bigint"))
     exact = _probe_join(_lattice(small), keyed, ["px", "py"], broadcast_targets).drop("px", "py")
-    cells = (large
-             .withColumn("cx", F.explode(F.sequence(tile(F.col("x_lo"), coarse_cell),
-                                                    tile(F.col("x_hi"), coarse_cell))))
-             .withColumn("cy", F.explode(F.sequence(tile(F.col("y_lo"), coarse_cell),
-                                                    tile(F.col("y_hi"), coarse_cell)))))
-    by_cell = keyed.withColumn("cx", tile(F.col("x"), coarse_cell)) \
-        .withColumn("cy", tile(F.col("y"), coarse_cell))
-    coarse = (_probe_join(cells, by_cell, ["cx", "cy"], broadcast_targets)
+    edges = ("x_lo", "x_hi", "y_lo", "y_hi")
+    large = large.withColumn("level", covering_level(edges, coarse_cell))
+    levels = sorted(row.level for row in large.select("level").distinct().collect())  # at most one per level
+    if not levels:
+        return exact
+    at = lambda coord: level_tile(F.col(coord), coarse_cell, F.col("level"))
+    cells = (large.withColumn("cx", F.explode(F.sequence(at("x_lo"), at("x_hi"))))
+             .withColumn("cy", F.explode(F.sequence(at("y_lo"), at("y_hi")))))
+    by_cell = (keyed.withColumn("level", F.explode(F.array(*map(F.lit, levels))))
+               .withColumn("cx", at("x")).withColumn("cy", at("y")))
+    coarse = (_probe_join(cells, by_cell, ["level", "cx", "cy"], broadcast_targets)
               .where(F.col("px").between(F.col("x_lo"), F.col("x_hi"))
                      & F.col("py").between(F.col("y_lo"), F.col("y_hi")))
-              .drop("cx", "cy", "px", "py", "x_lo", "x_hi", "y_lo", "y_hi"))
+              .drop("level", "cx", "cy", "px", "py", *edges))
     return exact.unionByName(coarse)
 
 

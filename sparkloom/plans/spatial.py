@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkloom.operators import spatial as S
 from sparkloom.operators.clusters import density_clusters
+from sparkloom.operators.nearest import nearest_points as nearest
+from sparkloom.operators.overlaps import box_overlaps as overlaps
 from sparkloom.sources.sinks import sink_text_lines
 from sparkloom.sources.tables import read_table
 
@@ -15,6 +17,7 @@ RADIUS = 5
 MIN_NEIGHBOURS = 3
 CLUSTER_RADIUS = 10
 CLUSTER_NEIGHBOURS = 4
+NEAREST = 3
 CELL = 20
 EXTENT = 10_000
 TOP_K = 50
@@ -99,6 +102,21 @@ SELECT t.cell_id, d.cell_id AS neighbour_id, d.density AS neighbour_density
 FROM top t JOIN density d ON abs(d.r - t.r) <= 1 AND abs(d.c - t.c) <= 1
  AND NOT (d.r = t.r AND d.c = t.c)"""
 
+BOX_OVERLAPS_SQL = """
+WITH solid AS (SELECT * FROM boxes WHERE dx > 0 AND dy > 0)
+SELECT a.rect_id AS rect_a, b.rect_id AS rect_b,
+       CAST(least(a.x + a.dx, b.x + b.dx) - greatest(a.x, b.x) AS BIGINT)
+     * CAST(least(a.y + a.dy, b.y + b.dy) - greatest(a.y, b.y) AS BIGINT) AS area
+FROM solid a JOIN solid b ON a.rect_id < b.rect_id AND a.x < b.x + b.dx AND b.x < a.x + a.dx
+                         AND a.y < b.y + b.dy AND b.y < a.y + a.dy"""
+
+NEAREST_POINTS_SQL = """
+WITH p AS (SELECT point_id, CAST(x AS BIGINT) AS x, CAST(y AS BIGINT) AS y FROM grid_points WHERE x IS NOT NULL AND y IS NOT NULL),
+pairs AS (SELECT a.point_id, b.point_id AS other_id, (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) AS d2
+          FROM p a JOIN p b ON a.point_id <> b.point_id),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY point_id ORDER BY d2, other_id) AS INTEGER) AS rank FROM pairs)
+SELECT point_id, rank, other_id, sqrt(d2) AS distance FROM ranked WHERE rank <= 3"""
+
 
 def _points(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "grid_points")
@@ -187,3 +205,13 @@ def write_distance_outliers(spark: SparkSession, base_dir: str, out_dir: str) ->
 def point_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Density-based cluster of every point, if it belongs to one."""
     return density_clusters(read_table(spark, base_dir, "grid_points"), CLUSTER_RADIUS, CLUSTER_NEIGHBOURS)
+
+
+def box_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every two boxes that overlap, with the area they share."""
+    return overlaps(_boxes(spark, base_dir))
+
+
+def nearest_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three nearest other points of every point."""
+    return nearest(_points(spark, base_dir), NEAREST)

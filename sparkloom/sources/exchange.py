@@ -42,3 +42,38 @@ def import_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
             text = F.replace(text, F.lit(mark), F.lit(raw))
         plain[name] = F.when(F.col(name).eqNullSafe(_NULL), None).otherwise(text)
     return spark.read.schema(schema).options(mode="FAILFAST", **_FORMAT).csv(path).withColumns(plain)
+
+
+# A number with a leading zero, such as a postcode, is text.
+_WHOLE = r"\A-?(0|[1-9][0-9]{0,17})\z"
+_NUMBER = r"\A-?(0|[1-9][0-9]*)([.][0-9]+)?\z"
+
+
+def find_schema(spark: SparkSession, path: str, names: list[str]) -> T.StructType:
+    """Column types of what ``export_csv`` wrote, found from all values of the files in one pass.
+
+    Numbers with decimals become exact decimals, never floating point. A column
+    without any value, or with values of several kinds, is text.
+    """
+    text = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    found = []
+    for name in names:
+        value = F.nullif(F.col(name), F.lit(_NULL))
+        number = F.when(value.rlike(_NUMBER), F.ltrim(value, F.lit("-")))
+        found.append(F.struct(
+            F.count(value).alias("all"), F.count_if(value.rlike(_WHOLE)).alias("whole"), F.count(number).alias("numbers"),
+            F.count(F.try_to_timestamp(value, F.lit(_FORMAT["timestampFormat"]))).alias("times"),
+            F.max(F.length(F.split_part(number, F.lit("."), F.lit(1)))).alias("before"),
+            F.max(F.length(F.split_part(number, F.lit("."), F.lit(2)))).alias("after")).alias(name))
+    columns = spark.read.schema(text).options(**_FORMAT).csv(path).agg(*found).first()
+
+    def kind(c) -> T.DataType:
+        if not c["all"]:
+            return T.StringType()
+        if c["whole"] == c["all"]:
+            return T.LongType()
+        if c["numbers"] == c["all"] and c["before"] + c["after"] <= 38:
+            return T.DecimalType(c["before"] + c["after"], c["after"])
+        return T.TimestampType() if c["times"] == c["all"] else T.StringType()
+
+    return T.StructType([T.StructField(name, kind(columns[name])) for name in names])

@@ -4,10 +4,10 @@ import inspect
 
 import pytest
 
-from sparkloom.plans import documents, generate, hierarchy, matrix, quality, readings, retail, spatial
+from sparkloom.plans import customers, documents, generate, hierarchy, matrix, quality, readings, report_run, retail, spatial
 from tests.conftest import data_dir
 
-MODULES = [retail, quality, spatial, matrix, hierarchy, readings, documents, generate]
+MODULES = [retail, customers, report_run, quality, spatial, matrix, hierarchy, readings, documents, generate]
 JOBS = sorted(
     (f"{m.__name__.rsplit('.', 1)[1]}.{name}", fn)
     for m in MODULES for name, fn in vars(m).items()
