@@ -11,10 +11,10 @@ import argparse
 import inspect
 import sys
 
-from sparkloom.plans import customers, documents, generate, hierarchy, matrix, quality, readings, report_run, retail, spatial
+from sparkloom.plans import customers, dense, documents, generate, hierarchy, matrix, quality, readings, report_run, retail, spatial
 from sparkloom.session import build_session
 
-MODULES = [retail, customers, report_run, quality, spatial, matrix, hierarchy, readings, documents, generate]
+MODULES = [retail, customers, report_run, quality, spatial, matrix, dense, hierarchy, readings, documents, generate]
 
 
 def jobs() -> dict:

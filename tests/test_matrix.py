@@ -1,7 +1,10 @@
+import random
+
 import pytest
 
-from sparkloom.operators.matrix import matrix_multiply
+from sparkloom.operators.matrix import matrix_multiply, multiply_blocks
 from sparkloom.plans import matrix as P
+from sparkloom.plans.dense import matrix_multiply_blocks
 from tests.conftest import assert_matches_sql, data_dir
 
 
@@ -28,3 +31,24 @@ def test_identity_and_shuffled_path(spark):
     for rows in (5_000_000, 0):  # broadcast and shuffled join
         got = sorted((r.i, r.j, r.v) for r in matrix_multiply(a, ident, rows).collect())
         assert got == sorted((r.i, r.j, r.v) for r in a.collect())
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_blocks_match_sql(spark, scale):
+    assert_matches_sql(matrix_multiply_blocks(spark, data_dir(scale)), P.MATRIX_MULTIPLY_SQL, data_dir(scale))
+
+
+@pytest.mark.parametrize("side", [1, 3, 256])
+def test_blocks_of_any_size_equal_single_products(spark, side):
+    rng = random.Random(side)
+    make = lambda: spark.createDataFrame([(i, j, rng.choice([-1, 1, 2**30])) for i in range(-4, 7) for j in range(-4, 7)
+                                          if rng.random() < 0.4], "i bigint, j bigint, v bigint")
+    a, b = make(), make()
+    assert sorted(multiply_blocks(a, b, side).collect()) == sorted(matrix_multiply(a, b).collect())
+
+
+def test_blocks_never_overflow_silently(spark):
+    exact = multiply_blocks(_m(spark, [[2**31, 2**31]]), _m(spark, [[2**31], [2**31 - 1]]))
+    assert exact.first().v == 2**31 * (2**32 - 1)
+    with pytest.raises(Exception, match="OverflowError"):
+        multiply_blocks(_m(spark, [[2**32]]), _m(spark, [[2**32]])).collect()
