@@ -19,7 +19,7 @@ from sparkloom.llm.quality import judge_quality
 from sparkloom.llm.sharding import shard_records
 from sparkloom.llm.toxicity import fit_toxicity, score_toxicity
 from sparkloom.llm.training_order import in_training_order, read_ranks, stored_in_order, token_sequences
-from sparkloom.llm.url_rules import UNWANTED_WORDS, judge_urls, site_rules, word_rules
+from sparkloom.llm.url_rules import UNWANTED_PATTERNS, judge_urls, pattern_rules, site_rules
 from sparkloom.session import scratch_path
 from sparkloom.sources.tables import read_table
 
@@ -65,7 +65,7 @@ def document_benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Host, path and verdict of every page's url."""
-    rules = site_rules(spark, SITE_RULES).union(word_rules(spark, UNWANTED_WORDS))
+    rules = site_rules(spark, SITE_RULES).union(pattern_rules(spark, UNWANTED_PATTERNS))
     return judge_urls(read_table(spark, base_dir, "pages"), rules)
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from sparkloom.llm.decontamination import ItemIndex, benchmark_matches, best_alignment, without_benchmark_items
 from sparkloom.llm.html_text import NAMES_ONLY, extract_main_text, fit_node_model, main_text
-from sparkloom.llm.url_rules import judge_urls, site_rules, word_rules
+from sparkloom.llm.url_rules import judge_urls, pattern_rules, site_rules
 
 PAGE = """<html><head><title>T</title><script>var t = "</p>";</script></head><body><nav><ul><li><a href="/a">Menu</a></li>
 </ul></nav><div class="ad">Buy now.</div><article><h1>A &amp; B</h1><p>First <b>bold</b>text,
@@ -98,6 +98,6 @@ def test_benchmark_tables(spark):
     ("example.com/en/", "", "", None, "allow"), (None, "", "", None, "allow"), ("", "", "", None, "allow")])
 def test_url_rules(spark, url, host, path, rule, verdict):
     rules = site_rules(spark, [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
-                               ("block", "net/es/")]).union(word_rules(spark, ["casino"]))
+                               ("block", "net/es/")]).union(pattern_rules(spark, ["casino"]))
     pages = spark.createDataFrame([(1, url, "x"), (1, url, "x")], "page_id long, url string, host string")
     assert [tuple(r) for r in judge_urls(pages, rules).collect()] == [(1, host, path, rule, verdict)] * 2
