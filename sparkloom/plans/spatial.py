@@ -8,6 +8,8 @@ from sparkloom.operators import spatial as S
 from sparkloom.operators.clusters import density_clusters
 from sparkloom.operators.nearest import nearest_points as nearest
 from sparkloom.operators.overlaps import box_overlaps as overlaps
+from sparkloom.operators.windows import points_around_boxes, running_totals
+from sparkloom.session import cut_lineage
 from sparkloom.sources.sinks import sink_text_lines
 from sparkloom.sources.tables import read_table
 
@@ -21,6 +23,7 @@ NEAREST = 3
 CELL = 20
 EXTENT = 10_000
 TOP_K = 50
+MARGIN_CELLS = 5
 
 _INSIDE = "b.x < p.x AND p.x < b.x + b.dx AND b.y < p.y AND p.y < b.y + b.dy"
 
@@ -102,6 +105,21 @@ SELECT t.cell_id, d.cell_id AS neighbour_id, d.density AS neighbour_density
 FROM top t JOIN density d ON abs(d.r - t.r) <= 1 AND abs(d.c - t.c) <= 1
  AND NOT (d.r = t.r AND d.c = t.c)"""
 
+BOX_SURROUNDINGS_SQL = """
+WITH cells AS (
+  SELECT least((10000 - y) // 20, 499) AS r, least(x // 20, 499) AS c, count(*) AS n FROM grid_points
+  WHERE x BETWEEN 0 AND 10000 AND y BETWEEN 0 AND 10000 GROUP BY ALL),
+areas AS (
+  SELECT rect_id,
+    greatest(least((10000 - least(y + dy, 10000)) // 20, 499) - 5, 0) AS r1, least(least((10000 - greatest(y, 0)) // 20, 499) + 5, 499) AS r2,
+    greatest(least(greatest(x, 0) // 20, 499) - 5, 0) AS c1, least(least(least(x + dx, 10000) // 20, 499) + 5, 499) AS c2
+  FROM boxes WHERE dx >= 0 AND dy >= 0 AND x + dx >= 0 AND y + dy >= 0 AND x <= 10000 AND y <= 10000)
+SELECT b.rect_id, CAST(coalesce(any_value((r2 - r1 + 1) * (c2 - c1 + 1)), 0) AS BIGINT) AS num_cells,
+  CAST(coalesce(sum(n), 0) AS BIGINT) AS num_points
+FROM boxes b LEFT JOIN areas a ON a.rect_id = b.rect_id
+LEFT JOIN cells ON r BETWEEN r1 AND r2 AND c BETWEEN c1 AND c2
+GROUP BY b.rect_id"""
+
 BOX_OVERLAPS_SQL = """
 WITH solid AS (SELECT * FROM boxes WHERE dx > 0 AND dy > 0)
 SELECT a.rect_id AS rect_a, b.rect_id AS rect_b,
@@ -168,6 +186,12 @@ def grid_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.grid_counts(_points(spark, base_dir), CELL, EXTENT).select("cell_id", "own", "around")
 
 
+def box_surroundings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How crowded the cells in and around each box are."""
+    totals = cut_lineage(running_totals(_points(spark, base_dir), CELL, EXTENT))
+    return points_around_boxes(read_table(spark, base_dir, "boxes"), totals, MARGIN_CELLS, CELL, EXTENT)
+
+
 def relative_density(spark: SparkSession, base_dir: str) -> DataFrame:
     """Relative density of every counted grid cell."""
     return S.relative_density(_points(spark, base_dir), CELL, EXTENT)
