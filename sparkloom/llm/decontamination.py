@@ -96,7 +96,7 @@ class ItemIndex:
                     yield item_id, edits, low + end - 1
 
 
-def _blocks(items: DataFrame) -> Iterator[list[tuple[int, str | None]]]:
+def item_blocks(items: DataFrame) -> Iterator[list[tuple[int, str | None]]]:
     """The items (item_id, text) in lists of about ``BLOCK_ITEMS``."""
     items = items.select("item_id", "text").distinct()
     count = -(-items.count() // BLOCK_ITEMS)
@@ -123,7 +123,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
         return search
 
     found = docs.sparkSession.createDataFrame([], schema)
-    for block in _blocks(items):
+    for block in item_blocks(items):
         found = found.union(docs.select("doc_id", "text").mapInPandas(searcher(block), schema))
     return found
 
@@ -137,6 +137,6 @@ def without_benchmark_items(docs: DataFrame, items: DataFrame) -> DataFrame:
                 yield pd.Series([next(index.find(text), None) is None for text in batch], dtype=bool)
         return clean
 
-    for block in _blocks(items):
+    for block in item_blocks(items):
         docs = docs.where(F.pandas_udf(checker(block), "boolean")("text"))
     return docs

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkloom.llm.byte_shards import byte_sequences
 from sparkloom.llm.decontamination import benchmark_matches
+from sparkloom.llm.exam_items import whole_word_matches
 from sparkloom.llm.fingerprints import fingerprint_groups
 from sparkloom.llm.html_text import extract_main_text, fit_node_model
 from sparkloom.llm.language import fit_language_filter, identify_languages
@@ -114,3 +116,16 @@ def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint of every document, and the group that close fingerprints link it to."""
     return fingerprint_groups(read_table(spark, base_dir, "documents"))
+
+
+def training_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes of all texts in one shuffled order over 16 shards, for models that read bytes.
+
+    The shards stay in a new folder ``training-bytes-...`` in the shared checkpoint folder.
+    """
+    return byte_sequences(read_table(spark, base_dir, "documents"), scratch_path(spark, "training-bytes"), ORDER_KEY)
+
+
+def exam_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exam items that occur in collected texts as whole words, with the fewest edits."""
+    return whole_word_matches(read_table(spark, base_dir, "exam_texts"), read_table(spark, base_dir, "exam_items"))

@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow.fs
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkloom.llm.shingles import mix
@@ -92,17 +92,12 @@ def token_sequences(docs: DataFrame, ranks: dict[bytes, int], length: int = SEQU
     return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, part int, n_tokens int, tokens binary")
 
 
-def in_training_order(sequences: DataFrame, key: int, length: int = SEQUENCE_TOKENS,
-                      shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
-    """The sequences with ``slot`` and ``shard``, one partition per shard, sorted by slot.
-
-    Slots run from 0 without gaps. ``tokens`` is filled up with zero bytes to
-    the length of a full sequence; ``n_tokens`` tells how many count.
-    """
-    # Stored with its number, a sequence keeps its place whatever is read again later.
-    path = scratch_path(sequences.sparkSession, "sequences")
-    sequences.withColumn("_id", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
-    numbered = sequences.sparkSession.read.parquet(path)
+def with_ordinals(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with ``_ordinal``, their place from 0 on in the order of partitions, and how many they are."""
+    # Stored with its number, a row keeps its place whatever is read again later.
+    path = scratch_path(rows.sparkSession, "sequences")
+    rows.withColumn("_id", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    numbered = rows.sparkSession.read.parquet(path)
     partition = F.shiftright("_id", 33)
     counts = dict(numbered.groupBy(partition.alias("p")).count().collect())
     total, first = 0, []
@@ -110,12 +105,27 @@ def in_training_order(sequences: DataFrame, key: int, length: int = SEQUENCE_TOK
         first.append((p, total))
         total += counts[p]
     starts = F.broadcast(numbered.sparkSession.createDataFrame(first, "_partition long, _first long"))
-    permutation = Permutation(total, key)
-    slot = F.pandas_udf(lambda at: pd.Series(permutation(at.to_numpy())), "long")
     return (numbered.join(starts, partition == F.col("_partition"))
-            .withColumn("slot", slot(F.col("_first") + F.col("_id").bitwiseAND((1 << 33) - 1)))
+            .withColumn("_ordinal", F.col("_first") + F.col("_id").bitwiseAND((1 << 33) - 1))
+            .drop("_id", "_partition", "_first")), total
+
+
+def slot_of(permutation: Permutation) -> Callable[[str], Column]:
+    """A column function from ordinals to slots."""
+    return F.pandas_udf(lambda at: pd.Series(permutation(at.to_numpy())), "long")
+
+
+def in_training_order(sequences: DataFrame, key: int, length: int = SEQUENCE_TOKENS,
+                      shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
+    """The sequences with ``slot`` and ``shard``, one partition per shard, sorted by slot.
+
+    Slots run from 0 without gaps. ``tokens`` is filled up with zero bytes to
+    the length of a full sequence; ``n_tokens`` tells how many count.
+    """
+    numbered, total = with_ordinals(sequences)
+    return (numbered.withColumn("slot", slot_of(Permutation(total, key))("_ordinal"))
             .withColumn("shard", F.floor(F.col("slot") / shard_sequences).cast("int"))
-            .drop("_id", "_partition", "_first")
+            .drop("_ordinal")
             .repartitionById(max(1, -(-total // shard_sequences)), F.col("shard"))
             .sortWithinPartitions("slot")
             .withColumn("tokens", F.rpad("tokens", F.lit(length * TOKEN_TYPE.itemsize), F.lit(b"\0"))))
