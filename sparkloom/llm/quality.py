@@ -1,8 +1,8 @@
 """Quality of whole texts: counted rules, and distance from their language's usual text.
 
 A text is described by two histograms, one of character classes and one of its
-language's commonest words. The Jensen-Shannon distance to the language's own
-histograms, over all its documents, shows texts made of symbols, shouting,
+language's commonest words. The Jensen-Shannon distance to the nearest
+language's histograms, over all its documents, shows texts made of symbols, shouting,
 codes or word lists. Short texts have noisy histograms, so a distance counts
 only from a least length on, and its limit widens as the text gets shorter.
 """
@@ -39,6 +39,11 @@ for _number, _bytes in enumerate([range(97, 123), range(65, 91), range(48, 58),
     _CLASS[list(_bytes)] = _number
 _CLASS[128:] = 6
 
+# Languages that a text is held against: those under which its histograms are least surprising.
+LIKELY_LANGUAGES = 3
+# Histograms that are laid out in full at once.
+_ROWS = 1000
+
 _MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -66,7 +71,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     ``base_failed`` marks texts of fewer than ``LEAST_WORDS`` words, null and
     empty ones included, and those that mostly repeat themselves. ``kept`` is
-    false for these and for texts far from every language's histograms.
+    false for these and for texts far from the histograms of every language.
     Distances are null where no document has a language.
     """
     common = common_hashes(docs.where("lang IS NOT NULL"), lambda text: window_hashes(_words(text), 1), COMMON_WORDS)
@@ -84,12 +89,21 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     references = _references(described, _CLASSES + len(vocabulary) + 1)
 
     def distances(histograms: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        parts = [slice(0, _CLASSES), slice(_CLASSES, None)]
+        limits = np.array([[MOST_CLASS_DISTANCE], [MOST_WORD_DISTANCE]])
+        surprise = np.hstack([-np.log((references[:, part] + 0.5) / (references[:, part] + 0.5).sum(axis=1, keepdims=True))
+                              for part in parts]) if len(references) else None
         for batch in histograms:
-            rows = np.frombuffer(b"".join(batch), dtype=np.uint32).reshape(len(batch), -1).astype(float)
-            nearest = [np.min([jensen_shannon(part(rows), part(r)) for r in references], axis=0)
-                       if len(references) else np.full(len(batch), np.nan)
-                       for part in (lambda x: x[..., :_CLASSES], lambda x: x[..., _CLASSES:])]
-            yield pd.DataFrame({"classes": nearest[0], "words": nearest[1]})
+            apart = np.full((len(batch), 2), np.nan)
+            for start in range(0, len(batch) if len(references) else 0, _ROWS):
+                rows = _laid_out(batch.iloc[start:start + _ROWS], references.shape[1])
+                shares = np.hstack([rows[:, part] / np.maximum(rows[:, part].sum(axis=1, keepdims=True), 1) for part in parts])
+                likely = np.argsort(shares @ surprise.T, axis=1, kind="stable")[:, :LIKELY_LANGUAGES]
+                found = np.stack([[jensen_shannon(rows[:, part], references[own][:, part]) for part in parts] for own in likely.T])
+                # Both distances are from one language: the one whose limits the text comes nearest to keeping.
+                best = (found / limits).max(axis=1).argmin(axis=0)
+                apart[start:start + _ROWS] = found[best, :, np.arange(len(rows))]
+            yield pd.DataFrame(apart, columns=["classes", "words"])
 
     n_words, repeated = F.col("n_words"), F.col("n_repeat_words")
     failed = (n_words < LEAST_WORDS) | (100 * repeated > MOST_REPEATED_PERCENT * n_words)
@@ -106,13 +120,24 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
 
 def _histogram(text: str | None, vocabulary: np.ndarray) -> bytes:
-    """Counts of character classes, then of common words, then of all other words."""
+    """Places and counts of what a text has: character classes, then common words, then all other words."""
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), dtype=np.uint8)
     words = window_hashes(_words(text), 1)
     at = np.searchsorted(vocabulary, words)
     known = np.append(vocabulary, np.uint64(0))[at] == words
     counts = np.bincount(np.where(known, at, len(vocabulary)), minlength=len(vocabulary) + 1)
-    return np.r_[np.bincount(_CLASS[data], minlength=_CLASSES), counts].astype(np.uint32).tobytes()
+    counts = np.r_[np.bincount(_CLASS[data], minlength=_CLASSES), counts]
+    places = np.flatnonzero(counts)
+    return np.stack([places, counts[places]]).astype(np.uint32).tobytes()
+
+
+def _laid_out(histograms: pd.Series, size: int) -> np.ndarray:
+    """One row of ``size`` counts for each histogram."""
+    rows = np.zeros((len(histograms), size))
+    for row, histogram in zip(rows, histograms):
+        places, counts = np.frombuffer(histogram, dtype=np.uint32).reshape(2, -1)
+        row[places] = counts
+    return rows
 
 
 def _references(described: DataFrame, size: int) -> np.ndarray:
@@ -120,8 +145,8 @@ def _references(described: DataFrame, size: int) -> np.ndarray:
     def add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for lang, histograms in frame.groupby("lang").histogram:
-                total = np.frombuffer(b"".join(histograms), dtype=np.uint32).reshape(-1, size).sum(axis=0, dtype=np.int64)
-                yield pd.DataFrame({"lang": lang, "place": np.arange(size), "n": total})
+                total = sum(_laid_out(histograms.iloc[i:i + _ROWS], size).sum(axis=0) for i in range(0, len(histograms), _ROWS))
+                yield pd.DataFrame({"lang": lang, "place": np.arange(size), "n": total.astype(np.int64)})
 
     sums = (described.where("lang IS NOT NULL").select("lang", "histogram")
             .mapInPandas(add_up, "lang string, place long, n long").groupBy("lang", "place").agg(F.sum("n").alias("n")))
@@ -129,9 +154,9 @@ def _references(described: DataFrame, size: int) -> np.ndarray:
 
 
 def jensen_shannon(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Jensen-Shannon distance (0 to 1) of each histogram in the rows of ``a`` from ``b``; empty ones are at 0."""
+    """Jensen-Shannon distance (0 to 1) of each histogram in the rows of ``a`` from that of ``b``, or from ``b`` if it is one; empty ones are at 0."""
     p = a / np.maximum(a.sum(axis=-1, keepdims=True), 1)
-    q = np.broadcast_to(b / np.maximum(b.sum(), 1), p.shape)
+    q = np.broadcast_to(b / np.maximum(b.sum(axis=-1, keepdims=True), 1), p.shape)
     m = (p + q) / 2
     with np.errstate(divide="ignore", invalid="ignore"):
         apart = np.where(p > 0, p * np.log2(p / m), 0).sum(axis=-1) + np.where(q > 0, q * np.log2(q / m), 0).sum(axis=-1)
