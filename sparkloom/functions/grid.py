@@ -11,6 +11,11 @@ def tile(coord: Column, size: float) -> Column:
     return F.floor(coord / F.lit(float(size))).cast("bigint")
 
 
+def packed(x: Column, y: Column) -> Column:
+    """Two 32-bit values as one key."""
+    return F.shiftleft(x.cast("long"), 32).bitwiseOR(y.cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))
+
+
 # Tiles of one level are this many times as wide as those of the level below.
 LEVEL_FACTOR = 8
 # Enough for boxes as wide as the range of 32-bit integers.

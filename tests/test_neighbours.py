@@ -5,6 +5,7 @@ import random
 import pytest
 
 from sparkloom.functions.grid import covering_level, level_tile
+from sparkloom.operators import nearest
 from sparkloom.operators.nearest import nearest_points
 from sparkloom.operators.overlaps import box_overlaps
 from sparkloom.operators.spatial import points_in_boxes
@@ -79,3 +80,13 @@ def test_points_in_boxes_of_several_levels(spark):
     expected = {(r, p) for r, x, y, dx, dy in boxes for p, u, v in points if x < u < x + dx and y < v < y + dy}
     got = points_in_boxes(spark.createDataFrame(points, POINTS), spark.createDataFrame(boxes, BOXES)).collect()
     assert len(got) == len(expected) and {(r.rect_id, r.point_id) for r in got} == expected
+
+
+def test_a_crowded_tile_takes_several_arrays_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "ARRAY_POINTS", 20)
+    monkeypatch.setattr(nearest, "BLOCK", 50)
+    monkeypatch.setattr(nearest, "FEW_PAIRS", 0)
+    pick = random.Random(4)
+    rows = [(i, pick.randint(0, 30), pick.randint(0, 30)) for i in range(150)] + [(900, 2000, 5)]
+    got = {(r.point_id, r.rank): (r.other_id, round(r.distance ** 2)) for r in nearest_points(spark.createDataFrame(rows, POINTS)).collect()}
+    assert got == nearest_by_hand(rows, 3)
