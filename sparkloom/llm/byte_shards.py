@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
@@ -14,10 +14,13 @@ from sparkloom.llm.training_order import Permutation, slot_of, with_ordinals
 FILE_ROWS = 65_536
 
 
-@F.pandas_udf(ArrayType(IntegerType()))
-def utf8_bytes(texts: pd.Series) -> pd.Series:
-    """The UTF-8 bytes of each text as numbers."""
-    return texts.map(lambda text: np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8).astype(np.int32))
+@F.arrow_udf(ArrayType(IntegerType()))
+def utf8_bytes(texts: pa.Array) -> pa.Array:
+    """The UTF-8 bytes of each text as numbers, taken from the column's buffer at once."""
+    texts = texts.cast(pa.large_binary())
+    offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[offsets[0]:offsets[-1]]
+    return pa.ListArray.from_arrays((offsets - offsets[0]).astype(np.int32), data.astype(np.int32))
 
 
 def byte_sequences(docs: DataFrame, folder: str, seed: int, shards: int = 16) -> DataFrame:

@@ -3,9 +3,10 @@ import random
 import tempfile
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from sparkloom.llm.byte_shards import byte_sequences
+from sparkloom.llm.byte_shards import byte_sequences, utf8_bytes
 from sparkloom.llm.exam_items import WholeWordIndex, plain_words, whole_word_matches
 from sparkloom.llm.training_order import Permutation
 
@@ -91,3 +92,8 @@ def test_permutation_one_number_at_a_time(size):
                 break
         slots.append(value)
     assert Permutation(size, 9)(np.arange(size)).tolist() == slots and sorted(slots) == list(range(size))
+
+
+def test_bytes_of_a_slice_of_texts():
+    texts = pa.array(["left out", "aé", "", "z"]).slice(1)
+    assert utf8_bytes.func(texts).to_pylist() == [[97, 195, 169], [], [122]]
