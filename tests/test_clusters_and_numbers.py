@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from sparkloom.operators import clusters
 from sparkloom.operators.clusters import density_clusters
 from sparkloom.operators.numbering import number_forest, related
 from sparkloom.plans import hierarchy
@@ -88,3 +89,12 @@ def test_numbers_equal_a_walk(spark):
 def test_category_numbers_match_sql(spark):
     base = data_dir("sf0.001")
     assert_matches_sql(hierarchy.category_numbering(spark, base), hierarchy.CATEGORY_NUMBERING_SQL, base)
+
+
+def test_tiles_are_linked_once_where_dense_places_are_near(spark):
+    pick = random.Random(6)
+    places = sorted({(pick.randint(-40, 80), pick.randint(-40, 80)) for _ in range(150)})
+    links = clusters._tile_links(spark.createDataFrame(places, "x int, y int"), 10, 7).collect()
+    tiles = {tuple(sorted(((a // 7, b // 7), (c // 7, d // 7)))) for a, b in places for c, d in places
+             if (a - c) ** 2 + (b - d) ** 2 < 100 and (a // 7, b // 7) != (c // 7, d // 7)}
+    assert len(links) == len(set(links)) == len(tiles)
