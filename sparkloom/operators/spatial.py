@@ -4,14 +4,14 @@ Spark plans a bare range predicate as a nested-loop join, so every join
 here is turned into an equi-join first:
 
 * Point in box. A point lies strictly inside a box when
-  ``x < px < x + dx`` and ``y < py < y + dy``. Coordinates are integers,
-  so a box of modest area is expanded into its interior lattice points and
-  joined on ``(x, y)``: each joined row is a true match and the work does
-  not grow with point density. Boxes whose interior exceeds
-  ``lattice_limit`` points (long strips) are instead expanded into the
-  coarse cells they cover and checked with the exact predicate. The cells
-  of a larger box are larger, so no box makes more than a few hundred. (Grid partitioning in the spirit of Patel and
-  DeWitt's partition-based spatial-merge join.)
+  ``x < px < x + dx`` and ``y < py < y + dy``. A box is expanded into the
+  cells it covers, joined with the points of those cells and checked with
+  the exact predicate. A box of modest area takes cells of side
+  ``FINE_CELL``, so it makes a few rows, not one per point of the plane
+  inside it. Boxes whose interior exceeds ``lattice_limit`` points (long
+  strips) take coarse cells. The cells of a larger box are larger, so no
+  box makes more than a few hundred. (Grid partitioning in the spirit of
+  Patel and DeWitt's partition-based spatial-merge join.)
 * Radius join. Points are keyed by tiles of side ``r``; each point probes
   the 3 x 3 tiles around its own and the exact squared distance is
   compared in 64-bit integers.
@@ -24,6 +24,8 @@ here is turned into an equi-join first:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +34,7 @@ from sparkloom.functions.grid import (cell_id, covering_level, grid_col, grid_ro
 from sparkloom.operators.joins import DEFAULT_BROADCAST_ROWS, is_bounded, shuffled
 
 LATTICE_LIMIT = 4096
+FINE_CELL = 8
 COARSE_CELL = 64
 
 
@@ -68,12 +71,10 @@ def _area(x_lo: str = "x_lo", x_hi: str = "x_hi", y_lo: str = "y_lo", y_hi: str
     return (F.col(x_hi) - F.col(x_lo) + 1) * (F.col(y_hi) - F.col(y_lo) + 1)
 
 
-def _lattice(boxes: DataFrame) -> DataFrame:
-    """Every interior integer point of each box: (rect_id, px, py)."""
-    return (boxes
-            .withColumn("px", F.explode(F.sequence("x_lo", "x_hi")))
-            .withColumn("py", F.explode(F.sequence("y_lo", "y_hi")))
-            .select("rect_id", "px", "py"))
+def _cells(boxes: DataFrame, cell: Callable[[str], Column]) -> DataFrame:
+    """Every cell (cx, cy) that each box covers; ``cell`` gives the index of a bound's cell."""
+    return (boxes.withColumn("cx", F.explode(F.sequence(cell("x_lo"), cell("x_hi"))))
+            .withColumn("cy", F.explode(F.sequence(cell("y_lo"), cell("y_hi")))))
 
 
 def _probe_join(exploded: DataFrame, other: DataFrame, keys: list[str],
@@ -96,24 +97,23 @@ def _match_boxes(interiors: DataFrame, targets: DataFrame, lattice_limit: int,
     """Join box interiors with targets keyed by (x, y); returns rect_id plus target columns."""
     small = interiors.where(_area() <= lattice_limit)
     large = interiors.where(_area() > lattice_limit)
-    keyed = targets.withColumn("px", F.col("x").cast("bigint")) \
-        .withColumn("py", F.col("y").cast("bigint"))
-    exact = _probe_join(_lattice(small), keyed, ["px", "py"], broadcast_targets).drop("px", "py")
     edges = ("x_lo", "x_hi", "y_lo", "y_hi")
+
+    def inside(cells: DataFrame, by_cell: DataFrame, keys: list[str]) -> DataFrame:
+        return (_probe_join(cells, by_cell, keys, broadcast_targets)
+                .where(F.col("x").between(F.col("x_lo"), F.col("x_hi")) & F.col("y").between(F.col("y_lo"), F.col("y_hi")))
+                .drop(*keys, *edges))
+
+    fine = lambda coord: tile(F.col(coord), FINE_CELL)
+    exact = inside(_cells(small, fine), targets.withColumn("cx", fine("x")).withColumn("cy", fine("y")), ["cx", "cy"])
     large = large.withColumn("level", covering_level(edges, coarse_cell))
     levels = sorted(row.level for row in large.select("level").distinct().collect())  # at most one per level
     if not levels:
         return exact
     at = lambda coord: level_tile(F.col(coord), coarse_cell, F.col("level"))
-    cells = (large.withColumn("cx", F.explode(F.sequence(at("x_lo"), at("x_hi"))))
-             .withColumn("cy", F.explode(F.sequence(at("y_lo"), at("y_hi")))))
-    by_cell = (keyed.withColumn("level", F.explode(F.array(*map(F.lit, levels))))
+    by_cell = (targets.withColumn("level", F.explode(F.array(*map(F.lit, levels))))
                .withColumn("cx", at("x")).withColumn("cy", at("y")))
-    coarse = (_probe_join(cells, by_cell, ["level", "cx", "cy"], broadcast_targets)
-              .where(F.col("px").between(F.col("x_lo"), F.col("x_hi"))
-                     & F.col("py").between(F.col("y_lo"), F.col("y_hi")))
-              .drop("level", "cx", "cy", "px", "py", *edges))
-    return exact.unionByName(coarse)
+    return exact.unionByName(inside(_cells(large, at), by_cell, ["level", "cx", "cy"]))
 
 
 def points_in_boxes(points: DataFrame, boxes: DataFrame,

@@ -113,3 +113,12 @@ def test_box_window_modes(spark):
     assert sorted(r.rect_id for r in S.boxes_in_window(boxes, w, "corner").collect()) == ["in"]
     pts = _pts(spark, [(2000, 7000), (1999, 3000), (7000, 7001)])
     assert [r.point_id for r in S.points_in_window(pts, w).collect()] == [1]
+
+
+def _most_rows_per_box(spark, cells):
+    boxes = spark.createDataFrame([("a", 5, 24, 3, 7), ("b", -20, -1, -4, 0)], "rect_id string, x_lo long, x_hi long, y_lo long, y_hi long")
+    return cells(boxes).groupBy("rect_id").count().agg({"count": "max"}).first()[0]
+
+
+def test_a_box_takes_a_few_cells_not_every_point_inside(spark):
+    assert _most_rows_per_box(spark, lambda boxes: S._cells(boxes, lambda c: S.tile(S.F.col(c), S.FINE_CELL))) == 6  # of 100 points inside
