@@ -122,3 +122,9 @@ def _most_rows_per_box(spark, cells):
 
 def test_a_box_takes_a_few_cells_not_every_point_inside(spark):
     assert _most_rows_per_box(spark, lambda boxes: S._cells(boxes, lambda c: S.tile(S.F.col(c), S.FINE_CELL))) == 6  # of 100 points inside
+
+
+def test_hits_of_a_box_over_several_cells_count_once(spark):
+    points = spark.createDataFrame([(i, i % 20, i // 20) for i in range(400)] + [(900, 7, 7), (901, None, 7)], "point_id long, x int, y int")
+    boxes = spark.createDataFrame([("a", 3, 3, 14, 10), ("b", 7, 7, 1, 9), ("c", 6, 6, 2, 2)], "rect_id string, x int, y int, dx int, dy int")
+    assert dict(S.box_hit_counts(points, boxes).collect()) == {"a": 13 * 9 + 1, "b": 0, "c": 2}
