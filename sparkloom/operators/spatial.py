@@ -12,9 +12,9 @@ here is turned into an equi-join first:
   strips) take coarse cells. The cells of a larger box are larger, so no
   box makes more than a few hundred. (Grid partitioning in the spirit of
   Patel and DeWitt's partition-based spatial-merge join.)
-* Radius join. Points are keyed by tiles of side ``r``; each point probes
-  the 3 x 3 tiles around its own and the exact squared distance is
-  compared in 64-bit integers.
+* Radius join. Points are keyed by tiles of side ``2 r``; each point probes
+  the tiles that its radius reaches, one to four, and the exact squared
+  distance is compared in 64-bit integers.
 * Outliers. Points are first folded to distinct coordinates with a
   weight, so candidates per coordinate are bounded by the lattice points
   in nine tiles however dense the plane gets, and tiles that are certain
@@ -24,6 +24,7 @@ here is turned into an equi-join first:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -185,20 +186,18 @@ def boxes_in_window_corner(boxes: DataFrame, window: tuple[int, int, int, int])
         .select("rect_id", "x", "y", "dx", "dy")
 
 
-def _radius_tile(r: float) -> int:
-    return max(1, int(-(-r // 1)))
+def _reach(r: float) -> int:
+    """The most that the coordinates of two points closer than ``r`` differ."""
+    return max(0, math.ceil(r) - 1)
 
 
 def _neighbour_candidates(left: DataFrame, right: DataFrame, r: float,
                           broadcast_right: bool) -> DataFrame:
-    """Pairs (left, right) whose tiles of side ceil(r) touch; left columns prefixed ``a_``."""
-    side = _radius_tile(r)
-    probe = (left.withColumn("tx", tile(F.col("a_x"), side))
-             .withColumn("ty", tile(F.col("a_y"), side))
-             .withColumn("o", F.explode(offsets(1)))
-             .withColumn("tx", F.col("tx") + F.col("o.dr"))
-             .withColumn("ty", F.col("ty") + F.col("o.dc"))
-             .drop("o"))
+    """Pairs (left, right) with the right one in a tile that the left one's radius reaches; left columns prefixed ``a_``."""
+    reach = _reach(r)
+    side = 2 * (reach + 1)
+    near = lambda c: F.sequence(tile(F.col(c).cast("bigint") - reach, side), tile(F.col(c).cast("bigint") + reach, side))
+    probe = left.withColumn("tx", F.explode(near("a_x"))).withColumn("ty", F.explode(near("a_y")))
     build = right.withColumn("tx", tile(F.col("x"), side)).withColumn("ty", tile(F.col("y"), side))
     return _probe_join(probe, build, ["tx", "ty"], broadcast_right).drop("tx", "ty")
 

@@ -128,3 +128,11 @@ def test_hits_of_a_box_over_several_cells_count_once(spark):
     points = spark.createDataFrame([(i, i % 20, i // 20) for i in range(400)] + [(900, 7, 7), (901, None, 7)], "point_id long, x int, y int")
     boxes = spark.createDataFrame([("a", 3, 3, 14, 10), ("b", 7, 7, 1, 9), ("c", 6, 6, 2, 2)], "rect_id string, x int, y int, dx int, dy int")
     assert dict(S.box_hit_counts(points, boxes).collect()) == {"a": 13 * 9 + 1, "b": 0, "c": 2}
+
+
+@pytest.mark.parametrize("r, copies", [(5, 4), (0.5, 1), (2.5, 4)])
+def test_a_radius_reaches_at_most_four_tiles(spark, r, copies):
+    places = spark.range(-12, 12).selectExpr("int(id) AS a_x", "int(id) AS a_y")
+    everywhere = spark.range(-1600, 1600).selectExpr("int(id % 40) AS x", "int(id div 40) AS y").distinct()
+    reached = S._neighbour_candidates(places, everywhere, r, True).groupBy("a_x", "a_y").count().agg({"count": "max"}).first()[0]
+    assert reached <= copies * (2 * (S._reach(r) + 1)) ** 2
