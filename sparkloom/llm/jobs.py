@@ -49,7 +49,7 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of those not held out."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, base_dir, "labels").where(~held_out()).select("doc_id", "toxic")
-    model = fit_toxicity(docs.join(labels, "doc_id"))
+    model = fit_toxicity(labels, docs)
     score = F.col("toxicity")
     return score_toxicity(docs, model).select(
         "doc_id", held_out().alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -35,11 +36,17 @@ def bounded_sample(rows: DataFrame, size: int, key: str = "doc_id") -> DataFrame
     return rows.where(F.pmod(F.xxhash64(F.col(key), F.lit(17)), F.lit(_STEPS)) < share)
 
 
-def sample_of_each(rows: DataFrame, group: str, size: int, key: str = "doc_id") -> DataFrame:
-    """About ``size`` rows of each ``group``, chosen by a hash of ``key``; all rows of a group that has no more."""
-    totals = rows.groupBy(group).agg(F.count("*").alias("_total"))
+def sample_of_each(rows: DataFrame, group: str, size: int, key: str = "doc_id", totals: dict | None = None) -> DataFrame:
+    """About ``size`` rows of each ``group``, chosen by a hash of ``key``; all rows of a group that has no more.
+
+    ``totals`` are the rows of each group, if known; groups without a total are left out.
+    """
     place = F.pmod(F.xxhash64(F.col(key), F.lit(17)), F.lit(_STEPS))
-    return rows.join(F.broadcast(totals), group).where(place * F.col("_total") < size * _STEPS).drop("_total")
+    if totals is not None:
+        return rows.where(reduce(Column.__or__, ((F.col(group) == value) & (place * F.lit(n) < size * _STEPS)
+                                                 for value, n in totals.items()), F.lit(False)))
+    counts = rows.groupBy(group).agg(F.count("*").alias("_total"))
+    return rows.join(F.broadcast(counts), group).where(place * F.col("_total") < size * _STEPS).drop("_total")
 
 
 def common_hashes(labelled: DataFrame, hashes: Callable[[str | None], np.ndarray], size: int) -> dict[str, np.ndarray]:

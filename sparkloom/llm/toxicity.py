@@ -54,17 +54,26 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[at].sum() + pairs, -30, 30))))
 
 
-def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, docs: DataFrame | None = None) -> ToxicityModel:
     """Learn from (doc_id, text, toxic), with toxic 0 or 1; null labels are left out.
 
+    With ``docs`` (doc_id, text), ``labelled`` needs no texts: they are looked up there
+    for the sampled labels only, and no other text is moved.
+
     Each label is sampled for itself, so that a rare one is learned from all its
     documents; the model's bias then allows for how frequent it really is. A
     document with two labels counts once for each. Rows of one label only give a
     model that always answers with it.
     """
-    known = labelled.where("toxic IN (0, 1)").select("doc_id", "text", F.col("toxic").cast("int"))
-    everywhere, everywhere_toxic = known.agg(F.count("*"), F.sum("toxic")).first()
-    sample = sample_of_each(known, "toxic", SAMPLE_DOCUMENTS)
+    known = labelled.where("toxic IN (0, 1)").withColumn("toxic", F.col("toxic").cast("int"))
+    if docs is not None:
+        known = known.select("doc_id", "toxic").join(docs.select("doc_id"), "doc_id", "left_semi")
+    counted = known if docs is None else docs.select("doc_id").join(known, "doc_id")
+    totals = counted.groupBy("toxic").agg(F.count("*").alias("n")).collect()  # at most two rows
+    everywhere, everywhere_toxic = sum(row.n for row in totals), sum(row.n for row in totals if row.toxic)
+    sample = sample_of_each(known, "toxic", SAMPLE_DOCUMENTS, totals={row.toxic: row.n for row in totals})
+    if docs is not None:
+        sample = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     terms = F.pandas_udf(lambda texts: texts.map(lambda t: sorted(hashed_terms(t))), "array<int>")
     rows = cut_lineage(sample.select("toxic", terms("text").alias("terms")))
     n, n_toxic = rows.agg(F.count("*"), F.sum("toxic")).first()
