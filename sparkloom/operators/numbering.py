@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sparkloom.operators.hierarchy import forest_links, jump_tables
 from sparkloom.operators.joins import lookup
-from sparkloom.session import cut_lineage
+from sparkloom.session import cut_round
 
 
 def number_forest(nodes: DataFrame) -> DataFrame:
@@ -29,21 +29,21 @@ def number_forest(nodes: DataFrame) -> DataFrame:
     """
     links, _, kept, _ = forest_links(nodes)
     jumps = jump_tables(kept.select(F.col("id").alias("src"), F.col("parent").alias("dst")))
-    sizes = cut_lineage(links.select("id", F.lit(1).cast("long").alias("size")))
+    sizes = cut_round(links.select("id", F.lit(1).cast("long").alias("size")))
     for jump in jumps:
         below = (jump.join(sizes.withColumnRenamed("id", "v"), "v").groupBy(F.col("w").alias("id"))
                  .agg(F.sum("size").alias("below")))
-        sizes = cut_lineage(sizes.join(below, "id", "left").select(
+        sizes = cut_round(sizes.join(below, "id", "left").select(
             "id", (F.col("size") + F.coalesce("below", F.lit(0))).alias("size")))
 
     # Roots are siblings too; no parent's group is a null or equals theirs.
     family = F.coalesce(F.concat(F.lit("<"), "parent"), F.lit("")).alias("family")
-    numbers = cut_lineage(_before_siblings(sizes.join(kept, "id", "left").select("id", family, "size"))
+    numbers = cut_round(_before_siblings(sizes.join(kept, "id", "left").select("id", family, "size"))
                           .select("id", (F.col("before") + 1).alias("first_no"), F.lit(0).alias("level"), "size"))
     for jump in jumps:
         ahead = numbers.select(F.col("id").alias("w"), F.col("first_no").alias("more"), (F.col("level") + 1).alias("up"))
         step = lookup(jump, ahead, "w").select(F.col("v").alias("id"), "more", "up")
-        numbers = cut_lineage(numbers.join(step, "id", "left").select(
+        numbers = cut_round(numbers.join(step, "id", "left").select(
             "id", (F.col("first_no") + F.coalesce("more", F.lit(0))).alias("first_no"),
             (F.col("level") + F.coalesce("up", F.lit(0))).alias("level"), "size"))
     return numbers.select("id", "first_no", (F.col("first_no") + F.col("size") - 1).alias("last_no"), F.col("level").cast("int"))
@@ -56,12 +56,12 @@ def _before_siblings(sizes: DataFrame) -> DataFrame:
     one total per partition passes through the driver.
     """
     order = ["family", "id"]
-    dealt = cut_lineage(sizes.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
+    dealt = cut_round(sizes.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
     totals = sorted(dealt.groupBy("part").agg(F.sum("size")).collect())
     starts = dict(zip((part for part, _ in totals), accumulate((total for _, total in totals), initial=0)))
     start = dealt.sparkSession.createDataFrame(list(starts.items()), "part int, start long")
     within = Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    running = cut_lineage(dealt.withColumn("within", F.coalesce(F.sum("size").over(within), F.lit(0)))
+    running = cut_round(dealt.withColumn("within", F.coalesce(F.sum("size").over(within), F.lit(0)))
                           .join(F.broadcast(start), "part").select("id", "family", "size", (F.col("start") + F.col("within")).alias("at")))
     families = running.groupBy("family").agg(F.min("at").alias("first_at"))
     return lookup(running, families, "family").select("id", "size", (F.col("at") - F.col("first_at")).alias("before"))

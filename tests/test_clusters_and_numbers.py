@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 
@@ -86,6 +87,12 @@ def test_numbers_equal_a_walk(spark):
     assert related(stored, ["unknown"]).collect() == []
 
 
+def test_size_estimates_do_not_grow_with_the_rounds(spark, capsys):
+    chain = spark.range(70).selectExpr("concat('n', id) AS id", "if(id = 0, null, concat('n', id - 1)) AS parent")
+    number_forest(chain).explain("cost")
+    assert set(re.findall(r"sizeInBytes=[\d.]+([^\d,)]+)", capsys.readouterr().out)) <= {" B", " KiB"}
+
+
 def test_category_numbers_match_sql(spark):
     base = data_dir("sf0.001")
     assert_matches_sql(hierarchy.category_numbering(spark, base), hierarchy.CATEGORY_NUMBERING_SQL, base)
