@@ -31,11 +31,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkloom.functions.grid import (cell_id, covering_level, grid_col, grid_row, in_grid_neighbours,
-                                      level_tile, offsets, tile)
+                                      level_tile, offsets, packed, tile)
 from sparkloom.operators.joins import DEFAULT_BROADCAST_ROWS, is_bounded, shuffled
 
 LATTICE_LIMIT = 4096
-FINE_CELL = 8
+FINE_BITS = 3
+FINE_CELL = 1 << FINE_BITS
 COARSE_CELL = 64
 
 
@@ -78,6 +79,28 @@ def _cells(boxes: DataFrame, cell: Callable[[str], Column]) -> DataFrame:
             .withColumn("cy", F.explode(F.sequence(cell("y_lo"), cell("y_hi")))))
 
 
+def _fine_spans(boxes: DataFrame) -> DataFrame:
+    """(rect_id, cell, span) for every fine cell that each box covers.
+
+    ``span`` packs the box's first and last column and row within the cell into one
+    number, as most of a join's shuffle is these rows.
+    """
+    span = F.lit(0)
+    for lo, hi, at in (("x_lo", "x_hi", "cx"), ("y_lo", "y_hi", "cy")):
+        start = F.col(at) * FINE_CELL
+        for side in (F.greatest(F.col(lo) - start, F.lit(0)), F.least(F.col(hi) - start, F.lit(FINE_CELL - 1))):
+            span = span * FINE_CELL + side
+    return (_cells(boxes, lambda coord: tile(F.col(coord), FINE_CELL))
+            .select("rect_id", packed(F.col("cx"), F.col("cy")).alias("cell"), span.cast("int").alias("span")))
+
+
+def _in_span() -> Column:
+    """Whether a point (x, y) of the same fine cell lies within ``span``."""
+    x_lo, x_hi, y_lo, y_hi = (F.shiftright("span", n * FINE_BITS).bitwiseAND(F.lit(FINE_CELL - 1)) for n in (3, 2, 1, 0))
+    column, row = (F.pmod(F.col(coord), F.lit(FINE_CELL)) for coord in ("x", "y"))
+    return column.between(x_lo, x_hi) & row.between(y_lo, y_hi)
+
+
 def _probe_join(exploded: DataFrame, other: DataFrame, keys: list[str],
                 broadcast_other: bool) -> DataFrame:
     """Join an exploded side to ``other``: broadcast ``other`` when it is proven
@@ -100,13 +123,8 @@ def _match_boxes(interiors: DataFrame, targets: DataFrame, lattice_limit: int,
     large = interiors.where(_area() > lattice_limit)
     edges = ("x_lo", "x_hi", "y_lo", "y_hi")
 
-    def inside(cells: DataFrame, by_cell: DataFrame, keys: list[str]) -> DataFrame:
-        return (_probe_join(cells, by_cell, keys, broadcast_targets)
-                .where(F.col("x").between(F.col("x_lo"), F.col("x_hi")) & F.col("y").between(F.col("y_lo"), F.col("y_hi")))
-                .drop(*keys, *edges))
-
-    fine = lambda coord: tile(F.col(coord), FINE_CELL)
-    exact = inside(_cells(small, fine), targets.withColumn("cx", fine("x")).withColumn("cy", fine("y")), ["cx", "cy"])
+    by_fine_cell = targets.withColumn("cell", packed(tile(F.col("x"), FINE_CELL), tile(F.col("y"), FINE_CELL)))
+    exact = _probe_join(_fine_spans(small), by_fine_cell, ["cell"], broadcast_targets).where(_in_span()).drop("cell", "span")
     large = large.withColumn("level", covering_level(edges, coarse_cell))
     levels = sorted(row.level for row in large.select("level").distinct().collect())  # at most one per level
     if not levels:
@@ -114,7 +132,9 @@ def _match_boxes(interiors: DataFrame, targets: DataFrame, lattice_limit: int,
     at = lambda coord: level_tile(F.col(coord), coarse_cell, F.col("level"))
     by_cell = (targets.withColumn("level", F.explode(F.array(*map(F.lit, levels))))
                .withColumn("cx", at("x")).withColumn("cy", at("y")))
-    return exact.unionByName(inside(_cells(large, at), by_cell, ["level", "cx", "cy"]))
+    inside = F.col("x").between(F.col("x_lo"), F.col("x_hi")) & F.col("y").between(F.col("y_lo"), F.col("y_hi"))
+    return exact.unionByName(_probe_join(_cells(large, at), by_cell, ["level", "cx", "cy"], broadcast_targets)
+                             .where(inside).drop("level", "cx", "cy", *edges))
 
 
 def points_in_boxes(points: DataFrame, boxes: DataFrame,

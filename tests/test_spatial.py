@@ -124,6 +124,16 @@ def test_a_box_takes_a_few_cells_not_every_point_inside(spark):
     assert _most_rows_per_box(spark, lambda boxes: S._cells(boxes, lambda c: S.tile(S.F.col(c), S.FINE_CELL))) == 6  # of 100 points inside
 
 
+def test_a_row_of_a_fine_cell_holds_two_numbers_beside_the_box(spark):
+    boxes = spark.createDataFrame([("a", -3, 9, 6, 7)], "rect_id string, x_lo long, x_hi long, y_lo long, y_hi long")
+    spans = S._fine_spans(boxes)
+    assert [dtype for _, dtype in spans.dtypes] == ["string", "bigint", "int"]
+    points = spark.range(-20, 20).selectExpr("int(id) AS x").crossJoin(spark.range(-20, 20).selectExpr("int(id) AS y"))
+    cell = S.packed(S.tile(S.F.col("x"), S.FINE_CELL), S.tile(S.F.col("y"), S.FINE_CELL))
+    got = spans.join(points.withColumn("cell", cell), "cell").where(S._in_span()).select("x", "y").collect()
+    assert sorted(map(tuple, got)) == [(x, y) for x in range(-3, 10) for y in (6, 7)]
+
+
 def test_hits_of_a_box_over_several_cells_count_once(spark):
     points = spark.createDataFrame([(i, i % 20, i // 20) for i in range(400)] + [(900, 7, 7), (901, None, 7)], "point_id long, x int, y int")
     boxes = spark.createDataFrame([("a", 3, 3, 14, 10), ("b", 7, 7, 1, 9), ("c", 6, 6, 2, 2)], "rect_id string, x int, y int, dx int, dy int")
